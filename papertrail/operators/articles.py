@@ -73,7 +73,10 @@ def article_match_keys(articles: DataFrame) -> DataFrame:
 
 
 def no_reference_ids(articles: DataFrame) -> DataFrame:
-    """Distinct pmids having a row that is not ``pmid``-typed or has no ``ref_ids``."""
+    """Distinct pmids having a row that is not ``pmid``-typed or has no ``ref_ids``.
+
+    These are the articles that an adjacency listing would leave out.
+    """
     cond = (
         (F.col("ref_type") != "pmid")
         | F.col("ref_type").isNull()
@@ -87,3 +90,34 @@ def adjacency_lines(articles: DataFrame) -> DataFrame:
     rows = distinct_records(articles.filter(F.col("ref_type") == "pmid"))
     line = F.concat_ws(" ", F.col("pmid"), F.coalesce(F.col("ref_ids"), F.array().cast("array<string>")))
     return rows.select("source_file", "file_row", line.alias("line"))
+
+
+# ---- Reference SQL (DuckDB) over the raw article_rows table ----
+
+LATEST_ARTICLE_VERSIONS_SQL = """
+SELECT pmid, source_file, file_row, author, title, ref_type, ref_ids, publish_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY source_file DESC, file_row DESC) AS rn
+  FROM article_rows) t WHERE rn = 1
+"""
+ARTICLES_BY_REF_TYPE_SQL = """
+SELECT pmid, source_file, file_row, ref_type FROM article_rows WHERE ref_type = 'author'
+"""
+ARTICLE_MATCH_KEYS_SQL = r"""
+SELECT DISTINCT source_file, file_row, pmid, author,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(replace(title, '.', ''),
+    '^,+', ''), '^\s+', ''), ',+$', ''), '\s+$', '') AS norm_title
+FROM article_rows
+"""
+MEAN_CO_AUTHORS_SQL = "SELECT avg(coalesce(len(co_authors), 0)) AS mean_co_authors FROM article_rows"
+MAX_REFERENCE_COUNT_SQL = """
+SELECT CAST(max(len(ref_ids)) AS INTEGER) AS max_refs FROM article_rows WHERE ref_type = 'pmid'
+"""
+NO_REFERENCE_NODES_SQL = """
+SELECT DISTINCT pmid FROM article_rows
+WHERE ref_type IS NULL OR ref_type <> 'pmid' OR coalesce(len(ref_ids), 0) = 0
+"""
+ADJACENCY_LINES_SQL = """
+SELECT DISTINCT source_file, file_row,
+  array_to_string(list_prepend(pmid, list_filter(ref_ids, lambda x: x IS NOT NULL)), ' ') AS line
+FROM article_rows WHERE ref_type = 'pmid'
+"""

@@ -2,9 +2,10 @@
 
 Jobs that write files (reports, graph outputs, exports, streams) place them in a
 fresh sub-folder of the cluster's shared checkpoint folder, read from the
-session (``spark.checkpoint.dir``). Only when the session names none, as in a
-local run, a new folder is made under the system temp folder and set as the
-checkpoint folder, so that ``DataFrame.checkpoint`` works as well.
+session (``spark.checkpoint.dir``). Only a local-mode session that names none
+gets a new folder under the system temp folder, set as its checkpoint folder;
+on a cluster an unset folder is an error, since a machine-local folder would
+not survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -18,11 +19,19 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    Read from ``spark.checkpoint.dir``; a local-mode session without one gets a
+    fresh local folder.
+    """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder that every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="papertrail-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
