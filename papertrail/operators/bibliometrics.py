@@ -290,7 +290,7 @@ def edge_flag_table(g: Graph, q: float = 0.995) -> DataFrame:
 
 # ---- Reference SQL (DuckDB) over the raw article_rows table ----
 
-BIBLIO_CTES = GRAPH_CTES + """,
+_BIBLIO_TAIL = """,
 P AS (SELECT * FROM V WHERE has_attributes),
 PE AS (
   SELECT e.src, e.dst, s.author AS s_author, s.co_authors AS s_co, s.key_words AS s_kw,
@@ -347,6 +347,15 @@ SL AS (
   FROM PE GROUP BY src)
 """
 
+
+
+def biblio_ctes(graph: str = GRAPH_CTES) -> str:
+    """The graph's ``WITH`` clause extended with papers, paper edges and per-author measures."""
+    return graph + _BIBLIO_TAIL
+
+
+BIBLIO_CTES = biblio_ctes()
+
 COLLABORATOR_CIRCLES_SQL = BIBLIO_CTES + """
 SELECT author, list_sort(list(member)) AS members, count(*) AS size FROM CM GROUP BY author"""
 COLLABORATOR_EDGE_FLAGS_SQL = BIBLIO_CTES + "SELECT src, dst, flagged FROM CF"

@@ -275,18 +275,27 @@ def primary_keyword(g: Graph) -> DataFrame:
 
 # ---- Reference SQL (DuckDB) over the raw article_rows table ----
 
-GRAPH_CTES = """
-WITH latest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY source_file DESC, file_row DESC) AS rn
-    FROM article_rows) t WHERE rn = 1),
-edges AS (
+FULL_EDGES_SQL = """
   SELECT DISTINCT src, dst FROM (
     SELECT pmid AS src, unnest(ref_ids) AS dst FROM article_rows WHERE ref_type = 'pmid') e
-  WHERE dst IS NOT NULL),
-vids AS (
+  WHERE dst IS NOT NULL"""
+FULL_VERTICES_SQL = """
   SELECT src AS vertex FROM edges UNION SELECT dst FROM edges
-  UNION SELECT pmid FROM article_rows WHERE len(ref_ids) = 0),
+  UNION SELECT pmid FROM article_rows WHERE len(ref_ids) = 0"""
+
+
+def graph_ctes(edges_sql: str = FULL_EDGES_SQL, vertices_sql: str = FULL_VERTICES_SQL, prefix: str = "") -> str:
+    """DuckDB ``WITH`` clause defining the graph (``edges``, ``V``) and its per-vertex measures.
+
+    ``prefix`` holds extra common table expressions placed first.
+    """
+    return f"""
+WITH {prefix}latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY source_file DESC, file_row DESC) AS rn
+    FROM article_rows) t WHERE rn = 1),
+edges AS ({edges_sql}),
+vids AS ({vertices_sql}),
 indeg AS (SELECT dst AS vertex, count(*) AS n FROM edges GROUP BY dst),
 outdeg AS (SELECT src AS vertex, count(*) AS n FROM edges GROUP BY src),
 V AS (
@@ -309,6 +318,9 @@ cy AS (
   FROM edges e JOIN top1 t ON e.dst = t.vertex LEFT JOIN V s ON s.vertex = e.src)
 """
 
+
+GRAPH_CTES = graph_ctes()
+
 CITATION_EDGES_SQL = GRAPH_CTES + "SELECT src, dst FROM edges"
 GRAPH_VERTICES_SQL = GRAPH_CTES + "SELECT vertex, has_attributes AS known FROM V"
 GRAPH_VERTEX_ATTRIBUTES_SQL = (
