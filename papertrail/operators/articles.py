@@ -121,3 +121,6 @@ SELECT DISTINCT source_file, file_row,
   array_to_string(list_prepend(pmid, list_filter(ref_ids, lambda x: x IS NOT NULL)), ' ') AS line
 FROM article_rows WHERE ref_type = 'pmid'
 """
+ARTICLE_TABLE_WRITE_SQL = """
+SELECT pmid, source_file, file_row, count(*) AS copies FROM article_rows GROUP BY ALL
+"""

@@ -354,3 +354,6 @@ SELECT count(*) AS vertices, count(*) FILTER (WHERE has_attributes) AS with_attr
        list_sort(list_distinct(list(language) FILTER (WHERE has_attributes))) AS languages FROM V"""
 PRIMARY_KEYWORD_GROUPS_SQL = GRAPH_CTES + """
 SELECT vertex, coalesce(key_words[1], 'None') AS keyword FROM V"""
+CITATION_GRAPH_BUILD_SQL = GRAPH_CTES + """
+SELECT vertex, has_attributes, author, title, language, publish_date, in_degree, out_degree FROM V"""
+GRAPH_STORE_RELOAD_SQL = GRAPH_CTES + "SELECT vertex, author, title, out_degree AS out_edges FROM V"
