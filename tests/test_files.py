@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertrail.operators import graph as gr
+from papertrail.operators import medline as md
 from papertrail.plans import literature_jobs
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
-from papertrail.sources import article_files, graph_files
+from papertrail.sources import article_files, graph_files, medline_files
 from papertrail.sources.annotations_tsv import read_annotations
 from papertrail.tables import load_table
 
@@ -106,3 +107,18 @@ def test_graph_store_without_attributes(spark, scratch_dir):
     assert bare.vertices.count() == g.vertices.count()
     assert bare.vertices.filter(F.col("author").isNotNull() | F.col("title").isNotNull()).count() == 0
     assert _multiset(full.edges) == _multiset(g.edges)
+
+
+def test_xml_files_give_the_same_articles_as_records(spark, scratch_dir):
+    records = load_table(spark, data_dir("sf0.01"), "medline_xml")
+    folder = os.path.join(scratch_dir, "xmlfiles")
+    os.makedirs(folder)
+    rows = records.orderBy("record_id").collect()
+    with open(os.path.join(folder, "update1.xml"), "w") as fh:
+        fh.write('<?xml version="1.0"?>\n<PubmedArticleSet>\n')
+        for r in rows:
+            fh.write(r.xml + "\n")
+        fh.write("</PubmedArticleSet>\n")
+    from_files = medline_files.article_table_from_files(spark, folder).drop("file_name")
+    from_records = md.article_table(records).drop(*md.RECORD_COLUMNS)
+    assert _multiset(from_files) == _multiset(from_records)
