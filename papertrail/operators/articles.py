@@ -20,14 +20,17 @@ def version_key() -> F.Column:
     return F.struct(F.col("source_file"), F.col("file_row"))
 
 
-def latest_articles(articles: DataFrame) -> DataFrame:
-    """One row per ``pmid``: its latest version, all columns copied.
-
-    A hash aggregate with ``max_by`` on the version key: combinable on the map
-    side and free of the per-group sort a ``row_number`` window would need.
-    Exact copies tie on the key and are identical, so either may be kept.
+def latest_articles(articles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``pmid``: its latest version, with ``columns`` (default all) copied.
+
+    An aggregation with ``max_by`` on the version key: partially combined on
+    the map side, so a pmid stored many times sends one row per map task, and
+    no task holds a pmid's versions at once. Naming only the needed
+    ``columns`` keeps the others out of the scan. Exact copies tie on the key
+    and are identical, so either may be kept.
     """
-    others = [c for c in articles.columns if c != "pmid"]
+    wanted = [c for c in articles.columns if c != "pmid"] if columns is None else list(columns)
+    others = [c for c in wanted if c != "pmid"]
     latest = articles.groupBy("pmid").agg(
         F.max_by(F.struct(*others), version_key()).alias("__v")
     )

@@ -19,9 +19,8 @@ def _graph(spark: SparkSession, folder: str) -> gr.Graph:
 
 
 def latest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return art.latest_articles(_articles(spark, folder)).select(
-        "pmid", "source_file", "file_row", "author", "title", "ref_type", "ref_ids", "publish_date"
-    )
+    cols = ["source_file", "file_row", "author", "title", "ref_type", "ref_ids", "publish_date"]
+    return art.latest_articles(_articles(spark, folder), cols).select("pmid", *cols)
 
 
 def articles_by_ref_type(spark: SparkSession, folder: str) -> DataFrame:
