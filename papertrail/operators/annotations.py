@@ -298,3 +298,28 @@ SELECT protein_accession, max(sequence_length) AS sequence_length, count(*) AS l
        count(DISTINCT analysis) AS analyses
 FROM interpro_hits GROUP BY protein_accession
 """
+
+
+def _report_part(question: int, sql: str, item: str | None, value: str) -> str:
+    rank = "rank" if item else "1"
+    item_sql = item if item else "''"
+    return (
+        f"SELECT {question} AS question, CAST({rank} AS INTEGER) AS rank, {item_sql} AS item, "
+        f"CAST({value} AS DOUBLE) AS value FROM ({sql}) q{question}"
+    )
+
+
+ANNOTATION_REPORT_SQL = "SELECT CAST(question AS INTEGER) AS question, rank, item, value FROM (\n" + "\nUNION ALL ".join(
+    [
+        _report_part(1, DISTINCT_INTERPRO_COUNT_SQL, None, "n"),
+        _report_part(2, ANNOTATIONS_PER_PROTEIN_SQL, None, "mean_annotations"),
+        _report_part(3, TOP_GO_TERMS_SQL, "term", "weighted_count"),
+        _report_part(4, MEAN_FEATURE_SIZE_SQL, None, "mean_of_means"),
+        _report_part(5, TOP_INTERPRO_FEATURES_SQL, "accession", "count"),
+        _report_part(6, TOP_LARGE_FEATURES_SQL, "accession", "count"),
+        _report_part(7, TOP_DESCRIPTION_WORDS_SQL, "word", "count"),
+        _report_part(8, RAREST_DESCRIPTION_WORDS_SQL, "word", "count"),
+        _report_part(9, TOP_LARGE_FEATURE_WORDS_SQL, "word", "count"),
+        _report_part(10, LENGTH_COUNT_CORRELATION_SQL, None, "r"),
+    ]
+) + "\n) report"
