@@ -8,19 +8,17 @@ JSON-array files hold one array per file, one element per line::
     ]
 
 Reading them stays line-based, so a large file is split across tasks like any
-text. Each element's position in its file is rebuilt from the scan itself:
-rows are numbered with ``monotonically_increasing_id`` as they are read, which
-is consecutive inside one split; a small per-split count table, summed in
-split order per file, gives each split's first position. No task ever holds
-a whole file. Files may sit in ``source_file=<name>`` folders, in which case
+text; each element's position in its file is rebuilt from the scan itself
+(``with_file_positions``), so no task ever holds a whole file. Files may sit in ``source_file=<name>`` folders, in which case
 that name is the file a row came from; otherwise it is the file's own name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertrail.functions.positions import with_file_positions
 from papertrail.functions.text import strip_white_space
 from papertrail.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA, STORED_ARTICLE_SCHEMA
 
@@ -55,24 +53,12 @@ def read_article_arrays(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path)
     source = F.col("source_file") if "source_file" in raw.columns else F.col("_metadata.file_name")
     text = strip_white_space(F.col("value"))
-    lines = raw.select(
-        text.alias("t"),
-        source.alias("source_file"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-    ).filter(F.col("t").rlike(r"^\[?\{"))
-    numbered = lines.select("*", F.monotonically_increasing_id().alias("seq"))
-    splits = numbered.groupBy("file_path", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq")
-    )
-    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.select(
-        "file_path", "block", "first_seq", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
-    )
-    element = F.regexp_replace(F.regexp_replace(F.col("t"), r"^\[", ""), r"\}[\],]*$", "}")
-    parsed = numbered.join(starts, ["file_path", "block"]).select(
+    lines = raw.select(F.col("value"), source.alias("source_file"), "_metadata")
+    numbered = with_file_positions(lines, keep=text.rlike(r"^\[?\{"), out="file_row")
+    element = F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\}[\],]*$", "}")
+    parsed = numbered.select(
         "source_file",
-        (F.col("offset") + F.col("seq") - F.col("first_seq")).cast("int").alias("file_row"),
+        F.col("file_row").cast("int").alias("file_row"),
         F.from_json(element, ARTICLE_SCHEMA).alias("a"),
     )
     return parsed.select(*[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS], "source_file", "file_row")

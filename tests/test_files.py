@@ -9,11 +9,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from papertrail.operators import assembly as asm
 from papertrail.operators import graph as gr
 from papertrail.operators import medline as md
 from papertrail.plans import literature_jobs
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
-from papertrail.sources import article_files, graph_files, medline_files
+from papertrail.sources import article_files, fasta_files, graph_files, medline_files
 from papertrail.sources.annotations_tsv import read_annotations
 from papertrail.tables import load_table
 
@@ -122,3 +123,24 @@ def test_xml_files_give_the_same_articles_as_records(spark, scratch_dir):
     from_files = medline_files.article_table_from_files(spark, folder).drop("file_name")
     from_records = md.article_table(records).drop(*md.RECORD_COLUMNS)
     assert _multiset(from_files) == _multiset(from_records)
+
+
+def test_fasta_files_give_the_same_contigs_as_the_line_table(spark, scratch_dir):
+    table = load_table(spark, data_dir("sf0.01"), "fasta_lines")
+    folder = os.path.join(scratch_dir, "fasta")
+    os.makedirs(folder)
+    by_file = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, lines in by_file.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        read = fasta_files.read_fasta_lines(spark, folder)
+        assert read.rdd.getNumPartitions() > len(by_file)
+        from_files = _multiset(asm.fasta_contigs(read))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert from_files == _multiset(asm.fasta_contigs(table))
