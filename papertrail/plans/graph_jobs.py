@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from papertrail.operators import articles as art
 from papertrail.operators import graph as gr
+from papertrail.runtime import fresh_dir, reliable_checkpoint
+from papertrail.sources import graph_files
 from papertrail.tables import load_table
 
 
@@ -90,16 +91,20 @@ def primary_keyword_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def no_reference_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return art.no_reference_ids(_articles(spark, folder))
+    """Ids of articles without id references; also written as a node-list text file."""
+    ids = reliable_checkpoint(art.no_reference_ids(_articles(spark, folder)))
+    graph_files.write_node_list(ids, fresh_dir(spark, "node-list"))
+    return ids
 
 
 def adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return art.adjacency_lines(_articles(spark, folder))
+    """One adjacency line per pmid-type record; also written as one text output."""
+    lines = reliable_checkpoint(art.adjacency_lines(_articles(spark, folder)))
+    graph_files.write_adjacency(lines, fresh_dir(spark, "adjacency"))
+    return lines
 
 
 def flagship(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most cited papers of the stored article table."""
     return gr.most_cited_papers(_graph(spark, folder), k=10).orderBy("rank")
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
