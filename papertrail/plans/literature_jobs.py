@@ -87,8 +87,8 @@ def export_citation_subgraph(articles: DataFrame, out: str, n: int, seed: int) -
     g = _stored_graph(g)
     seeds = reliable_checkpoint(seeds)
     vertices = lnk.subgraph_vertices(g, seeds, n)
-    vertices.write.mode("overwrite").parquet(f"{out}/vertices")
-    g.edges.write.mode("overwrite").parquet(f"{out}/edges")
+    vertices.write.parquet(f"{out}/vertices")
+    g.edges.write.parquet(f"{out}/edges")
     lines = g.edges.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("targets"))
     graph_files.write_adjacency(
         lines.select(F.concat_ws(" ", F.col("src"), F.col("targets")).alias("line")), f"{out}/adjacency"
@@ -106,14 +106,13 @@ def citation_subgraph_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_literature_report(report: DataFrame, out: str) -> DataFrame:
     """Write the typed report as Parquet and as a CSV rounded to six places; return the typed rows."""
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/table")
+    report.coalesce(1).write.parquet(f"{out}/table")
     typed = report.sparkSession.read.parquet(f"{out}/table")
     (
         typed.orderBy("question", "metric")
         .select("question", "metric", F.round("value", 6).alias("value"), "detail")
         .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", "true")
+        .write.option("header", "true")
         .csv(f"{out}/csv")
     )
     return typed
@@ -144,7 +143,7 @@ def export_attributes(articles: DataFrame, out: str, by: str = "language") -> Da
         raise ValueError(f"unknown partition column {by!r}")
     latest = art.latest_articles(art.distinct_records(articles))
     rows = reliable_checkpoint(latest.withColumn("row_id", F.monotonically_increasing_id()))
-    rows.write.mode("overwrite").partitionBy(by).json(out)
+    rows.write.partitionBy(by).json(out)
     return rows
 
 
@@ -162,7 +161,9 @@ def article_table_write(spark: SparkSession, folder: str) -> DataFrame:
     articles = _articles(spark, folder)
     out = fresh_dir(spark, "article-table")
     for fmt in article_files.FORMATS:
-        article_files.write_articles(articles, f"{out}/{fmt}", fmt)
+        # The second write replaces the first: a store refreshed in place.
+        article_files.write_articles(articles.limit(0), f"{out}/{fmt}", fmt)
+        article_files.write_articles(articles, f"{out}/{fmt}", fmt, mode="overwrite")
     back = article_files.read_articles(spark, f"{out}/json", "json")
     cols = back.columns
     return back.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(

@@ -25,11 +25,15 @@ from papertrail.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA, STORED_ARTICLE_S
 FORMATS = ("parquet", "json")
 
 
-def write_articles(articles: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Store an article table as Parquet or JSON Lines, replacing any earlier one."""
+def write_articles(articles: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Store an article table as Parquet or JSON Lines.
+
+    ``mode`` is a Spark save mode: the default refuses an existing target,
+    ``"overwrite"`` replaces it.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
-    writer = articles.write.mode("overwrite")
+    writer = articles.write.mode(mode)
     if fmt == "parquet":
         writer.parquet(path)
     else:

@@ -17,9 +17,9 @@ from papertrail.functions.text import WHITE_SPACE, strip_white_space
 from papertrail.operators.graph import ATTRIBUTES, Graph
 
 
-def write_adjacency(lines: DataFrame, path: str) -> None:
-    """Write a ``line`` column as text, one line per row, replacing earlier output."""
-    lines.select("line").write.mode("overwrite").text(path)
+def write_adjacency(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a ``line`` column as text, one line per row (``mode`` as in Spark writers)."""
+    lines.select("line").write.mode(mode).text(path)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +45,9 @@ def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     return edges.unionByName(lone)
 
 
-def write_node_list(ids: DataFrame, path: str, column: str = "pmid") -> None:
-    """Write ids space-separated, each followed by a space, replacing earlier output."""
-    ids.select(F.col(column).cast("string")).write.mode("overwrite").option("lineSep", " ").text(path)
+def write_node_list(ids: DataFrame, path: str, column: str = "pmid", mode: str = "errorifexists") -> None:
+    """Write ids space-separated, each followed by a space (``mode`` as in Spark writers)."""
+    ids.select(F.col(column).cast("string")).write.mode(mode).option("lineSep", " ").text(path)
 
 
 def read_node_list(spark: SparkSession, path: str) -> DataFrame:
@@ -57,10 +57,10 @@ def read_node_list(spark: SparkSession, path: str) -> DataFrame:
     return parts.select(strip_white_space(F.col("vertex")).alias("vertex")).filter(F.col("vertex") != "").distinct()
 
 
-def save_graph(g: Graph, path: str) -> None:
-    """Write ``<path>/vertices`` and ``<path>/edges`` as Parquet, replacing earlier ones."""
-    g.vertices.write.mode("overwrite").parquet(f"{path}/vertices")
-    g.edges.write.mode("overwrite").parquet(f"{path}/edges")
+def save_graph(g: Graph, path: str, mode: str = "errorifexists") -> None:
+    """Write ``<path>/vertices`` and ``<path>/edges`` as Parquet (``mode`` as in Spark writers)."""
+    g.vertices.write.mode(mode).parquet(f"{path}/vertices")
+    g.edges.write.mode(mode).parquet(f"{path}/edges")
 
 
 def load_graph(spark: SparkSession, path: str, attributes: bool = True) -> Graph:

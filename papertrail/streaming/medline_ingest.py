@@ -96,5 +96,5 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, out: str, target: str) -> None:
-    """Write the current table as one Parquet table at ``target``, replacing it."""
-    current_articles(spark, out).write.mode("overwrite").parquet(target)
+    """Write the current table as one Parquet table at a new ``target``."""
+    current_articles(spark, out).write.parquet(target)

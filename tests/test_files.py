@@ -54,8 +54,10 @@ def test_json_arrays_keep_positions_across_splits(spark, scratch_dir):
 def test_article_table_round_trip(spark, scratch_dir, fmt):
     articles = load_table(spark, data_dir("odd"), "article_rows")
     path = os.path.join(scratch_dir, f"articles-{fmt}")
-    article_files.write_articles(articles, path, fmt)
-    article_files.write_articles(articles, path, fmt)
+    article_files.write_articles(articles.limit(3), path, fmt)
+    with pytest.raises(Exception):
+        article_files.write_articles(articles, path, fmt)
+    article_files.write_articles(articles, path, fmt, mode="overwrite")
     back = article_files.read_articles(spark, path, fmt)
     assert back.schema == STORED_ARTICLE_SCHEMA or fmt == "parquet"
     assert _multiset(back.select(*articles.columns)) == _multiset(articles)
