@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy row work over the cores when a scan yields few splits.
+
+Parsing XML records costs far more per row than reading them. A large input
+has many file splits, so the parse is already spread; a small input stored
+as one file has a single split and would be parsed by one task. Only then
+are the rows dealt round-robin over the session's default parallelism (a
+shuffle of the raw rows); an input with enough splits is left as it is.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """``df`` dealt over the default parallelism if it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

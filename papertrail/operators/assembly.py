@@ -102,7 +102,7 @@ def contig_fasta_lines(lines: DataFrame, assemblies: DataFrame) -> DataFrame:
 
     ``assemblies`` has one ``assembly_k`` column. Returns ``(file_name, line_no, text)``.
     """
-    numbered = fasta_records(lines).join(F.broadcast(assemblies.select("assembly_k")), "assembly_k", "left_semi")
+    numbered = fasta_records(lines).join(assemblies.select("assembly_k"), "assembly_k", "left_semi")
     keep = _records(numbered).filter(F.col("length") > 0).select("file_name", "record", "header")
     out = numbered.join(keep, ["file_name", "record"]).select(
         "file_name",

@@ -81,6 +81,18 @@ _PUB_DATE = T.StructType(
 _REFERENCE = T.StructType([T.StructField("Citation", S), T.StructField("ArticleIdList", _ID_LIST)])
 CORRUPT_COLUMN = "_corrupt_record"
 
+# The parts of an article record that carry its pmid, for lookups by id.
+PUBMED_ID_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "MedlineCitation",
+            T.StructType([T.StructField("PMID", T.StructType([T.StructField("_VALUE", S)]))]),
+        ),
+        T.StructField("PubmedData", T.StructType([T.StructField("ArticleIdList", _ID_LIST)])),
+        T.StructField(CORRUPT_COLUMN, S),
+    ]
+)
+
 PUBMED_ARTICLE_SCHEMA = T.StructType(
     [
         T.StructField(
