@@ -153,16 +153,14 @@ def attribute_partition_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the article table as Parquet and JSON, read both back, and count copies per distinct row.
+    """Store the article table as Parquet and JSON (replacing any earlier copy), count copies per row.
 
-    The counts come from the JSON copy; the Parquet copy is read back too and
-    must hold the same multiset of rows.
+    The counts come from the JSON copy read back, the format that could lose
+    the most (nulls, empty strings, empty and nested lists).
     """
     articles = _articles(spark, folder)
     out = fresh_dir(spark, "article-table")
     for fmt in article_files.FORMATS:
-        # The second write replaces the first: a store refreshed in place.
-        article_files.write_articles(articles.limit(0), f"{out}/{fmt}", fmt)
         article_files.write_articles(articles, f"{out}/{fmt}", fmt, mode="overwrite")
     back = article_files.read_articles(spark, f"{out}/json", "json")
     cols = back.columns
