@@ -309,7 +309,8 @@ def _report_part(question: int, sql: str, item: str | None, value: str) -> str:
     )
 
 
-ANNOTATION_REPORT_SQL = "SELECT CAST(question AS INTEGER) AS question, rank, item, value FROM (\n" + "\nUNION ALL ".join(
+_REPORT_HEAD = "SELECT CAST(question AS INTEGER) AS question, rank, item, value FROM (\n"
+ANNOTATION_REPORT_SQL = _REPORT_HEAD + "\nUNION ALL ".join(
     [
         _report_part(1, DISTINCT_INTERPRO_COUNT_SQL, None, "n"),
         _report_part(2, ANNOTATIONS_PER_PROTEIN_SQL, None, "mean_annotations"),

@@ -37,7 +37,8 @@ def paper_edges(g: Graph, cols: Sequence[str]) -> DataFrame:
     papers = g.papers()
     src = papers.select(F.col("vertex").alias("src"), *[F.col(c).alias(f"s_{c}") for c in cols])
     dst = papers.select(F.col("vertex").alias("dst"), *[F.col(c).alias(f"d_{c}") for c in cols])
-    return g.edges.join(src, "src").join(dst, "dst").select("src", "dst", *[f"s_{c}" for c in cols], *[f"d_{c}" for c in cols])
+    both = [f"s_{c}" for c in cols] + [f"d_{c}" for c in cols]
+    return g.edges.join(src, "src").join(dst, "dst").select("src", "dst", *both)
 
 
 # ---- Collaborator circles ----

@@ -17,6 +17,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annotation_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotated scanner lines with their feature length."""
     return _clean(spark, folder).select(
         "protein_accession",
         "sequence_length",
@@ -29,60 +30,74 @@ def annotation_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def large_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotated features longer than 90 % of their protein."""
     return ops.large_features(_clean(spark, folder)).select(
         "protein_accession", ops.ACC, "sequence_length", "length_feature"
     )
 
 
 def distinct_interpro_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct InterPro accessions on annotated lines."""
     return ops.distinct_annotations(_clean(spark, folder))
 
 
 def annotations_per_protein(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean number of annotated lines per protein."""
     return ops.annotations_per_protein(_clean(spark, folder))
 
 
 def mean_feature_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean feature length per accession averaged over accessions, and the row-weighted mean."""
     return ops.mean_feature_size(_clean(spark, folder))
 
 
 def length_count_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r (and r squared) of protein length against annotated line count."""
     return ops.length_count_correlation(_clean(spark, folder))
 
 
 def go_term_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """GO term counts, plain and with single-term lines counted twice."""
     return ops.go_term_occurrences(_clean(spark, folder))
 
 
 def top_go_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The most common GO term by the weighted count."""
     return ops.top_go_terms(_clean(spark, folder), k=1)
 
 
 def top_interpro_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common InterPro accessions."""
     return ops.top_features(_clean(spark, folder), k=10)
 
 
 def top_large_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common InterPro accessions among large features."""
     return ops.top_large_features(_clean(spark, folder), k=10)
 
 
 def top_description_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common words of InterPro descriptions."""
     return ops.top_words(_clean(spark, folder), k=10)
 
 
 def rarest_description_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten least common words of InterPro descriptions."""
     return ops.rarest_words(_clean(spark, folder), k=10)
 
 
 def top_large_feature_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common description words over all large features."""
     return ops.top_large_feature_words(_clean(spark, folder), k=10)
 
 
 def interpro_feature_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accession: lines, proteins, mean length, large lines and distinct GO terms."""
     return ops.interpro_feature_summary(_clean(spark, folder))
 
 
 def protein_annotation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per protein: length, lines, annotated lines, distinct accessions and member databases."""
     return ops.protein_annotation_summary(load_table(spark, folder, "interpro_hits"))
 
 

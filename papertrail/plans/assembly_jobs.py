@@ -15,14 +15,17 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fasta_contigs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty FASTA record of the assembly line table, with its length."""
     return asm.fasta_contigs(_lines(spark, folder))
 
 
 def assembly_n50(spark: SparkSession, folder: str) -> DataFrame:
+    """N50 contig length per assembly."""
     return asm.n50(asm.fasta_contigs(_lines(spark, folder)))
 
 
 def best_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-mer size whose assembly has the highest N50 (ties to the smallest k)."""
     return asm.best_assembly(asm.n50(asm.fasta_contigs(_lines(spark, folder))))
 
 

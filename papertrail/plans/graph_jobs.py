@@ -20,73 +20,90 @@ def _graph(spark: SparkSession, folder: str) -> gr.Graph:
 
 
 def latest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest stored version of each pmid."""
     cols = ["source_file", "file_row", "author", "title", "ref_type", "ref_ids", "publish_date"]
     return art.latest_articles(_articles(spark, folder), cols).select("pmid", *cols)
 
 
 def articles_by_ref_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows with ``author``-style (free-text) references."""
     return art.articles_by_ref_type(_articles(spark, folder), "author").select(
         "pmid", "source_file", "file_row", "ref_type"
     )
 
 
 def article_match_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored record: pmid, first author and normalised title, the keys for reference matching."""
     return art.article_match_keys(_articles(spark, folder))
 
 
 def mean_co_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean number of co-authors over all stored rows."""
     return art.mean_co_authors(_articles(spark, folder))
 
 
 def max_reference_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest id reference list among ``pmid``-type rows."""
     return art.max_references(_articles(spark, folder))
 
 
 def citation_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct citing-to-cited pmid pairs."""
     return gr.citation_edges(_articles(spark, folder))
 
 
 def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """All citation-graph vertices and whether each has an article row."""
     return gr.graph_vertices(_graph(spark, folder))
 
 
 def graph_vertex_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex with the attributes of its latest version."""
     return gr.vertex_attributes(_graph(spark, folder))
 
 
 def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """In- and out-degree of every vertex, with citing and hub flags."""
     return gr.degrees(_graph(spark, folder))
 
 
 def most_cited_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The most cited paper with its author and title."""
     return gr.most_cited_papers(_graph(spark, folder), k=1)
 
 
 def citation_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """High and low citation tiers by the exact 99.5th in-degree percentile."""
     return gr.citation_tiers(_graph(spark, folder))
 
 
 def citation_time_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean citing-year span per citation tier."""
     return gr.citation_time_span(_graph(spark, folder))
 
 
 def citing_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Publication year of each paper citing the most cited paper."""
     return gr.citing_years(_graph(spark, folder))
 
 
 def citation_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Citing papers per publication year for the most cited paper."""
     return gr.citation_year_histogram(_graph(spark, folder))
 
 
 def time_span_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of citation spans per tier on a 200-point grid."""
     return gr.time_span_density(_graph(spark, folder))
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertex count, vertices with attributes and distinct languages."""
     return gr.graph_summary(_graph(spark, folder))
 
 
 def primary_keyword_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex's first keyword, the group it is drawn in."""
     return gr.primary_keyword(_graph(spark, folder))
 
 

@@ -45,6 +45,7 @@ def export_citation_graph(articles: DataFrame, out: str) -> gr.Graph:
 
 
 def citation_graph_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the citation graph (edges, vertices, adjacency text, node list); return its vertices."""
     g = export_citation_graph(_articles(spark, folder), fresh_dir(spark, "citation-graph"))
     return g.vertices.select(
         "vertex", "has_attributes", "author", "title", "language", "publish_date", "in_degree", "out_degree"
@@ -78,6 +79,7 @@ def resolve_text_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_seed_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible sample of 2000 ``pmid``-type articles by seeded hash order."""
     return lnk.sample_seeds(_articles(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
 
 
@@ -97,6 +99,7 @@ def export_citation_subgraph(articles: DataFrame, out: str, n: int, seed: int) -
 
 
 def citation_subgraph_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the sampled seeds' subgraph; return its vertices as written."""
     out = fresh_dir(spark, "citation-subgraph")
     g, seeds = export_citation_subgraph(_articles(spark, folder), out, SAMPLE_SIZE, SAMPLE_SEED)
     return spark.read.parquet(f"{out}/vertices")
@@ -119,12 +122,14 @@ def write_literature_report(report: DataFrame, out: str) -> DataFrame:
 
 
 def literature_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten literature answers over the full graph, written as Parquet and a rounded CSV."""
     articles = _articles(spark, folder)
     g = _stored_graph(gr.build_graph(articles))
     return write_literature_report(literature_answers(articles, g), fresh_dir(spark, "literature-report"))
 
 
 def sampled_literature_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten literature answers over the sampled subgraph, written as Parquet and a rounded CSV."""
     articles = _articles(spark, folder)
     out = fresh_dir(spark, "sampled-literature-report")
     g, _ = export_citation_subgraph(articles, f"{out}/subgraph", SAMPLE_SIZE, SAMPLE_SEED)
@@ -148,6 +153,7 @@ def export_attributes(articles: DataFrame, out: str, by: str = "language") -> Da
 
 
 def attribute_partition_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest article attributes written as JSON folders by language, each row with a unique id."""
     rows = export_attributes(_articles(spark, folder), fresh_dir(spark, "attributes"), "language")
     return rows.select("pmid", "language", "row_id")
 

@@ -9,8 +9,9 @@ JSON-array files hold one array per file, one element per line::
 
 Reading them stays line-based, so a large file is split across tasks like any
 text; each element's position in its file is rebuilt from the scan itself
-(``with_file_positions``), so no task ever holds a whole file. Files may sit in ``source_file=<name>`` folders, in which case
-that name is the file a row came from; otherwise it is the file's own name.
+(``with_file_positions``), so no task ever holds a whole file. Files may sit
+in ``source_file=<name>`` folders, in which case that name is the file a row
+came from; otherwise it is the file's own name.
 """
 
 from __future__ import annotations
