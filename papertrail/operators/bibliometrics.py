@@ -9,9 +9,10 @@ Nothing here collects an author's papers into one task to loop over them:
 
 * collaborator circles are ``(author, member)`` rows, and an edge is flagged
   by joining the cited paper's names to those rows on ``(author, member)``;
-* repeat collaboration pairs papers only through a shared co-author, splits
-  hot ``(author, co-author)`` groups, and counts each pair once at its
-  smallest shared co-author, so no pair list is de-duplicated;
+* repeat collaboration collapses papers with the same co-author set into
+  weighted sets, pairs sets only through a shared co-author, splits hot
+  ``(author, co-author)`` groups, and counts each pair once at its smallest
+  shared co-author, so no pair list is de-duplicated;
 * h-indices come from per-author histograms of in-degree, whose size is
   bounded by the number of distinct degrees, not by the number of papers.
 """
@@ -103,19 +104,30 @@ def top_collaborator_author(rates: DataFrame) -> DataFrame:
 def repeat_collaboration(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per first author with 2+ papers: pairs of papers sharing a co-author, as a share of all pairs.
 
-    Papers are paired through each shared co-author; a pair sharing several
-    co-authors is kept only at the smallest one, found with
-    ``array_min(array_intersect(...))`` on the pair itself.
+    Papers of one author with the same set of co-authors are first collapsed
+    into one weighted set, so a team that publishes together many times is
+    one row, not many. Two papers of one set share a co-author whenever the
+    set is non-empty (``w * (w - 1) / 2`` pairs). Distinct sets are paired
+    only through a shared co-author (hot ``(author, co-author)`` groups split
+    across tasks), and a pair of sets is counted once, at its smallest shared
+    co-author, with weight ``w1 * w2``.
     """
     papers = g.papers().select(
-        "author", F.col("vertex").alias("pmid"), F.array_distinct(_clean(F.col("co_authors"))).alias("cos")
+        "author", F.array_sort(F.array_distinct(_clean(F.col("co_authors")))).alias("cos")
     )
     counts = papers.groupBy("author").agg(F.count(F.lit(1)).alias("papers")).filter(F.col("papers") >= 2)
-    by_co = papers.select("author", "pmid", "cos", F.explode("cos").alias("co"))
-    pairs = self_pairs(by_co, ["author", "co"], "pmid", ["cos"], target_rows=target_rows)
+    sets = papers.groupBy("author", "cos").agg(F.count(F.lit(1)).alias("w")).withColumn(
+        "set_id", F.to_json(F.col("cos"))
+    )
+    within = sets.filter(F.size("cos") > 0).select("author", (F.col("w") * (F.col("w") - 1) / 2).alias("pairs"))
+    by_co = sets.select("author", "set_id", "cos", "w", F.explode("cos").alias("co"))
+    pairs = self_pairs(by_co, ["author", "co"], "set_id", ["cos", "w"], target_rows=target_rows)
     first_shared = F.array_min(F.array_intersect(F.col("a_cos"), F.col("b_cos")))
-    sharing = pairs.filter(first_shared == F.col("co")).groupBy("author").agg(
-        F.count(F.lit(1)).alias("sharing_pairs")
+    across = pairs.filter(first_shared == F.col("co")).select(
+        "author", (F.col("a_w") * F.col("b_w")).alias("pairs")
+    )
+    sharing = within.unionByName(across).groupBy("author").agg(
+        F.sum("pairs").cast("long").alias("sharing_pairs")
     )
     n = F.col("papers")
     return (
@@ -125,9 +137,7 @@ def repeat_collaboration(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> Da
             "papers",
             F.coalesce(F.col("sharing_pairs"), F.lit(0)).cast("long").alias("sharing_pairs"),
         )
-        .withColumn(
-            "pct", F.lit(100.0) * F.col("sharing_pairs") / (n * (n - 1) / F.lit(2.0))
-        )
+        .withColumn("pct", F.lit(100.0) * F.col("sharing_pairs") / (n * (n - 1) / F.lit(2.0)))
     )
 
 
