@@ -6,11 +6,11 @@ references. A vertex's attributes come from the latest stored version of its
 pmid (greatest ``(source_file, file_row)``); cited papers without a row keep
 null attributes.
 
-The vertex table is built by one hash aggregation over the union of article
-rows and both edge ends: attributes (``max_by`` on the version key), in- and
-out-degrees and vertex membership are combined on the map side before the
-shuffle, so a heavily cited paper costs one partial row per map task, not one
-row per citation. Every measure here is at most one hop, so plain equi-joins
+The vertex table's membership and degrees come from one hash aggregation over
+the union of article ids and both edge ends, combined on the map side before
+the shuffle, so a heavily cited paper costs one partial row per map task, not
+one row per citation. Attributes (``max_by`` on the version key) are taken
+over the article rows alone and joined on the vertex. Every measure here is at most one hop, so plain equi-joins
 between ``edges`` and ``vertices`` express all of them.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
-from papertrail.operators.articles import version_key
+from papertrail.operators.articles import latest_articles
 
 ATTRIBUTES = ("author", "co_authors", "key_words", "language", "publish_date", "title")
 VERTEX_COLUMNS = ("vertex", "has_attributes", *ATTRIBUTES, "in_degree", "out_degree")
@@ -65,50 +65,43 @@ def assemble_graph(
     Vertices are the ends of ``edges``, the ids of ``extra`` (one ``vertex``
     column) and the pmids of article rows where ``article_is_vertex`` holds.
     Other article rows add attributes but no vertices.
+
+    Membership, ``has_attributes`` and both degrees come from one hash
+    aggregation over narrow rows (article ids and both edge ends), combined
+    on the map side. Attributes come from the latest version of each pmid,
+    an aggregation over the article rows alone, joined on the vertex; both
+    sides are already partitioned by that key.
     """
-    attrs = F.struct(*ATTRIBUTES)
-    attr_type = articles.select(attrs.alias("a")).schema["a"].dataType
-    vkey_type = articles.select(version_key().alias("k")).schema["k"].dataType
-    none_attrs = F.lit(None).cast(attr_type)
-    none_key = F.lit(None).cast(vkey_type)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def part(vertex: Column, is_vertex: Column, a: Column, k: Column, i: Column, o: Column) -> list[Column]:
+    def part(vertex: Column, is_vertex: Column, has_row: Column, i: Column, o: Column) -> list[Column]:
         return [
             vertex.alias("vertex"),
             is_vertex.alias("is_vertex"),
-            a.alias("attrs"),
-            k.alias("vkey"),
+            has_row.alias("has_row"),
             i.alias("in_e"),
             o.alias("out_e"),
         ]
 
     own = F.lit(False) if article_is_vertex is None else F.coalesce(article_is_vertex, F.lit(False))
-    rows = articles.select(*part(F.col("pmid"), own, attrs, version_key(), zero, zero))
     parts = [
-        rows,
-        edges.select(*part(F.col("src"), F.lit(True), none_attrs, none_key, zero, one)),
-        edges.select(*part(F.col("dst"), F.lit(True), none_attrs, none_key, one, zero)),
+        articles.select(*part(F.col("pmid"), own, F.lit(True), zero, zero)),
+        edges.select(*part(F.col("src"), F.lit(True), F.lit(False), zero, one)),
+        edges.select(*part(F.col("dst"), F.lit(True), F.lit(False), one, zero)),
     ]
     if extra is not None:
-        parts.append(extra.select(*part(F.col("vertex"), F.lit(True), none_attrs, none_key, zero, zero)))
+        parts.append(extra.select(*part(F.col("vertex"), F.lit(True), F.lit(False), zero, zero)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    agg = union.groupBy("vertex").agg(
+    counts = union.groupBy("vertex").agg(
         F.bool_or("is_vertex").alias("is_vertex"),
-        F.max_by("attrs", "vkey").alias("attrs"),
-        (F.count("vkey") > 0).alias("has_attributes"),
+        F.bool_or("has_row").alias("has_attributes"),
         F.sum("in_e").alias("in_degree"),
         F.sum("out_e").alias("out_degree"),
-    )
-    vertices = agg.filter(F.col("is_vertex")).select(
-        "vertex",
-        "has_attributes",
-        *[F.col(f"attrs.{a}").alias(a) for a in ATTRIBUTES],
-        "in_degree",
-        "out_degree",
-    )
+    ).filter(F.col("is_vertex"))
+    attrs = latest_articles(articles, list(ATTRIBUTES)).withColumnRenamed("pmid", "vertex")
+    vertices = counts.join(attrs, "vertex", "left").select(*VERTEX_COLUMNS)
     return Graph(vertices, edges)
 
 
