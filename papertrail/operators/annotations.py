@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
+from papertrail.functions.spread import spread_if_narrow
 from papertrail.functions.text import WORD_SEPARATORS, words
 
 ACC = "interpro_annot_accession"
@@ -130,8 +131,13 @@ def top_large_features(ann: DataFrame, k: int = 10, pct: float = 90.0) -> DataFr
 
 
 def word_counts(ann: DataFrame) -> DataFrame:
-    """Per description word: its number of occurrences."""
-    exploded = ann.select(F.explode(words(F.col(DESC))).alias("word"))
+    """Per description word: its number of occurrences.
+
+    Splitting on the Unicode separator class is the costly step, so a narrow
+    scan's descriptions are first dealt over the cores.
+    """
+    descriptions = spread_if_narrow(ann.select(DESC))
+    exploded = descriptions.select(F.explode(words(F.col(DESC))).alias("word"))
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
