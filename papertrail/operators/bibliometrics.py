@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
 from papertrail.functions.skew import DEFAULT_TARGET_ROWS, self_pairs
-from papertrail.operators.graph import GRAPH_CTES, Graph, citation_tiers
+from papertrail.operators.graph import GRAPH_CTES, Graph, citation_tiers, with_tiers
 
 
 def _clean(arr: Column) -> Column:
@@ -278,8 +278,7 @@ def same_language_rate(g: Graph) -> DataFrame:
 
 def edge_flag_table(g: Graph, q: float = 0.995) -> DataFrame:
     """Every paper-to-paper citation with all its flags, tiers and first keywords."""
-    tiers = citation_tiers(g, q).select("vertex", "tier")
-    tiered = Graph(g.vertices.join(tiers, "vertex"), g.edges)
+    tiered = Graph(with_tiers(g, q), g.edges)
     pe = paper_edges(tiered, ["key_words", "language", "tier"])
     collab = collaborator_edge_flags(g)
 

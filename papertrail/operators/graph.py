@@ -142,26 +142,30 @@ def most_cited_papers(g: Graph, k: int = 1) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "vertex", "in_degree", "author", "title")
 
 
-def citation_tiers(g: Graph, q: float = 0.995, threshold: float | None = None) -> DataFrame:
-    """``high`` if in-degree reaches the threshold, else ``low``.
+def with_tiers(g: Graph, q: float = 0.995, threshold: float | None = None) -> DataFrame:
+    """The vertex table with ``threshold`` and ``tier`` columns.
 
-    The threshold is the exact ``q``-quantile of in-degree over all vertices,
+    ``tier`` is ``high`` if in-degree reaches the threshold, else ``low``. The
+    threshold is the exact ``q``-quantile of in-degree over all vertices,
     interpolated at position ``q * (count - 1)``. Spark's ``percentile`` keeps
     a count per distinct value, so its state stays as small as the number of
-    distinct degrees. Its one-row result is broadcast to every vertex.
+    distinct degrees. Its one-row result is broadcast to every vertex, so
+    attaching it moves no vertex rows.
     """
     if threshold is None:
         t = g.vertices.agg(F.percentile(F.col("in_degree").cast("double"), q).alias("threshold"))
     else:
         t = g.vertices.sparkSession.range(1).select(F.lit(float(threshold)).alias("threshold"))
-    return g.vertices.select("vertex", "in_degree").crossJoin(F.broadcast(t)).select(
-        "vertex",
-        "in_degree",
-        F.col("threshold").cast("double"),
-        F.when(F.col("in_degree") >= F.col("threshold"), "high").otherwise("low").alias("tier"),
+    return g.vertices.crossJoin(F.broadcast(t.select(F.col("threshold").cast("double")))).withColumn(
+        "tier", F.when(F.col("in_degree") >= F.col("threshold"), "high").otherwise("low")
     )
 
 
+def citation_tiers(g: Graph, q: float = 0.995, threshold: float | None = None) -> DataFrame:
+    """``(vertex, in_degree, threshold, tier)`` for every vertex (see ``with_tiers``)."""
+    return with_tiers(g, q, threshold).select("vertex", "in_degree", "threshold", "tier")
+
+
 def citation_spans(g: Graph) -> DataFrame:
     """``(vertex, span, citing)``: latest minus earliest year of its dated citing papers."""
     dated = g.papers().filter(F.col("publish_date").isNotNull()).select(
