@@ -5,9 +5,10 @@ requested_at)`` rows, possibly out of time order and possibly repeated. The
 stream drops repeated ``request_id`` values with stateful de-duplication and
 no watermark, so a request is never refused for being late; the seen ids live
 in the checkpointed state store and survive restarts. Each new request is
-joined to the per-seed link counts (a static table) and the served rows of a
-micro-batch are written to ``<out>/served/batch=<id>``; a re-run batch
-overwrites only its own folder.
+joined to the per-seed link counts and to the seeds' first links (static
+tables); a micro-batch writes one row per request to
+``<out>/served/batch=<id>`` and the links it served to
+``<out>/links/batch=<id>``. A re-run batch overwrites only its own folders.
 
 On a large cluster set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so the seen-id state lives on disk rather than in memory.
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from papertrail.functions.text import strip_white_space
-from papertrail.operators.links import DEFAULT_LINKS, named_links
+from papertrail.operators.links import DEFAULT_LINKS, named_links, ranked_links
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -55,6 +56,25 @@ def serve(requests: DataFrame, counts: DataFrame) -> DataFrame:
     return served.withColumn("found", F.col("links") > 0)
 
 
+def served_links(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """``(request_id, seed_pmid, rank, target_pmid)``: each request's first n links by position.
+
+    The per-seed group limit is the largest n among the requests given (one
+    micro-batch), read as a single value.
+    """
+    reqs = requests.select(
+        "request_id",
+        strip_white_space(F.col("seed_pmid")).alias("seed_pmid"),
+        F.coalesce(F.col("max_links"), F.lit(DEFAULT_LINKS)).alias("n"),
+    )
+    largest = reqs.agg(F.max("n")).first()[0] or 0
+    seeds = reqs.select("seed_pmid").distinct()
+    top = ranked_links(links.join(seeds, "seed_pmid", "left_semi"), largest)
+    return reqs.join(top, "seed_pmid").filter(F.col("rank") <= F.col("n")).select(
+        "request_id", "seed_pmid", F.col("rank").cast("int"), "target_pmid"
+    )
+
+
 def start_harvest_stream(
     spark: SparkSession,
     source: str,
@@ -73,14 +93,24 @@ def start_harvest_stream(
         .dropDuplicates(["request_id"])
     )
 
+    pmc_links = named_links(links)
+
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         serve(batch, counts).write.mode("overwrite").parquet(f"{out}/served/batch={batch_id}")
+        served_links(batch, pmc_links).write.mode("overwrite").parquet(f"{out}/links/batch={batch_id}")
+        batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def served_link_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Every link served so far: ``(request_id, seed_pmid, rank, target_pmid)``."""
+    return spark.read.parquet(f"{out}/links").select("request_id", "seed_pmid", "rank", "target_pmid")
+
+
 def served_requests(spark: SparkSession, out: str) -> DataFrame:
     """Every request served so far, once each."""
     return spark.read.parquet(f"{out}/served").select(

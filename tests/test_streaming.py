@@ -61,3 +61,7 @@ def test_harvest_stream_serves_each_request_once(spark):
         for r in harvest_stream.served_requests(spark, f"{base}/out").collect()
     )
     assert got == [(1, "1", 5, True), (2, "2", 0, False), (3, "1", 7, True), (4, "9", 0, False)]
+    links_served = sorted(
+        (r.request_id, r.rank, r.target_pmid) for r in harvest_stream.served_link_rows(spark, f"{base}/out").collect()
+    )
+    assert links_served == [(1, p, str(10 + p)) for p in range(1, 6)] + [(3, p, str(10 + p)) for p in range(1, 8)]
