@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
+from papertrail.runtime import reliable_checkpoint
 from papertrail.tables import load_table
 
 
 def _graph(spark: SparkSession, folder: str) -> gr.Graph:
-    return gr.build_graph(load_table(spark, folder, "article_rows"))
+    """The citation graph, written once to the checkpoint folder.
+
+    Each measure here reads the vertex table several times (both ends of a
+    citation, author groups); reading a stored copy is cheaper than
+    aggregating articles and edges again for every use, and it survives the
+    loss of an executor.
+    """
+    g = gr.build_graph(load_table(spark, folder, "article_rows"))
+    return gr.Graph(reliable_checkpoint(g.vertices), reliable_checkpoint(g.edges))
 
 
 def collaborator_circles(spark: SparkSession, folder: str) -> DataFrame:
