@@ -19,6 +19,12 @@ def _graph(spark: SparkSession, folder: str) -> gr.Graph:
     return gr.build_graph(_articles(spark, folder))
 
 
+def _stored_graph(spark: SparkSession, folder: str) -> gr.Graph:
+    """The graph written once to the checkpoint folder, for jobs that read it several times."""
+    g = _graph(spark, folder)
+    return gr.Graph(reliable_checkpoint(g.vertices), reliable_checkpoint(g.edges))
+
+
 def latest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest stored version of each pmid."""
     cols = ["source_file", "file_row", "author", "title", "ref_type", "ref_ids", "publish_date"]
@@ -79,22 +85,22 @@ def citation_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def citation_time_span(spark: SparkSession, folder: str) -> DataFrame:
     """Mean citing-year span per citation tier."""
-    return gr.citation_time_span(_graph(spark, folder))
+    return gr.citation_time_span(_stored_graph(spark, folder))
 
 
 def citing_years(spark: SparkSession, folder: str) -> DataFrame:
     """Publication year of each paper citing the most cited paper."""
-    return gr.citing_years(_graph(spark, folder))
+    return gr.citing_years(_stored_graph(spark, folder))
 
 
 def citation_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Citing papers per publication year for the most cited paper."""
-    return gr.citation_year_histogram(_graph(spark, folder))
+    return gr.citation_year_histogram(_stored_graph(spark, folder))
 
 
 def time_span_density(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density of citation spans per tier on a 200-point grid."""
-    return gr.time_span_density(_graph(spark, folder))
+    return gr.time_span_density(_stored_graph(spark, folder))
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
