@@ -191,15 +191,16 @@ def citation_time_span(g: Graph, q: float = 0.995) -> DataFrame:
 
 
 def citing_years(g: Graph, target: DataFrame | None = None) -> DataFrame:
-    """``(citing, year)`` for each paper citing the target, by default the most cited one.
+    """``(citing, year)`` for each paper citing the targets, by default the most cited one.
 
-    ``target`` is a one-row frame with a ``vertex`` column, so it is broadcast.
+    ``target`` holds the cited papers in a ``vertex`` column. The default
+    target is one row and is broadcast; a given frame is joined as it is.
     """
     if target is None:
-        target = most_cited_papers(g, 1).select("vertex")
-    cites = g.edges.join(F.broadcast(target.select(F.col("vertex").alias("dst"))), "dst").select(
-        F.col("src").alias("citing")
-    )
+        wanted = F.broadcast(most_cited_papers(g, 1).select(F.col("vertex").alias("dst")))
+    else:
+        wanted = target.select(F.col("vertex").alias("dst")).distinct()
+    cites = g.edges.join(wanted, "dst").select(F.col("src").alias("citing"))
     years = g.vertices.select(F.col("vertex").alias("citing"), F.year("publish_date").alias("year"))
     return cites.distinct().join(years, "citing", "left").select("citing", F.col("year").cast("int"))
 
