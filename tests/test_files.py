@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import json
 import os
 
@@ -146,3 +147,14 @@ def test_fasta_files_give_the_same_contigs_as_the_line_table(spark, scratch_dir)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert from_files == _multiset(asm.fasta_contigs(table))
+
+
+def test_gzipped_xml_files_are_read(spark, scratch_dir):
+    records = load_table(spark, data_dir("sf0.001"), "medline_xml")
+    folder = os.path.join(scratch_dir, "xmlgz")
+    os.makedirs(folder)
+    body = "".join(r.xml + "\n" for r in records.orderBy("record_id").collect())
+    with gzip.open(os.path.join(folder, "update2.xml.gz"), "wt", encoding="utf-8") as fh:
+        fh.write("<PubmedArticleSet>\n" + body + "</PubmedArticleSet>\n")
+    from_files = medline_files.article_table_from_files(spark, folder).drop("file_name")
+    assert _multiset(from_files) == _multiset(md.article_table(records).drop(*md.RECORD_COLUMNS))
