@@ -1,6 +1,7 @@
-"""Random small article tables: Spark measures against a brute-force Python computation.
+"""Random small inputs: Spark measures against a brute-force Python computation.
 
-The tables are made up by the test: a few authors (the empty name among
+The article tables and FASTA files are made up by the test. Article tables have
+a few authors (the empty name among
 them), repeated versions of a pmid, self-citations, repeated and unknown
 reference ids, null dates and empty lists.
 """
@@ -13,6 +14,7 @@ import random
 
 import pytest
 
+from papertrail.operators import assembly as asm
 from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
@@ -115,3 +117,68 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = bib.author_bibliometrics(gr.build_graph(df.coalesce(1))).collect()
     many = bib.author_bibliometrics(gr.build_graph(df.repartition(7))).collect()
     assert sorted(one) == sorted(many)
+
+
+def _fasta_files(seed):
+    rnd = random.Random(seed)
+    files = []
+    for f in range(rnd.randint(1, 4)):
+        k = rnd.choice([19, 21, 23])
+        lines = []
+        if rnd.random() < 0.3:
+            lines.append("acgtN" * rnd.randint(1, 3))
+        for c in range(rnd.randint(0, 8)):
+            lines.append(f">c{f}_{c} cov {rnd.random():.2f}")
+            for _ in range(rnd.choice([0, 1, 2, 3])):
+                lines.append(rnd.choice(["", "  ", "ACGT" * rnd.randint(1, 15), "nnACGT"]))
+        end = "\r" if rnd.random() < 0.3 else ""
+        files.append((k, f"f{f}.fa", [line + end for line in lines]))
+    return files
+
+
+def _python_contigs(files):
+    out = []
+    for k, name, lines in files:
+        records, header, length, started = [], "", 0, False
+        for line in lines:
+            text = line.rstrip("\r").strip()
+            if line.startswith(">"):
+                if started or length or header:
+                    records.append((header, length))
+                header, length, started = text[1:], 0, True
+            else:
+                length += len(text)
+                started = True
+        if started:
+            records.append((header, length))
+        out += [(k, name, pos, h, n) for pos, (h, n) in enumerate(records, 1) if n > 0]
+    return out
+
+
+def _python_n50(contigs):
+    by_k = {}
+    for k, *_, n in contigs:
+        by_k.setdefault(k, []).append(n)
+    result = {}
+    for k, lengths in by_k.items():
+        total, run = sum(lengths), 0
+        for n in sorted(lengths, reverse=True):
+            run += n
+            if 2 * run >= total:
+                result[k] = n
+                break
+    return result
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_contigs_and_n50_match_brute_force(spark, seed):
+    files = _fasta_files(seed)
+    rows = [(i, k, name, n + 1, line) for i, (k, name, lines) in enumerate(files) for n, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, assembly_k int, file_name string, line_no int, line string")
+    contigs = asm.fasta_contigs(df)
+    expected = _python_contigs(files)
+    assert sorted(tuple(r) for r in contigs.collect()) == sorted(expected)
+    n50 = {r.assembly_k: r.n50 for r in asm.n50(contigs).collect()}
+    assert n50 == _python_n50(expected)
+    lengths = {n for *_, n in expected}
+    assert all(v in lengths for v in n50.values())
