@@ -1,9 +1,10 @@
 """Random small inputs: Spark measures against a brute-force Python computation.
 
-The article tables and FASTA files are made up by the test. Article tables have
-a few authors (the empty name among
-them), repeated versions of a pmid, self-citations, repeated and unknown
-reference ids, null dates and empty lists.
+The article tables and FASTA files are made up by the test. Article tables
+have a few authors (the empty name among them), repeated versions of a pmid,
+self-citations, repeated and unknown reference ids, null dates and empty
+lists; FASTA files have carriage returns, blank lines, empty records and
+sequence lines before the first header.
 """
 
 from __future__ import annotations
