@@ -47,9 +47,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
+    """Cut lineage by writing ``df`` as a Parquet table in the shared checkpoint folder.
 
-    Lost executors cannot lose this copy, unlike cached blocks.
+    Lost executors cannot lose this copy, unlike cached blocks, and every
+    later read of it prunes columns and pushes filters into the scan, which a
+    row-based checkpoint cannot do: jobs that read one stored graph for
+    several measures read only the columns each measure needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
