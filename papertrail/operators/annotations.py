@@ -222,7 +222,7 @@ _WORDS = """
   ) t WHERE w <> ''
 """
 _GO = f"""
-  SELECT term, count(*) AS count, count(*) + sum(alone) AS weighted_count FROM (
+  SELECT term, count(*) AS count, CAST(count(*) + sum(alone) AS BIGINT) AS weighted_count FROM (
     SELECT unnest(terms) AS term, CASE WHEN len(terms) = 1 THEN 1 ELSE 0 END AS alone FROM (
       SELECT list_filter(string_split(go_terms, '|'), lambda x: x <> '') AS terms FROM ({_CLEAN}) c
       WHERE go_terms IS NOT NULL AND go_terms <> '-'

@@ -334,7 +334,9 @@ RR AS (
   SELECT RC.author, RC.papers, coalesce(RP.sharing, 0) AS sharing_pairs,
          100.0 * coalesce(RP.sharing, 0) / (RC.papers * (RC.papers - 1) / 2.0) AS pct
   FROM RC LEFT JOIN RP USING (author)),
-AC AS (SELECT author, count(*) AS papers, sum(in_degree) AS citations FROM P WHERE author <> '' GROUP BY author),
+AC AS (
+  SELECT author, count(*) AS papers, CAST(sum(in_degree) AS BIGINT) AS citations FROM P
+  WHERE author <> '' GROUP BY author),
 AH0 AS (
   SELECT author, in_degree, count(*) OVER (PARTITION BY author) AS n,
          row_number() OVER (PARTITION BY author ORDER BY in_degree DESC) AS rn

@@ -29,7 +29,7 @@ REQUEST_SCHEMA = T.StructType(
         T.StructField("request_id", T.LongType()),
         T.StructField("seed_pmid", T.StringType()),
         T.StructField("max_links", T.IntegerType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
     ]
 )
 
