@@ -40,11 +40,15 @@ def link_counts(links: DataFrame) -> DataFrame:
 
 
 def serve(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """Requests with the number of links served (capped at their ``n``) and ``found``."""
+    """Requests with the number of links served (capped at their ``n``) and ``found``.
+
+    ``requested_at`` is read as written (a time without zone) and served as a
+    session-time timestamp.
+    """
     reqs = requests.select(
         "request_id",
         strip_white_space(F.col("seed_pmid")).alias("seed_pmid"),
-        "requested_at",
+        F.col("requested_at").cast("timestamp").alias("requested_at"),
         F.coalesce(F.col("max_links"), F.lit(DEFAULT_LINKS)).alias("n"),
     )
     served = reqs.join(counts, "seed_pmid", "left").select(
