@@ -33,12 +33,21 @@ def _clean(arr: Column) -> Column:
     return F.filter(F.coalesce(arr, F.array().cast("array<string>")), lambda x: x.isNotNull())
 
 
+PAPER_EDGE_COLUMNS = ("author", "co_authors", "key_words", "language")
+
+
 def paper_edges(g: Graph, cols: Sequence[str]) -> DataFrame:
-    """Edges whose two ends are papers, with ``s_<c>`` and ``d_<c>`` for each column."""
+    """Edges whose two ends are papers, with ``s_<c>`` and ``d_<c>`` for each column.
+
+    Read from ``g.paper_edges`` when it holds the columns; otherwise the edges
+    are joined to the papers at both ends.
+    """
+    both = [f"s_{c}" for c in cols] + [f"d_{c}" for c in cols]
+    if g.paper_edges is not None and set(both) <= set(g.paper_edges.columns):
+        return g.paper_edges.select("src", "dst", *both)
     papers = g.papers()
     src = papers.select(F.col("vertex").alias("src"), *[F.col(c).alias(f"s_{c}") for c in cols])
     dst = papers.select(F.col("vertex").alias("dst"), *[F.col(c).alias(f"d_{c}") for c in cols])
-    both = [f"s_{c}" for c in cols] + [f"d_{c}" for c in cols]
     return g.edges.join(src, "src").join(dst, "dst").select("src", "dst", *both)
 
 

@@ -30,10 +30,17 @@ VERTEX_COLUMNS = ("vertex", "has_attributes", *ATTRIBUTES, "in_degree", "out_deg
 
 @dataclass(frozen=True)
 class Graph:
-    """A citation graph: ``vertices`` (VERTEX_COLUMNS) and ``edges`` (src, dst)."""
+    """A citation graph: ``vertices`` (VERTEX_COLUMNS) and ``edges`` (src, dst).
+
+    ``paper_edges``, when set, is a stored table of the edges whose two ends
+    are papers, with ``s_<attribute>`` and ``d_<attribute>`` columns for both
+    ends; measures over citations read their columns from it instead of
+    joining the edges to the vertices again.
+    """
 
     vertices: DataFrame
     edges: DataFrame
+    paper_edges: DataFrame | None = None
 
     def papers(self) -> DataFrame:
         """Vertices that have an article row."""

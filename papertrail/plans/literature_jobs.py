@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.operators import articles as art
+from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
 from papertrail.operators import linkage as lnk
 from papertrail.operators.reports import literature_answers
@@ -33,6 +34,17 @@ def _stored_graph(g: gr.Graph) -> gr.Graph:
     return gr.Graph(reliable_checkpoint(g.vertices), reliable_checkpoint(g.edges))
 
 
+def _with_paper_edges(g: gr.Graph) -> gr.Graph:
+    """The graph plus a stored table of paper-to-paper edges with both ends' attributes.
+
+    The report's citation measures (collaborator flags, keyword overlap,
+    language rates) each read their columns of this one table, so the edges
+    are joined to their two ends once instead of once per measure.
+    """
+    wide = reliable_checkpoint(bib.paper_edges(g, bib.PAPER_EDGE_COLUMNS))
+    return gr.Graph(g.vertices, g.edges, wide)
+
+
 # ---- Graph build and store ----
 
 def export_citation_graph(articles: DataFrame, out: str) -> gr.Graph:
@@ -124,7 +136,7 @@ def write_literature_report(report: DataFrame, out: str) -> DataFrame:
 def literature_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten literature answers over the full graph, written as Parquet and a rounded CSV."""
     articles = _articles(spark, folder)
-    g = _stored_graph(gr.build_graph(articles))
+    g = _with_paper_edges(_stored_graph(gr.build_graph(articles)))
     return write_literature_report(literature_answers(articles, g), fresh_dir(spark, "literature-report"))
 
 
@@ -133,7 +145,7 @@ def sampled_literature_report(spark: SparkSession, folder: str) -> DataFrame:
     articles = _articles(spark, folder)
     out = fresh_dir(spark, "sampled-literature-report")
     g, _ = export_citation_subgraph(articles, f"{out}/subgraph", SAMPLE_SIZE, SAMPLE_SEED)
-    return write_literature_report(literature_answers(articles, g), f"{out}/report")
+    return write_literature_report(literature_answers(articles, _with_paper_edges(g)), f"{out}/report")
 
 
 # ---- Exports and store round trips ----
