@@ -89,8 +89,8 @@ def length_count_correlation(ann: DataFrame) -> DataFrame:
 def go_term_occurrences(ann: DataFrame) -> DataFrame:
     """Per GO term: ``count`` of (line, term) occurrences and ``weighted_count``.
 
-    ``weighted_count`` adds the lines whose GO field holds that term alone, as
-    the original analysis counted such lines twice. ``-`` and null are ignored.
+    ``weighted_count`` adds the lines whose GO field holds that term alone, so
+    such lines count twice in it. ``-`` and null are ignored.
     """
     terms = F.filter(F.split(F.col("go_terms"), r"\|"), lambda t: t != F.lit(""))
     rows = ann.filter(F.col("go_terms").isNotNull() & (F.col("go_terms") != "-")).select(
