@@ -49,14 +49,13 @@ def latest_by_pmid(articles: DataFrame) -> DataFrame:
 
 def _ingest_batch(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = md.parse_records(batch)
-        good = parsed.filter((F.col("root") == md.ARTICLE_ROOT) & F.col("well_formed"))
-        latest_by_pmid(md.parse_articles(good)).write.mode("overwrite").parquet(
-            f"{out}/updates/batch={batch_id}"
-        )
+        parsed = md.parsed_with_status(batch).persist()
+        articles = parsed.filter("is_article").select(*md.RECORD_COLUMNS, *md.ARTICLE_FIELDS)
+        latest_by_pmid(articles).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
         parsed.filter(~F.col("well_formed")).select(*md.RECORD_COLUMNS, "root", "xml").write.mode(
             "overwrite"
         ).parquet(f"{out}/quarantine/batch={batch_id}")
+        parsed.unpersist()
 
     return run
 

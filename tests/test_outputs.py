@@ -6,16 +6,19 @@ import csv
 import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from papertrail.operators import annotations as ann
 from papertrail.operators import articles as art
 from papertrail.operators import assembly as asm
-from papertrail.plans import annotation_jobs, assembly_jobs, link_jobs, literature_jobs
+from papertrail.operators import medline as md
+from papertrail.plans import annotation_jobs, assembly_jobs, link_jobs, literature_jobs, medline_jobs
 from papertrail.sources import fasta_files, graph_files
 from papertrail.tables import load_table
 
 from .conftest import data_dir
+from .test_medline import python_parse
 
 
 def _csv_rows(folder):
@@ -69,3 +72,15 @@ def test_graph_build_files_are_consistent(spark, scratch_dir):
     assert sorted(adjacency.collect()) == sorted(g.edges.collect())
     nodes = {r.vertex for r in graph_files.read_node_list(spark, f"{out}/nodes").collect()}
     assert nodes == {r.pmid for r in art.no_reference_ids(articles).collect()}
+
+
+def test_article_table_and_quarantine_come_from_one_parse(spark, scratch_dir):
+    path = data_dir("sf0.1")
+    records = load_table(spark, path, "medline_xml")
+    out = os.path.join(scratch_dir, "medline-out")
+    articles = spark.read.parquet(medline_jobs.write_article_table(records, out))
+    quarantined = {r.record_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    malformed = {r["record_id"] for r in pq.read_table(f"{path}/medline_xml.parquet").to_pylist()
+                 if python_parse(r["xml"]) is None}
+    assert quarantined == malformed and len(malformed) > 0
+    assert sorted(articles.collect()) == sorted(md.article_table(records).collect())
