@@ -72,8 +72,7 @@ def served_links(requests: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce(F.col("max_links"), F.lit(DEFAULT_LINKS)).alias("n"),
     )
     largest = reqs.agg(F.max("n")).first()[0] or 0
-    seeds = reqs.select("seed_pmid").distinct()
-    top = ranked_links(links.join(seeds, "seed_pmid", "left_semi"), largest)
+    top = ranked_links(links, largest)
     return reqs.join(top, "seed_pmid").filter(F.col("rank") <= F.col("n")).select(
         "request_id", "seed_pmid", F.col("rank").cast("int"), "target_pmid"
     )
