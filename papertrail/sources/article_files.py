@@ -48,13 +48,17 @@ def read_articles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.schema(STORED_ARTICLE_SCHEMA).json(path)
 
 
-def read_article_arrays(spark: SparkSession, path: str) -> DataFrame:
+def read_article_arrays(spark: SparkSession, path: str, one_per_line: bool = True) -> DataFrame:
     """One row per array element of every JSON-array file under ``path``.
 
     Returns the 14 article columns plus ``source_file`` and ``file_row``
     (0-based position of the element in its file). Numbers in string fields
-    (such as a numeric ``pmid``) are read as text.
+    (such as a numeric ``pmid``) are read as text. Files laid out with one
+    element per line are read line by line and split across tasks; with
+    ``one_per_line=False`` any JSON layout is accepted, at one task per file.
     """
+    if not one_per_line:
+        return _read_free_form_arrays(spark, path)
     raw = spark.read.text(path)
     source = F.col("source_file") if "source_file" in raw.columns else F.col("_metadata.file_name")
     text = strip_white_space(F.col("value"))
@@ -67,3 +71,11 @@ def read_article_arrays(spark: SparkSession, path: str) -> DataFrame:
         F.from_json(element, ARTICLE_SCHEMA).alias("a"),
     )
     return parsed.select(*[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS], "source_file", "file_row")
+
+
+def _read_free_form_arrays(spark: SparkSession, path: str) -> DataFrame:
+    raw = spark.read.option("multiLine", True).schema(ARTICLE_SCHEMA).json(path)
+    source = F.col("source_file") if "source_file" in raw.columns else F.col("_metadata.file_name")
+    named = raw.select(*ARTICLE_COLUMNS, source.alias("source_file"), "_metadata")
+    numbered = with_file_positions(named, out="file_row")
+    return numbered.select(*ARTICLE_COLUMNS, "source_file", F.col("file_row").cast("int").alias("file_row"))

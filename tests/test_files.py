@@ -158,3 +158,16 @@ def test_gzipped_xml_files_are_read(spark, scratch_dir):
         fh.write("<PubmedArticleSet>\n" + body + "</PubmedArticleSet>\n")
     from_files = medline_files.article_table_from_files(spark, folder).drop("file_name")
     assert _multiset(from_files) == _multiset(md.article_table(records).drop(*md.RECORD_COLUMNS))
+
+
+def test_free_form_json_arrays(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "free-arrays")
+    os.makedirs(folder)
+    # Made-up article elements, pretty-printed across several lines each.
+    elems = [{"pmid": i, "title": f"t{i}", "ref_ids": [], "ref_authors": [[""]], "co_authors": ["A, B."]} for i in range(5)]
+    with open(os.path.join(folder, "pretty.json"), "w") as fh:
+        json.dump(elems, fh, indent=2)
+    rows = article_files.read_article_arrays(spark, folder, one_per_line=False).collect()
+    assert sorted((r.source_file, r.file_row, r.pmid, r.title) for r in rows) == [
+        ("pretty.json", i, str(i), f"t{i}") for i in range(5)
+    ]
