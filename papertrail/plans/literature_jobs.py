@@ -19,6 +19,7 @@ from papertrail.operators import linkage as lnk
 from papertrail.operators.reports import literature_answers
 from papertrail.runtime import fresh_dir, reliable_checkpoint
 from papertrail.sources import article_files, graph_files
+from papertrail.sources.partitioned import write_partitioned
 from papertrail.tables import load_table
 
 SAMPLE_SIZE = 2000
@@ -158,10 +159,7 @@ def export_attributes(articles: DataFrame, out: str, by: str = "language") -> Da
     """
     if by not in articles.columns:
         raise ValueError(f"unknown partition column {by!r}")
-    latest = art.latest_articles(art.distinct_records(articles))
-    rows = reliable_checkpoint(latest.withColumn("row_id", F.monotonically_increasing_id()))
-    rows.write.partitionBy(by).json(out)
-    return rows
+    return write_partitioned(art.latest_articles(art.distinct_records(articles)), by, out)
 
 
 def attribute_partition_export(spark: SparkSession, folder: str) -> DataFrame:

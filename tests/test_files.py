@@ -17,6 +17,7 @@ from papertrail.plans import literature_jobs
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
 from papertrail.sources import article_files, fasta_files, graph_files, medline_files
 from papertrail.sources.annotations_tsv import read_annotations
+from papertrail.sources.partitioned import write_partitioned
 from papertrail.tables import load_table
 
 from .conftest import data_dir
@@ -171,3 +172,18 @@ def test_free_form_json_arrays(spark, scratch_dir):
     assert sorted((r.source_file, r.file_row, r.pmid, r.title) for r in rows) == [
         ("pretty.json", i, str(i), f"t{i}") for i in range(5)
     ]
+
+
+def test_bucketed_export_of_a_unique_key(spark, scratch_dir):
+    articles = load_table(spark, data_dir("sf0.01"), "article_rows").dropDuplicates(["pmid"])
+    out = os.path.join(scratch_dir, "by-pmid")
+    rows = write_partitioned(articles.select("pmid", "title"), "pmid", out, buckets=4)
+    folders = glob.glob(os.path.join(out, "pmid_bucket=*"))
+    assert 1 <= len(folders) <= 4
+    back = spark.read.json(out)
+    assert back.count() == rows.count() == articles.count()
+    assert sorted(r.pmid for r in back.select(F.col("pmid").cast("string")).collect()) == sorted(
+        r.pmid for r in articles.collect()
+    )
+    with pytest.raises(ValueError):
+        write_partitioned(articles, "nope", os.path.join(scratch_dir, "never2"))
