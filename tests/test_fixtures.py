@@ -252,8 +252,11 @@ def test_reference_resolution_fixture(spark):
     citing[11] = [r.a for r in parsed]
     citing[12] = [r.t for r in parsed]
     articles = spark.createDataFrame([base, other, tuple(citing)], STORED_ARTICLE_SCHEMA)
-    got = sorted((r.ref_pos, r.resolved_pmid) for r in lnk.resolve_references(articles).collect())
+    resolved = lnk.resolve_references(articles)
+    got = sorted((r.ref_pos, r.resolved_pmid) for r in resolved.collect())
     assert got == [(1, "10"), (2, ""), (3, ""), (4, "")]
+    lists = {r.pmid: r.resolved_ids for r in lnk.with_resolved_ids(articles, resolved).collect()}
+    assert lists == {"10": [], "11": [], "12": ["10", "", "", ""]}
 
 
 # ---- F5: contigs ----
