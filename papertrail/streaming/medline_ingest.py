@@ -11,11 +11,14 @@ files are logged before it runs, and a batch that did not commit is re-run
 with the same id and the same files, so its ``overwrite`` of its own folder
 replaces any partial output. The current table is the upsert of all update
 folders by pmid (``max_by`` on the version key), which gives the same rows
-whatever the batch boundaries were.
+whatever the batch boundaries were. ``compact`` folds the batches up to a
+committed one into a base table, so reads touch that table and the newer
+batches only, however long the stream has run.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,17 +86,50 @@ def start_ingest(
     return writer.start()
 
 
+def _newest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted table and the last batch it covers, or ``(None, -1)``."""
+    try:
+        bases = spark.read.parquet(f"{out}/base")
+    except AnalysisException:
+        return None, -1
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def _merged(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    base, covered = _newest_base(spark, out)
+    updates = spark.read.parquet(f"{out}/updates").filter(F.col("batch") > covered)
+    if upto is not None:
+        updates = updates.filter(F.col("batch") <= upto)
+    updates = updates.drop("batch")
+    if base is not None:
+        updates = base.unionByName(updates)
+    return latest_by_pmid(updates)
+
+
 def current_articles(spark: SparkSession, out: str) -> DataFrame:
-    """The upserted article table: the latest version of every pmid over all ingested batches."""
-    updates = spark.read.parquet(f"{out}/updates").drop("batch")
-    return latest_by_pmid(updates).select(*CURRENT_COLUMNS)
+    """The upserted article table: the latest version of every pmid over all ingested batches.
+
+    Reads the newest compacted table (if any) and only the batches after it;
+    the batch folders are partitions, so older ones are pruned from the scan.
+    """
+    return _merged(spark, out).select(*CURRENT_COLUMNS)
+
+
+def compact(spark: SparkSession, out: str, upto: int) -> str:
+    """Write the merged table of all batches up to ``upto`` as ``<out>/base/upto=<upto>``.
+
+    ``upto`` must be a batch id that has committed (for example the last
+    batch id of a stopped query's progress); later reads start from this
+    table. Earlier tables and batch folders are left in place.
+    """
+    path = f"{out}/base/upto={upto}"
+    _merged(spark, out, upto).write.parquet(path)
+    return path
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """Malformed records met so far."""
     return spark.read.parquet(f"{out}/quarantine").drop("batch")
-
-
-def compact(spark: SparkSession, out: str, target: str) -> None:
-    """Write the current table as one Parquet table at a new ``target``."""
-    current_articles(spark, out).write.parquet(target)

@@ -30,9 +30,13 @@ def test_ingest_restart_keeps_latest_version(spark):
     ]
     schema = medline_ingest.RECORD_SCHEMA
     spark.createDataFrame(first, schema).write.mode("append").parquet(f"{base}/source")
-    medline_ingest.start_ingest(spark, f"{base}/source", f"{base}/out", f"{base}/ck").awaitTermination()
+    query = medline_ingest.start_ingest(spark, f"{base}/source", f"{base}/out", f"{base}/ck")
+    query.awaitTermination()
     after_first = {r.pmid: r.title for r in medline_ingest.current_articles(spark, f"{base}/out").collect()}
     assert after_first == {"100": "a", "200": "b"}
+    medline_ingest.compact(spark, f"{base}/out", query.lastProgress["batchId"])
+    after_compaction = {r.pmid: r.title for r in medline_ingest.current_articles(spark, f"{base}/out").collect()}
+    assert after_compaction == after_first
     spark.createDataFrame(second, schema).write.mode("append").parquet(f"{base}/source")
     for _ in range(2):
         medline_ingest.start_ingest(spark, f"{base}/source", f"{base}/out", f"{base}/ck").awaitTermination()
