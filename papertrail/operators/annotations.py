@@ -205,6 +205,27 @@ def protein_annotation_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def member_database_summary(raw: DataFrame) -> DataFrame:
+    """Per member database (``analysis``) of the raw table: how much it finds and how much is annotated.
+
+    ``lines``, distinct ``proteins``, ``annotated_lines`` (lines with an
+    InterPro accession), their share, and the mean feature length
+    (``stop - start``) over all its lines. One hash aggregation.
+    """
+    annotated = F.col(ACC).isNotNull() & (F.col(ACC) != "-")
+    return (
+        raw.groupBy("analysis")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("protein_accession").alias("proteins"),
+            F.count_if(annotated).alias("annotated_lines"),
+            F.avg(F.col("stop_location") - F.col("start_location")).alias("mean_length"),
+        )
+        .withColumn("annotated_share", F.col("annotated_lines") / F.col("lines"))
+        .select("analysis", "lines", "proteins", "annotated_lines", "annotated_share", "mean_length")
+    )
+
+
 # ---- Reference SQL (DuckDB) over the raw interpro_hits table ----
 
 _CLEAN = f"""
@@ -330,3 +351,11 @@ ANNOTATION_REPORT_SQL = _REPORT_HEAD + "\nUNION ALL ".join(
         _report_part(10, LENGTH_COUNT_CORRELATION_SQL, None, "r"),
     ]
 ) + "\n) report"
+
+MEMBER_DATABASE_SUMMARY_SQL = f"""
+SELECT analysis, count(*) AS lines, count(DISTINCT protein_accession) AS proteins,
+       count(*) FILTER (WHERE {ACC} IS NOT NULL AND {ACC} <> '-') AS annotated_lines,
+       count(*) FILTER (WHERE {ACC} IS NOT NULL AND {ACC} <> '-') / count(*) AS annotated_share,
+       avg(stop_location - start_location) AS mean_length
+FROM interpro_hits GROUP BY analysis
+"""

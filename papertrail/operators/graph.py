@@ -260,6 +260,33 @@ def time_span_density(g: Graph, points: int = 200, q: float = 0.995) -> DataFram
     )
 
 
+def citations_by_year(g: Graph) -> DataFrame:
+    """Citation activity per publication year of the citing papers.
+
+    Per year of a citing paper's latest version: ``papers`` citing in that
+    year, their ``citations`` (distinct edges), ``cited`` distinct papers,
+    and ``mean_references`` per citing paper. Papers without a date are left
+    out. The per-year distinct count is the only shuffle beyond the join of
+    edges to their dated sources.
+    """
+    dated = g.papers().filter(F.col("publish_date").isNotNull() & (F.col("out_degree") > 0)).select(
+        F.col("vertex").alias("src"), F.year("publish_date").alias("year"), "out_degree"
+    )
+    per_year = dated.groupBy("year").agg(
+        F.count(F.lit(1)).alias("papers"), F.sum("out_degree").alias("citations")
+    )
+    cited = g.edges.join(dated.select("src", "year"), "src").groupBy("year").agg(
+        F.count_distinct("dst").alias("cited")
+    )
+    return per_year.join(cited, "year").select(
+        F.col("year").cast("int"),
+        "papers",
+        "citations",
+        "cited",
+        (F.col("citations") / F.col("papers")).alias("mean_references"),
+    )
+
+
 def graph_summary(g: Graph) -> DataFrame:
     """One row: vertices, vertices with attributes, sorted distinct languages."""
     return g.vertices.agg(
@@ -362,3 +389,11 @@ SELECT vertex, coalesce(key_words[1], 'None') AS keyword FROM V"""
 CITATION_GRAPH_BUILD_SQL = GRAPH_CTES + """
 SELECT vertex, has_attributes, author, title, language, publish_date, in_degree, out_degree FROM V"""
 GRAPH_STORE_RELOAD_SQL = GRAPH_CTES + "SELECT vertex, author, title, out_degree AS out_edges FROM V"
+CITATION_GRAPH_BY_YEAR_SQL = GRAPH_CTES + """,
+dated AS (
+  SELECT vertex AS src, year(publish_date) AS year, out_degree FROM V
+  WHERE has_attributes AND publish_date IS NOT NULL AND out_degree > 0)
+SELECT CAST(d.year AS INTEGER) AS year, count(*) AS papers, CAST(sum(d.out_degree) AS BIGINT) AS citations,
+       (SELECT count(DISTINCT e.dst) FROM edges e JOIN dated x ON x.src = e.src WHERE x.year = d.year) AS cited,
+       sum(d.out_degree) / count(*) AS mean_references
+FROM dated d GROUP BY d.year"""

@@ -96,6 +96,11 @@ def interpro_feature_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.interpro_feature_summary(_clean(spark, folder))
 
 
+def annotation_member_database_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member database: lines, proteins, annotated lines and share, mean feature length."""
+    return ops.member_database_summary(load_table(spark, folder, "interpro_hits"))
+
+
 def protein_annotation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per protein: length, lines, annotated lines, distinct accessions and member databases."""
     return ops.protein_annotation_summary(load_table(spark, folder, "interpro_hits"))

@@ -103,6 +103,11 @@ def time_span_density(spark: SparkSession, folder: str) -> DataFrame:
     return gr.time_span_density(_stored_graph(spark, folder))
 
 
+def citation_graph_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Citing papers, citations, distinct cited papers and mean references per publication year."""
+    return gr.citations_by_year(_stored_graph(spark, folder))
+
+
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Vertex count, vertices with attributes and distinct languages."""
     return gr.graph_summary(_graph(spark, folder))
