@@ -1,5 +1,6 @@
-"""Heavily skewed keys: one first author holds a third of all papers and one paper
-receives a third of all citations. Results must stay whole and exact.
+"""Heavily skewed keys: one first author holds a third of all papers, one paper
+receives a third of all citations, one seed holds a third of all links. Results
+must stay whole and exact.
 
 The table is made up by the test.
 """
@@ -12,6 +13,7 @@ import random
 
 from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
+from papertrail.operators import links as lk
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
 
 N = 3000
@@ -53,3 +55,17 @@ def test_hot_author_and_hot_paper_stay_exact(spark):
     flagged = sum(1 for _, d in hot_edges if ({by_id[d][2]} | set(by_id[d][4])) & circle)
     rate = {r.author: r for r in bib.collaborator_citation_rate(g).collect()}["Hot"]
     assert (rate.edges, rate.flagged) == (len(hot_edges), flagged)
+
+
+def test_hot_seed_keeps_its_first_links(spark):
+    rnd = random.Random(3)
+    rows = [("hot", "pubmed_pmc_refs", p, f"t{p}") for p in rnd.sample(range(1, 20_000), 6000)]
+    rows += [(f"s{i}", "pubmed_pmc_refs", p, f"u{i}_{p}") for i in range(300) for p in range(1, 40)]
+    rows += rows[:50]
+    links = spark.createDataFrame(rows, "seed_pmid string, link_name string, link_pos int, target_pmid string")
+    seeds = spark.createDataFrame([("hot",), ("s7",), ("none",)], "seed_pmid string")
+    got = lk.first_linked_articles(seeds, lk.named_links(links.repartition(16)), 10).collect()
+    hot = sorted({p for s, _, p, _ in rows if s == "hot"})[:10]
+    assert sorted(r.link_pos for r in got if r.seed_pmid == "hot") == hot
+    assert sorted(r.link_pos for r in got if r.seed_pmid == "s7") == list(range(1, 11))
+    assert [(r.found, r.link_pos) for r in got if r.seed_pmid == "none"] == [(False, None)]
