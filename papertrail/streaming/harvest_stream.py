@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from papertrail.functions.text import strip_white_space
 from papertrail.operators.links import DEFAULT_LINKS, named_links, ranked_links
+from papertrail.runtime import reliable_checkpoint
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -34,9 +35,9 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def link_counts(links: DataFrame) -> DataFrame:
-    """``(seed_pmid, available)``: distinct ``pubmed_pmc_refs`` links per seed."""
-    return named_links(links).groupBy("seed_pmid").agg(F.count(F.lit(1)).alias("available"))
+def link_counts(pmc_links: DataFrame) -> DataFrame:
+    """``(seed_pmid, available)``: links per seed of a de-duplicated link table (``named_links``)."""
+    return pmc_links.groupBy("seed_pmid").agg(F.count(F.lit(1)).alias("available"))
 
 
 def serve(requests: DataFrame, counts: DataFrame) -> DataFrame:
@@ -84,11 +85,17 @@ def start_harvest_stream(
     links: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start serving the request files under ``source``; progress is kept in ``checkpoint``."""
-    counts = link_counts(links)
+    """Start serving the request files under ``source``; progress is kept in ``checkpoint``.
+
+    The de-duplicated link table and the per-seed link counts are stored once
+    when the stream starts (a snapshot of ``links``), so micro-batches join
+    small stored tables instead of re-reading the raw links each time.
+    """
+    pmc_links = reliable_checkpoint(named_links(links))
+    counts = reliable_checkpoint(link_counts(pmc_links))
     requests = (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -96,8 +103,6 @@ def start_harvest_stream(
         .dropDuplicates(["request_id"])
     )
 
-    pmc_links = named_links(links)
-
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         serve(batch, counts).write.mode("overwrite").parquet(f"{out}/served/batch={batch_id}")

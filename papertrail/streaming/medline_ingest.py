@@ -68,7 +68,7 @@ def start_ingest(
     source: str,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting the record files under ``source``; progress is kept in ``checkpoint``.
