@@ -5,8 +5,8 @@ requested_at)`` rows, possibly out of time order and possibly repeated. The
 stream drops repeated ``request_id`` values with stateful de-duplication and
 no watermark, so a request is never refused for being late; the seen ids live
 in the checkpointed state store and survive restarts. Each new request is
-joined to the per-seed link counts and to the seeds' first links (static
-tables); a micro-batch writes one row per request to
+joined to the per-seed link counts and to the seeds' first links (tables
+stored once when the stream starts); a micro-batch writes one row per request to
 ``<out>/served/batch=<id>`` and the links it served to
 ``<out>/links/batch=<id>``. A re-run batch overwrites only its own folders.
 
