@@ -18,13 +18,16 @@ WHITE_SPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# Patterns anchor at the very end with \z: in Java regular expressions ``$``
+# also matches before a final line break, which would strip a comma from ",\n".
+
 # Description words are separated by white space, commas, hyphens and slashes.
 WORD_SEPARATORS = rf"[{WHITE_SPACE},/-]+"
 
 
 def strip_white_space(col: Column) -> Column:
     """Remove white space at both ends (Spark's ``trim`` removes only blanks)."""
-    return F.regexp_replace(col, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    return F.regexp_replace(col, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
 
 
 def words(col: Column) -> Column:
@@ -41,8 +44,8 @@ def normalise_title(col: Column) -> Column:
     t = F.regexp_replace(col, r"\.", "")
     t = F.regexp_replace(t, r"^,+", "")
     t = F.regexp_replace(t, rf"^[{WHITE_SPACE}]+", "")
-    t = F.regexp_replace(t, r",+$", "")
-    return F.regexp_replace(t, rf"[{WHITE_SPACE}]+$", "")
+    t = F.regexp_replace(t, r",+\z", "")
+    return F.regexp_replace(t, rf"[{WHITE_SPACE}]+\z", "")
 
 
 def dotted_initials(col: Column) -> Column:

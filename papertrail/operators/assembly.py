@@ -26,7 +26,7 @@ def fasta_records(lines: DataFrame) -> DataFrame:
     ``record`` is the number of header lines at or before the line in its file;
     lines before the first header have record 0.
     """
-    text = strip_white_space(F.regexp_replace(F.col("line"), "\r$", ""))
+    text = strip_white_space(F.regexp_replace(F.col("line"), r"\r\z", ""))
     cleaned = lines.select(
         "assembly_k", "file_name", "line_no", text.alias("text")
     ).withColumn("is_header", F.col("text").startswith(">"))

@@ -64,7 +64,7 @@ def read_article_arrays(spark: SparkSession, path: str, one_per_line: bool = Tru
     text = strip_white_space(F.col("value"))
     lines = raw.select(F.col("value"), source.alias("source_file"), "_metadata")
     numbered = with_file_positions(lines, keep=text.rlike(r"^\[?\{"), out="file_row")
-    element = F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\}[\],]*$", "}")
+    element = F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\}[\],]*\z", "}")
     parsed = numbered.select(
         "source_file",
         F.col("file_row").cast("int").alias("file_row"),

@@ -60,3 +60,28 @@ def test_text_helpers(spark):
     assert row.name == "Smith, A.B."
     assert row.stripped == ",Title. with dots.,"
     assert row.w == ["A", "B", "C", "D", "E", "F"]
+
+
+def test_white_space_class_is_exactly_python_white_space(spark):
+    spaces = [chr(i) for i in range(0x110000) if chr(i).isspace()]
+    others = ["a", ",", ".", "​", "﻿", "᠎", "-"]
+    df = spark.createDataFrame([(c, f"{c}x{c}") for c in spaces + others], "c string, s string")
+    got = {r.c: r.t for r in df.select("c", strip_white_space(F.col("s")).alias("t")).collect()}
+    for c in spaces:
+        assert got[c] == "x", hex(ord(c))
+    for c in others:
+        assert got[c] == f"{c}x{c}", hex(ord(c))
+
+
+def test_title_normalising_matches_python_on_random_text(spark):
+    # Random made-up titles built from dots, commas, letters and every kind of white space.
+    rnd = random.Random(11)
+    alphabet = [".", ",", "a", "B", "ß", " ", "\t", " ", " ", "\n", "　"]
+    titles = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(300)]
+
+    def python_norm(t):
+        return t.replace(".", "").lstrip(",").lstrip().rstrip(",").rstrip()
+
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = [r.n for r in df.select(normalise_title(F.col("t")).alias("n")).collect()]
+    assert got == [python_norm(t) for t in titles]
