@@ -211,11 +211,13 @@ def test_xml_fixture(spark):
                 "<Reference><Citation>c</Citation><ArticleIdList><ArticleId IdType='pubmed'>6</ArticleId>"
                 "</ArticleIdList></Reference></ReferenceList>"),
         "<DeleteCitation><PMID>8</PMID></DeleteCitation>",
+        _record("<PMID>10</PMID>" + art + "<ELocationID EIdType='doi'>10.1/\u00a0x</ELocationID></Article>"),
         "<PubmedArticle><MedlineCitation><PMID>9</PMID>",
     ]
     df = spark.createDataFrame([(i, "f.xml", i, x) for i, x in enumerate(recs)], "record_id long, file_name string, record_pos int, xml string")
     rows = {r.record_id: r for r in md.article_table(df).collect()}
-    assert set(rows) == set(range(7))
+    assert set(rows) == set(range(7)) | {8}
+    assert rows[8].doi == ""
     assert rows[0].author == "Smith, A.B."
     assert (rows[1].author, rows[1].co_authors) == ("", ["Lee, K."])
     assert (rows[2].pmid, rows[2].pmc, rows[2].doi) == ("123", "PMC9", "10.1/x")
@@ -224,7 +226,7 @@ def test_xml_fixture(spark):
     assert rows[5].publish_date == datetime.date(2001, 4, 5)
     assert (rows[6].ref_type, rows[6].ref_ids) == ("pmid", ["5", "6"])
     assert (rows[0].ref_type, rows[0].ref_ids, rows[0].ref_authors) == ("no-ref", [], [[""]])
-    assert [r.record_id for r in md.malformed_records(df).collect()] == [8]
+    assert [r.record_id for r in md.malformed_records(df).collect()] == [9]
 
 
 # ---- F4: free-text references and their resolution ----
