@@ -10,7 +10,6 @@ import pyarrow as pa
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C13
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 
@@ -39,6 +38,17 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=_U)
 
 
+_KEPT: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of an odd base and of its inverse, modulo 2 to the 64th; kept for later calls."""
+    if base not in _KEPT or len(_KEPT[base][0]) < count:
+        _KEPT[base] = _powers(base, count), _powers(pow(base, -1, 1 << 64), count)
+    up, down = _KEPT[base]
+    return up[:count], down
+
+
 class WordHasher:
     """Splits UTF-8 texts into words and hashes each one; equal words have equal hashes in every process.
 
@@ -55,7 +65,6 @@ class WordHasher:
         self.inside[list(_SPACE)] = False
         if letters_only:
             self.inside[[b for b in range(128) if not chr(b).isalnum()]] = False
-        self._up = self._down = np.ones(1, _U)
 
     def words(self, column: pa.Array, chunk_bytes: int = 1 << 20) -> Iterator[Words]:
         """The words of a string column, in chunks of whole texts of about ``chunk_bytes``. Nulls are empty."""
@@ -71,8 +80,7 @@ class WordHasher:
 
     def _chunk(self, data: np.ndarray, offsets: np.ndarray, rows: range) -> Words:
         size = len(data)
-        if size > len(self._up):
-            self._up, self._down = _powers(_BASE, size), _powers(_INVERSE, size)
+        up, down = powers(_BASE, max(size, 1))
         inside = self.inside[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -82,6 +90,6 @@ class WordHasher:
         closes[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         sums = np.zeros(size + 1, _U)
-        np.cumsum(self.values[data] * self._up[:size], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(_U))
+        np.cumsum(self.values[data] * up[:size], out=sums[1:])
+        hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U))
         return Words(rows, data, np.searchsorted(starts, offsets), starts, ends, hashes)
