@@ -85,7 +85,8 @@ def minimizers(data: np.ndarray, offsets: np.ndarray, size: int, gram: int) -> t
         lowest[max(0, end - size + 1) : end] = 0
     edge = np.zeros(span - 1, _U)
     at = np.flatnonzero(_slide(np.concatenate((edge, lowest, edge)), span, np.maximum) == hashes)
-    return at, hashes[at]
+    # Minimizers are low by choice; scrambled again, they spread over all key ranges.
+    return at, mix(hashes[at] ^ _U(_ODD))
 
 
 def column_wise_matches(segments: np.ndarray, left: np.ndarray, right: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
