@@ -5,7 +5,9 @@ A text scan yields each file split's rows in order. Rows are numbered with
 within one split; a per-split table (one row per split: its row count and
 first id), summed in split order per file, gives every split's first
 position. The result is each row's 0-based position in its file, computed
-with two small aggregations and a join instead of a sort of whole files.
+with two small aggregations and a join instead of a sort of whole files. The
+numbered lines are stored first: a second scan of the files could be split
+differently, for instance after more executors have joined.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertrail.runtime import reliable_checkpoint
+
 
 def with_file_positions(scan: DataFrame, keep: Column | None = None, out: str = "pos") -> DataFrame:
     """Add ``file_path`` and ``out`` (0-based position among kept rows of the file).
@@ -27,7 +31,7 @@ def with_file_positions(scan: DataFrame, keep: Column | None = None, out: str =
     )
     if keep is not None:
         located = located.filter(keep)
-    numbered = located.withColumn("__seq", F.monotonically_increasing_id())
+    numbered = reliable_checkpoint(located.drop("_metadata").withColumn("__seq", F.monotonically_increasing_id()))
     splits = numbered.groupBy("file_path", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first")
     )

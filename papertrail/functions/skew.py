@@ -2,12 +2,10 @@
 
 A self-join on a key whose group has ``m`` rows makes one task pair ``m x m``
 rows. ``self_pairs`` first counts rows per key (a map-side combined
-aggregation), keeps at most ``max_hot`` keys whose count exceeds
-``target_rows`` (so the broadcast list has a proven size bound), and splits
-each such group into ``ceil(m / target_rows)`` parts: the left side is cut by
-a hash of the row id, the right side is copied once per part. Every pair
-still meets exactly once; other keys join as usual. Keys beyond ``max_hot``
-are still joined exactly, only without the split.
+aggregation) and splits each group above ``target_rows`` into
+``ceil(m / target_rows)`` parts: the left side is cut by a hash of the row id,
+the right side is copied once per part. Every pair still meets exactly once;
+other keys join as usual.
 """
 
 from __future__ import annotations
@@ -18,21 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_ROWS = 20_000
-DEFAULT_MAX_SPLITS = 512
-DEFAULT_MAX_HOT = 10_000
 
 
 def hot_key_splits(
     df: DataFrame,
     keys: Sequence[str],
     target_rows: int = DEFAULT_TARGET_ROWS,
-    max_splits: int = DEFAULT_MAX_SPLITS,
-    max_hot: int = DEFAULT_MAX_HOT,
 ) -> DataFrame:
-    """``(keys..., splits)`` for the at most ``max_hot`` largest groups above ``target_rows``."""
+    """``(keys..., splits)`` for every group above ``target_rows``."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = counts.filter(F.col("__rows") > target_rows).orderBy(F.col("__rows").desc()).limit(max_hot)
-    splits = F.least(F.ceil(F.col("__rows") / F.lit(target_rows)), F.lit(max_splits)).cast("int")
+    hot = counts.filter(F.col("__rows") > target_rows)
+    splits = F.ceil(F.col("__rows") / F.lit(target_rows)).cast("int")
     return hot.select(*keys, splits.alias("__splits"))
 
 
@@ -42,8 +36,6 @@ def self_pairs(
     id_col: str,
     carry: Sequence[str],
     target_rows: int = DEFAULT_TARGET_ROWS,
-    max_splits: int = DEFAULT_MAX_SPLITS,
-    max_hot: int = DEFAULT_MAX_HOT,
 ) -> DataFrame:
     """All pairs of rows sharing ``keys`` with ``a.id < b.id``, hot groups split.
 
@@ -51,8 +43,8 @@ def self_pairs(
     ``c`` in ``carry``.
     """
     keys = list(keys)
-    hot = hot_key_splits(df, keys, target_rows, max_splits, max_hot)
-    tagged = df.join(F.broadcast(hot), keys, "left").withColumn(
+    hot = hot_key_splits(df, keys, target_rows)
+    tagged = df.join(hot, keys, "left").withColumn(
         "__splits", F.coalesce(F.col("__splits"), F.lit(1))
     )
     cols = [id_col, *carry]

@@ -53,14 +53,14 @@ def articles_by_ref_type(articles: DataFrame, kind: str = "author", complement:
 def mean_co_authors(articles: DataFrame) -> DataFrame:
     """One row: mean number of co-authors over all stored rows; a null list counts 0."""
     return articles.agg(
-        F.avg(F.coalesce(F.size("co_authors"), F.lit(0))).alias("mean_co_authors")
+        F.avg(F.coalesce(F.array_size("co_authors"), F.lit(0))).alias("mean_co_authors")
     )
 
 
 def max_references(articles: DataFrame) -> DataFrame:
     """One row: the longest ``ref_ids`` list among ``pmid``-type rows (null if none)."""
     return articles.filter(F.col("ref_type") == "pmid").agg(
-        F.max(F.size("ref_ids")).cast("int").alias("max_refs")
+        F.max(F.array_size("ref_ids")).cast("int").alias("max_refs")
     )
 
 
@@ -83,7 +83,7 @@ def no_reference_ids(articles: DataFrame) -> DataFrame:
     cond = (
         (F.col("ref_type") != "pmid")
         | F.col("ref_type").isNull()
-        | (F.coalesce(F.size("ref_ids"), F.lit(0)) == 0)
+        | (F.coalesce(F.array_size("ref_ids"), F.lit(0)) == 0)
     )
     return articles.filter(cond).select("pmid").distinct()
 

@@ -2,7 +2,7 @@
 
 Input is one row per text line of the assemblers' FASTA files
 (``assembly_k, file_name, line_no, line``). A record starts at a line whose
-text begins with ``>``; its number inside a file is the running count of
+first character is ``>``; its number inside a file is the running count of
 header lines up to each line. That count is computed in fixed-size blocks of
 line numbers (``running_count``), so a huge file is never held by one task.
 Records then come from one aggregation keyed by ``(file, record)``.
@@ -28,8 +28,8 @@ def fasta_records(lines: DataFrame) -> DataFrame:
     """
     text = strip_white_space(F.regexp_replace(F.col("line"), r"\r\z", ""))
     cleaned = lines.select(
-        "assembly_k", "file_name", "line_no", text.alias("text")
-    ).withColumn("is_header", F.col("text").startswith(">"))
+        "assembly_k", "file_name", "line_no", text.alias("text"), F.col("line").startswith(">").alias("is_header")
+    )
     return running_count(cleaned, ["file_name"], "line_no", F.col("is_header"), "record")
 
 

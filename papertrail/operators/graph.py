@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
 from papertrail.operators.articles import latest_articles
+from papertrail.runtime import reliable_checkpoint
 
 ATTRIBUTES = ("author", "co_authors", "key_words", "language", "publish_date", "title")
 VERTEX_COLUMNS = ("vertex", "has_attributes", *ATTRIBUTES, "in_degree", "out_degree")
@@ -114,7 +115,7 @@ def assemble_graph(
 
 def build_graph(articles: DataFrame) -> Graph:
     """The full citation graph of a stored article table."""
-    no_refs = F.coalesce(F.size("ref_ids"), F.lit(0)) == 0
+    no_refs = F.coalesce(F.array_size("ref_ids"), F.lit(0)) == 0
     return assemble_graph(articles, citation_edges(articles), article_is_vertex=no_refs)
 
 
@@ -139,6 +140,23 @@ def degrees(g: Graph, hub_above: int = 20) -> DataFrame:
     )
 
 
+def citation_ranking(g: Graph) -> DataFrame:
+    """Every vertex with its ``rank`` by citing papers, ties by vertex text.
+
+    The sorted rows are stored, and each sorted part's rows are numbered from
+    where the parts before it end, so no task holds the whole ranking.
+    """
+    columns = ["vertex", "in_degree", "author", "title"]
+    ordered = g.vertices.select(*columns).orderBy(F.desc("in_degree"), "vertex")
+    placed = reliable_checkpoint(ordered.withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    rank = F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.withColumn("part", part).join(starts, "part").select("vertex", rank.alias("rank"), *columns[1:])
+
+
 def most_cited_papers(g: Graph, k: int = 1) -> DataFrame:
     """The ``k`` vertices with most citing papers, ties by vertex text."""
     ranked = top_k(
@@ -397,3 +415,20 @@ SELECT CAST(d.year AS INTEGER) AS year, count(*) AS papers, CAST(sum(d.out_degre
        (SELECT count(DISTINCT e.dst) FROM edges e JOIN dated x ON x.src = e.src WHERE x.year = d.year) AS cited,
        sum(d.out_degree) / count(*) AS mean_references
 FROM dated d GROUP BY d.year"""
+
+CITATION_RANKING_SQL = """
+WITH e AS (
+  SELECT DISTINCT pmid AS src, dst FROM (
+    SELECT pmid, unnest(ref_ids) AS dst FROM article_rows WHERE ref_type = 'pmid') x WHERE dst IS NOT NULL),
+v AS (
+  SELECT src AS vertex FROM e UNION SELECT dst FROM e
+  UNION SELECT pmid FROM article_rows WHERE coalesce(len(ref_ids), 0) = 0),
+d AS (SELECT dst AS vertex, count(*) AS n FROM e GROUP BY dst),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY source_file DESC, file_row DESC) AS rn
+    FROM article_rows) t WHERE rn = 1)
+SELECT vertex, row_number() OVER (ORDER BY coalesce(n, 0) DESC, vertex) AS rank,
+       coalesce(n, 0) AS in_degree, author, title
+FROM v LEFT JOIN d USING (vertex) LEFT JOIN latest ON latest.pmid = vertex
+"""

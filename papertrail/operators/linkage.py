@@ -21,8 +21,6 @@ from papertrail.functions.text import normalise_title
 from papertrail.operators.articles import distinct_records
 from papertrail.operators.graph import Graph, assemble_graph
 
-BROADCAST_SEEDS_UP_TO = 1_000_000
-
 
 def _first_author(ref_authors: str, i: F.Column) -> F.Column:
     return F.get(F.get(F.col(ref_authors), i), 0)
@@ -102,19 +100,15 @@ def sample_seeds(articles: DataFrame, n: int = 2000, seed: int = 0) -> DataFrame
     return hashed.orderBy("hash", "pmid").limit(n)
 
 
-def _small(seeds: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(seeds) if n <= BROADCAST_SEEDS_UP_TO else seeds
-
-
 def citation_subgraph(articles: DataFrame, n: int = 2000, seed: int = 0) -> tuple[Graph, DataFrame]:
     """The seeds, their references and the attributes of both.
 
-    Edges are the distinct ``(seed, dst)`` over ``ref_ids`` of every version of
-    a seed; edges between non-seeds are not kept. Returns the graph and the
+    Edges are the distinct ``(seed, dst)`` over ``ref_ids`` of every ``pmid``-type
+    version of a seed; edges between non-seeds are not kept. Returns the graph and the
     seeds (``pmid, hash``).
     """
     seeds = sample_seeds(articles, n, seed)
-    seed_rows = articles.join(_small(seeds.select("pmid"), n), "pmid", "left_semi")
+    seed_rows = articles.filter(F.col("ref_type") == "pmid").join(seeds.select("pmid"), "pmid", "left_semi")
     edges = seed_rows.select(
         F.col("pmid").alias("src"),
         F.explode(F.filter("ref_ids", lambda x: x.isNotNull())).alias("dst"),
@@ -123,10 +117,10 @@ def citation_subgraph(articles: DataFrame, n: int = 2000, seed: int = 0) -> tupl
     return g, seeds
 
 
-def subgraph_vertices(g: Graph, seeds: DataFrame, n: int = 2000) -> DataFrame:
+def subgraph_vertices(g: Graph, seeds: DataFrame) -> DataFrame:
     """Subgraph vertices with ``is_seed``, ``out_degree`` and latest attributes."""
     flags = seeds.select(F.col("pmid").alias("vertex"), F.lit(True).alias("is_seed"))
-    return g.vertices.join(_small(flags, n), "vertex", "left").select(
+    return g.vertices.join(flags, "vertex", "left").select(
         "vertex",
         F.coalesce(F.col("is_seed"), F.lit(False)).alias("is_seed"),
         "out_degree",
@@ -168,7 +162,7 @@ SEEDS_SQL = """seeds AS (
 SUBGRAPH_EDGES_SQL = """
   SELECT DISTINCT src, dst FROM (
     SELECT pmid AS src, unnest(ref_ids) AS dst FROM article_rows
-    WHERE pmid IN (SELECT pmid FROM seeds)) e
+    WHERE ref_type = 'pmid' AND pmid IN (SELECT pmid FROM seeds)) e
   WHERE dst IS NOT NULL"""
 SUBGRAPH_VERTICES_SQL = "SELECT pmid AS vertex FROM seeds UNION SELECT dst FROM edges"
 

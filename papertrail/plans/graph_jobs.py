@@ -78,6 +78,11 @@ def most_cited_papers(spark: SparkSession, folder: str) -> DataFrame:
     return gr.most_cited_papers(_graph(spark, folder), k=1)
 
 
+def citation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All papers of the graph ranked by how often they are cited."""
+    return gr.citation_ranking(_graph(spark, folder))
+
+
 def citation_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """High and low citation tiers by the exact 99.5th in-degree percentile."""
     return gr.citation_tiers(_graph(spark, folder))

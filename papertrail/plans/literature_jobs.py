@@ -101,12 +101,13 @@ def export_citation_subgraph(articles: DataFrame, out: str, n: int, seed: int) -
     g, seeds = lnk.citation_subgraph(articles, n, seed)
     g = _stored_graph(g)
     seeds = reliable_checkpoint(seeds)
-    vertices = lnk.subgraph_vertices(g, seeds, n)
+    vertices = lnk.subgraph_vertices(g, seeds)
     vertices.write.parquet(f"{out}/vertices")
     g.edges.write.parquet(f"{out}/edges")
-    lines = g.edges.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("targets"))
+    targets = g.edges.groupBy(F.col("src").alias("pmid")).agg(F.array_sort(F.collect_list("dst")).alias("targets"))
+    lines = seeds.select("pmid").join(targets, "pmid", "left")
     graph_files.write_adjacency(
-        lines.select(F.concat_ws(" ", F.col("src"), F.col("targets")).alias("line")), f"{out}/adjacency"
+        lines.select(F.concat_ws(" ", "pmid", "targets").alias("line")), f"{out}/adjacency"
     )
     return g, seeds
 

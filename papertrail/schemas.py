@@ -78,7 +78,15 @@ _PUB_DATE = T.StructType(
         T.StructField("Day", S),
     ]
 )
-_REFERENCE = T.StructType([T.StructField("Citation", S), T.StructField("ArticleIdList", _ID_LIST)])
+#: Spark's name for a field that takes the child elements that a schema does not name.
+OTHER_CHILDREN = "xs_any"
+_REFERENCE = T.StructType(
+    [
+        T.StructField("Citation", S),
+        T.StructField("ArticleIdList", _ID_LIST),
+        T.StructField(OTHER_CHILDREN, T.ArrayType(S)),
+    ]
+)
 CORRUPT_COLUMN = "_corrupt_record"
 
 # The parts of an article record that carry its pmid, for lookups by id.
@@ -129,7 +137,7 @@ PUBMED_ARTICLE_SCHEMA = T.StructType(
                                 [
                                     T.StructField(
                                         "Keyword",
-                                        T.ArrayType(T.StructType([T.StructField("_VALUE", S)])),
+                                        T.ArrayType(S),
                                     )
                                 ]
                             )

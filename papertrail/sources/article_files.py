@@ -1,15 +1,8 @@
 """Stored article tables: Parquet, JSON Lines, and JSON-array files.
 
-JSON-array files hold one array per file, one element per line::
-
-    [
-    {"pmid": 1, ...},
-    {"pmid": 2, ...}
-    ]
-
-Reading them stays line-based, so a large file is split across tasks like any
-text; each element's position in its file is rebuilt from the scan itself
-(``with_file_positions``), so no task ever holds a whole file. Files may sit
+JSON-array files hold one array per file, in any layout. Files that are known
+to have one element per line can be read line by line, so that a large one is
+split across tasks like any text. Files may sit
 in ``source_file=<name>`` folders, in which case that name is the file a row
 came from; otherwise it is the file's own name.
 """
@@ -48,14 +41,14 @@ def read_articles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.schema(STORED_ARTICLE_SCHEMA).json(path)
 
 
-def read_article_arrays(spark: SparkSession, path: str, one_per_line: bool = True) -> DataFrame:
+def read_article_arrays(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
     """One row per array element of every JSON-array file under ``path``.
 
     Returns the 14 article columns plus ``source_file`` and ``file_row``
     (0-based position of the element in its file). Numbers in string fields
-    (such as a numeric ``pmid``) are read as text. Files laid out with one
-    element per line are read line by line and split across tasks; with
-    ``one_per_line=False`` any JSON layout is accepted, at one task per file.
+    (such as a numeric ``pmid``) are read as text. Any JSON layout is accepted,
+    at one task per file. ``one_per_line=True`` is for files known to have one
+    element on each line: they are read line by line and split across tasks.
     """
     if not one_per_line:
         return _read_free_form_arrays(spark, path)

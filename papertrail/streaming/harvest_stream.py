@@ -49,7 +49,7 @@ def serve(requests: DataFrame, counts: DataFrame) -> DataFrame:
     reqs = requests.select(
         "request_id",
         strip_white_space(F.col("seed_pmid")).alias("seed_pmid"),
-        F.col("requested_at").cast("timestamp").alias("requested_at"),
+        "requested_at",
         F.coalesce(F.col("max_links"), F.lit(DEFAULT_LINKS)).alias("n"),
     )
     served = reqs.join(counts, "seed_pmid", "left").select(

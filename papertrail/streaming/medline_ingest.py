@@ -18,6 +18,8 @@ batches only, however long the stream has run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,15 +89,14 @@ def start_ingest(
 
 
 def _newest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted table and the last batch it covers, or ``(None, -1)``."""
+    """The newest complete compacted table and the last batch it covers, or ``(None, -1)``."""
     try:
-        bases = spark.read.parquet(f"{out}/base")
+        newest = spark.read.parquet(f"{out}/compacted").orderBy(F.desc("upto")).first()
     except AnalysisException:
         return None, -1
-    upto = bases.agg(F.max("upto")).first()[0]
-    if upto is None:
+    if newest is None:
         return None, -1
-    return bases.filter(F.col("upto") == upto).drop("upto"), int(upto)
+    return spark.read.parquet(f"{out}/base/{newest.folder}"), newest.upto
 
 
 def _merged(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
@@ -119,15 +120,19 @@ def current_articles(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, out: str, upto: int) -> str:
-    """Write the merged table of all batches up to ``upto`` as ``<out>/base/upto=<upto>``.
+    """Write the merged table of all batches up to ``upto`` and return its path.
 
     ``upto`` must be a batch id that has committed (for example the last
     batch id of a stopped query's progress); later reads start from this
-    table. Earlier tables and batch folders are left in place.
+    table. It counts only once a row in ``<out>/compacted`` names it, which is
+    written last, so a compaction that died half-way changes nothing. Earlier
+    tables and batch folders are left in place.
     """
-    path = f"{out}/base/upto={upto}"
-    _merged(spark, out, upto).write.parquet(path)
-    return path
+    folder = f"upto-{upto}-{uuid.uuid4().hex}"
+    _merged(spark, out, upto).write.parquet(f"{out}/base/{folder}")
+    done = spark.createDataFrame([(upto, folder)], "upto long, folder string")
+    done.coalesce(1).write.mode("append").parquet(f"{out}/compacted")
+    return f"{out}/base/{folder}"
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
