@@ -20,6 +20,9 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="papertrail-tests-")
+    # Spark's Python workers import the package too.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
     session = (
         SparkSession.builder.master("local[8]")
         .appName("papertrail-tests")
