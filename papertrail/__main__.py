@@ -5,7 +5,12 @@
 
 ``--tables`` is a folder holding one Parquet file per raw table; the job's
 result is written to ``--out`` (Parquet by default, or ``--format json`` /
-``csv``; CSV needs a result without list columns). Start it with
+``csv``; CSV needs a result without list columns).
+
+    python -m papertrail from-files literature_report_from_xml --input /data/xml --out /data/results/report
+
+starts from raw files instead and writes all of the job's outputs under
+``--out``, its answer as ``result``. Start either with
 ``spark-submit`` to run on a cluster; the session's settings come from there.
 """
 
@@ -22,12 +27,18 @@ from papertrail.plans import (
     annotation_jobs,
     assembly_jobs,
     bibliometric_jobs,
+    file_jobs,
     graph_jobs,
     link_jobs,
     literature_jobs,
     medline_jobs,
 )
 
+FILE_JOBS = {
+    "annotation_report_from_tsv": file_jobs.annotation_report_from_tsv,
+    "assembly_selection_from_fasta": file_jobs.assembly_selection_from_fasta,
+    "literature_report_from_xml": file_jobs.literature_report_from_xml,
+}
 JOB_MODULES = (
     annotation_jobs,
     assembly_jobs,
@@ -60,14 +71,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder with one Parquet file per raw table")
     run.add_argument("--out", required=True, help="where to write the result (must not exist)")
     run.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
+    files = sub.add_parser("from-files", help="run a job that starts from raw files")
+    files.add_argument("job", choices=sorted(FILE_JOBS))
+    files.add_argument("--input", required=True, help="folder with the raw files")
+    files.add_argument("--out", required=True, help="where to write the outputs")
     args = parser.parse_args(argv)
 
     available = jobs()
     if args.command == "list":
-        for name in sorted(available):
-            doc = (inspect.getdoc(available[name]) or "").split("\n")[0]
+        for name, job in sorted((available | FILE_JOBS).items()):
+            doc = (inspect.getdoc(job) or "").split("\n")[0]
             print(f"{name:32s} {doc}")
         return 0
+    if args.command == "from-files":
+        spark = SparkSession.builder.appName(f"papertrail-{args.job}").getOrCreate()
+        FILE_JOBS[args.job](spark, args.input, args.out).write.parquet(f"{args.out}/result")
+        return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = SparkSession.builder.appName(f"papertrail-{args.job}").getOrCreate()

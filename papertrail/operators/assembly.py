@@ -30,7 +30,7 @@ def fasta_records(lines: DataFrame) -> DataFrame:
     cleaned = lines.select(
         "assembly_k", "file_name", "line_no", text.alias("text"), F.col("line").startswith(">").alias("is_header")
     )
-    return running_count(cleaned, ["file_name"], "line_no", F.col("is_header"), "record")
+    return running_count(cleaned, ["assembly_k", "file_name"], "line_no", F.col("is_header"), "record")
 
 
 def _records(numbered: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def _records(numbered: DataFrame) -> DataFrame:
     )
     # A file whose first line is not a header has a headerless first record,
     # which shifts the positions of all its other records by one.
-    first = records.groupBy("file_name").agg((F.min("record") == 0).cast("int").alias("shift"))
-    return records.join(first, "file_name").select(
+    first = records.groupBy("assembly_k", "file_name").agg((F.min("record") == 0).cast("int").alias("shift"))
+    return records.join(first, ["assembly_k", "file_name"]).select(
         "assembly_k",
         "file_name",
         (F.col("record") + F.col("shift")).cast("int").alias("contig_pos"),
@@ -103,8 +103,8 @@ def contig_fasta_lines(lines: DataFrame, assemblies: DataFrame) -> DataFrame:
     ``assemblies`` has one ``assembly_k`` column. Returns ``(file_name, line_no, text)``.
     """
     numbered = fasta_records(lines).join(assemblies.select("assembly_k"), "assembly_k", "left_semi")
-    keep = _records(numbered).filter(F.col("length") > 0).select("file_name", "record", "header")
-    out = numbered.join(keep, ["file_name", "record"]).select(
+    keep = _records(numbered).filter(F.col("length") > 0).select("assembly_k", "file_name", "record", "header")
+    out = numbered.join(keep, ["assembly_k", "file_name", "record"]).select(
         "file_name",
         "line_no",
         F.when(F.col("is_header"), F.concat(F.lit(">"), F.col("header"))).otherwise(F.col("text")).alias("text"),

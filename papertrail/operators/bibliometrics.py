@@ -20,6 +20,7 @@ Nothing here collects an author's papers into one task to loop over them:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,6 +109,35 @@ def top_collaborator_author(rates: DataFrame) -> DataFrame:
     return top_k(rates.filter(F.col("pct") > 0), 1, [F.col("pct").desc(), F.col("author").asc()])
 
 
+def collaborator_papers(flags: DataFrame) -> DataFrame:
+    """Per paper at either end of a flagged-edge row (``src, dst, flagged``): edges, flagged edges, any flagged.
+
+    A self-citation has one end and counts once.
+    """
+    ends = flags.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("vertex"), "flagged")
+    return ends.groupBy("vertex").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count_if("flagged").alias("flagged_edges"),
+        F.bool_or("flagged").alias("flagged"),
+    )
+
+
+def blank_author_effect(rates: dict[str, DataFrame]) -> DataFrame:
+    """Per named table of author rates: authors and mean ``pct``, with and without the empty author name."""
+    named = ~F.col("author").eqNullSafe("")
+    rows = [
+        rate.agg(
+            F.lit(measure).alias("measure"),
+            F.count(F.lit(1)).alias("authors"),
+            F.avg("pct").alias("mean_pct"),
+            F.count_if(named).alias("named_authors"),
+            F.avg(F.when(named, F.col("pct"))).alias("named_mean_pct"),
+        )
+        for measure, rate in rates.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---- Repeat collaboration ----
 
 def repeat_collaboration(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:

@@ -113,10 +113,10 @@ def assemble_graph(
     return Graph(vertices, edges)
 
 
-def build_graph(articles: DataFrame) -> Graph:
-    """The full citation graph of a stored article table."""
+def build_graph(articles: DataFrame, edges: DataFrame | None = None) -> Graph:
+    """The full citation graph of a stored article table, over its own citations unless ``edges`` are given."""
     no_refs = F.coalesce(F.array_size("ref_ids"), F.lit(0)) == 0
-    return assemble_graph(articles, citation_edges(articles), article_is_vertex=no_refs)
+    return assemble_graph(articles, citation_edges(articles) if edges is None else edges, article_is_vertex=no_refs)
 
 
 def graph_vertices(g: Graph) -> DataFrame:

@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertrail.functions.text import normalise_title
+from papertrail.functions.text import normalise_title, strip_white_space
 from papertrail.operators.articles import distinct_records
-from papertrail.operators.graph import Graph, assemble_graph
+from papertrail.operators.graph import Graph, assemble_graph, citation_edges
+from papertrail.runtime import reliable_checkpoint
 
 
 def _first_author(ref_authors: str, i: F.Column) -> F.Column:
@@ -101,29 +102,49 @@ def sample_seeds(articles: DataFrame, n: int = 2000, seed: int = 0) -> DataFrame
 
 
 def citation_subgraph(articles: DataFrame, n: int = 2000, seed: int = 0) -> tuple[Graph, DataFrame]:
-    """The seeds, their references and the attributes of both.
+    """The subgraph of ``n`` sampled seeds, and the seeds (``pmid, hash``)."""
+    seeds = reliable_checkpoint(sample_seeds(articles, n, seed))
+    return seed_subgraph(articles, seeds), seeds
+
+
+def seed_subgraph(articles: DataFrame, seeds: DataFrame) -> Graph:
+    """The seeds (distinct, in a ``pmid`` column), their references and the attributes of both.
 
     Edges are the distinct ``(seed, dst)`` over ``ref_ids`` of every ``pmid``-type
-    version of a seed; edges between non-seeds are not kept. Returns the graph and the
-    seeds (``pmid, hash``).
+    version of a seed; edges between non-seeds are not kept. Only articles of
+    the subgraph are aggregated for their latest attributes.
     """
-    seeds = sample_seeds(articles, n, seed)
-    seed_rows = articles.filter(F.col("ref_type") == "pmid").join(seeds.select("pmid"), "pmid", "left_semi")
-    edges = seed_rows.select(
-        F.col("pmid").alias("src"),
-        F.explode(F.filter("ref_ids", lambda x: x.isNotNull())).alias("dst"),
-    ).distinct()
-    g = assemble_graph(articles, edges, seeds.select(F.col("pmid").alias("vertex")))
-    return g, seeds
+    edges = reliable_checkpoint(citation_edges(articles.join(seeds.select("pmid"), "pmid", "left_semi")))
+    ids = seeds.select("pmid").union(edges.select("dst")).distinct()
+    wanted = articles.join(ids, "pmid", "left_semi")
+    return assemble_graph(wanted, edges, seeds.select(F.col("pmid").alias("vertex")))
+
+
+def requested_seeds(requests: DataFrame) -> DataFrame:
+    """The distinct non-empty ids that users asked for, outer white space removed."""
+    return requests.select(strip_white_space(F.col("seed_pmid")).alias("pmid")).filter(F.col("pmid") != "").distinct()
+
+
+def resolved_edges(articles: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Citations by id together with those that only a free-text reference tells of.
+
+    ``resolved`` comes from ``resolve_references``. Returns ``src, dst, by_id, by_text``.
+    """
+    by_text = resolved.filter(F.col("resolved_pmid") != "").select(
+        F.col("pmid").alias("src"), F.col("resolved_pmid").alias("dst"), F.lit(False).alias("by_id")
+    )
+    both = citation_edges(articles).withColumn("by_id", F.lit(True)).unionByName(by_text)
+    return both.groupBy("src", "dst").agg(F.bool_or("by_id").alias("by_id"), F.bool_or(~F.col("by_id")).alias("by_text"))
 
 
 def subgraph_vertices(g: Graph, seeds: DataFrame) -> DataFrame:
-    """Subgraph vertices with ``is_seed``, ``out_degree`` and latest attributes."""
+    """Subgraph vertices with ``is_seed``, both degrees and latest attributes."""
     flags = seeds.select(F.col("pmid").alias("vertex"), F.lit(True).alias("is_seed"))
     return g.vertices.join(flags, "vertex", "left").select(
         "vertex",
         F.coalesce(F.col("is_seed"), F.lit(False)).alias("is_seed"),
         "out_degree",
+        "in_degree",
         "author",
         "title",
         "publish_date",

@@ -15,6 +15,7 @@ from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
 from papertrail.operators.articles import mean_co_authors
 from papertrail.operators.linkage import SEEDS_SQL, SUBGRAPH_EDGES_SQL, SUBGRAPH_VERTICES_SQL
+from papertrail.runtime import reliable_checkpoint
 
 REPORT_COLUMNS = ("question", "metric", "value", "detail")
 
@@ -32,10 +33,11 @@ def _answer(df: DataFrame, question: int, metric: Column | str, value: str, deta
 def literature_answers(articles: DataFrame, g: gr.Graph, q: float = 0.995) -> DataFrame:
     """``(question, metric, value, detail)`` for the ten literature questions.
 
-    Question 1 reads the article rows; the others read the graph ``g``.
+    Question 1 reads the article rows; the others read the graph ``g``. The
+    two per-author tables that several answers share are stored once.
     """
-    rates = bib.collaborator_citation_rate(g)
-    h = bib.author_h_index(g)
+    rates = reliable_checkpoint(bib.collaborator_citation_rate(g))
+    h = reliable_checkpoint(bib.author_h_index(g))
     best_h = h.agg(F.max("h_reference").alias("best"))
     tied = h.join(F.broadcast(best_h), F.col("h_reference") == F.col("best")).agg(
         F.array_join(F.array_sort(F.collect_list("author")), "; ").alias("names")

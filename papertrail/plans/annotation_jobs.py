@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.operators import annotations as ops
+from papertrail.operators.domains import domain_architecture
 from papertrail.plans.explain import plan_text
 from papertrail.runtime import fresh_dir
 from papertrail.tables import load_table
@@ -106,6 +107,11 @@ def protein_annotation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.protein_annotation_summary(load_table(spark, folder, "interpro_hits"))
 
 
+def protein_domain_architecture(spark: SparkSession, folder: str) -> DataFrame:
+    """Per annotated protein: its merged domains in order and the share of the sequence they cover."""
+    return domain_architecture(_clean(spark, folder))
+
+
 # ---- The ten-question report ----
 
 def _scalar(question: int, df: DataFrame, col: str) -> DataFrame:
@@ -145,10 +151,10 @@ def annotation_answers(ann: DataFrame) -> list[DataFrame]:
 def write_annotation_report(ann: DataFrame, out: str) -> str:
     """Compute the ten answers once, write them as Parquet and as CSV with each plan.
 
-    The cleaned table is persisted for the ten passes. Returns the Parquet path.
+    The columns that the answers need are persisted for the ten passes. Returns the Parquet path.
     """
     spark = ann.sparkSession
-    ann = ann.persist(StorageLevel.MEMORY_AND_DISK)
+    ann = ann.select(*ops.ANSWER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         answers = annotation_answers(ann)
         plans = [plan_text(a) for a in answers]

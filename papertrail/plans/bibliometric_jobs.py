@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
+from papertrail.operators import influence
 from papertrail.runtime import reliable_checkpoint
 from papertrail.tables import load_table
 
@@ -37,6 +38,27 @@ def collaborator_citation_rate(spark: SparkSession, folder: str) -> DataFrame:
     return bib.collaborator_citation_rate(_graph(spark, folder))
 
 
+def collaborator_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers at either end of a citation, marked if one of their citations stays in a circle."""
+    return bib.collaborator_papers(bib.collaborator_edge_flags(_graph(spark, folder)))
+
+
+def blank_author_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How far papers without a first author shift the two mean collaboration rates."""
+    g = _graph(spark, folder)
+    return bib.blank_author_effect(
+        {
+            "repeat_collaboration": bib.repeat_collaboration(g),
+            "collaborator_citation": bib.collaborator_citation_rate(g),
+        }
+    )
+
+
+def author_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers under one author name told apart by the co-authors they share."""
+    return influence.author_identities(load_table(spark, folder, "article_rows"))
+
+
 def repeat_collaboration(spark: SparkSession, folder: str) -> DataFrame:
     """Per first author with 2+ papers, the share of paper pairs sharing a co-author."""
     return bib.repeat_collaboration(_graph(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertrail.operators import articles as art
 from papertrail.operators import graph as gr
+from papertrail.operators import influence
 from papertrail.runtime import fresh_dir, reliable_checkpoint
 from papertrail.sources import graph_files
 from papertrail.tables import load_table
@@ -83,6 +84,16 @@ def citation_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return gr.citation_ranking(_graph(spark, folder))
 
 
+def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paper's standing: citations from influential papers weigh more."""
+    return influence.citation_scores(_stored_graph(spark, folder))
+
+
+def co_cited_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten papers most often cited together with each cited paper."""
+    return influence.co_cited_papers(reliable_checkpoint(gr.citation_edges(_articles(spark, folder))))
+
+
 def citation_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """High and low citation tiers by the exact 99.5th in-degree percentile."""
     return gr.citation_tiers(_graph(spark, folder))

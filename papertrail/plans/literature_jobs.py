@@ -96,27 +96,43 @@ def sample_seed_articles(spark: SparkSession, folder: str) -> DataFrame:
     return lnk.sample_seeds(_articles(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
 
 
-def export_citation_subgraph(articles: DataFrame, out: str, n: int, seed: int) -> tuple[gr.Graph, DataFrame]:
-    """Build the seeds' subgraph; write its edges, vertices and adjacency text under ``out``."""
-    g, seeds = lnk.citation_subgraph(articles, n, seed)
+def export_subgraph(g: gr.Graph, seeds: DataFrame, out: str) -> gr.Graph:
+    """Write a seeds' subgraph under ``out``: edges, vertices, and adjacency text with a line per seed."""
     g = _stored_graph(g)
-    seeds = reliable_checkpoint(seeds)
-    vertices = lnk.subgraph_vertices(g, seeds)
-    vertices.write.parquet(f"{out}/vertices")
+    lnk.subgraph_vertices(g, seeds).write.parquet(f"{out}/vertices")
     g.edges.write.parquet(f"{out}/edges")
     targets = g.edges.groupBy(F.col("src").alias("pmid")).agg(F.array_sort(F.collect_list("dst")).alias("targets"))
     lines = seeds.select("pmid").join(targets, "pmid", "left")
     graph_files.write_adjacency(
         lines.select(F.concat_ws(" ", "pmid", "targets").alias("line")), f"{out}/adjacency"
     )
-    return g, seeds
+    return g
 
 
 def citation_subgraph_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the sampled seeds' subgraph; return its vertices as written."""
     out = fresh_dir(spark, "citation-subgraph")
-    g, seeds = export_citation_subgraph(_articles(spark, folder), out, SAMPLE_SIZE, SAMPLE_SEED)
-    return spark.read.parquet(f"{out}/vertices")
+    export_subgraph(*lnk.citation_subgraph(_articles(spark, folder), SAMPLE_SIZE, SAMPLE_SEED), out)
+    return spark.read.parquet(f"{out}/vertices").drop("in_degree")
+
+
+def seed_citation_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the subgraph around the articles that users requested; return its vertices."""
+    out = fresh_dir(spark, "seed-subgraph")
+    seeds = reliable_checkpoint(lnk.requested_seeds(load_table(spark, folder, "harvest_requests")))
+    export_subgraph(lnk.seed_subgraph(_articles(spark, folder), seeds), seeds, out)
+    return spark.read.parquet(f"{out}/vertices").select(
+        "vertex", "is_seed", "out_degree", "in_degree", "author", "title", "publish_date"
+    )
+
+
+def resolved_citation_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The citation graph with resolved free-text references as edges; writes its edges and vertices."""
+    articles, out = _articles(spark, folder), fresh_dir(spark, "resolved-graph")
+    lnk.resolved_edges(articles, lnk.resolve_references(articles)).write.parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    gr.build_graph(articles, edges.select("src", "dst")).vertices.write.parquet(f"{out}/vertices")
+    return edges
 
 
 # ---- Reports ----
@@ -137,16 +153,20 @@ def write_literature_report(report: DataFrame, out: str) -> DataFrame:
 
 def literature_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten literature answers over the full graph, written as Parquet and a rounded CSV."""
-    articles = _articles(spark, folder)
+    return export_literature_report(_articles(spark, folder), fresh_dir(spark, "literature-report"))
+
+
+def export_literature_report(articles: DataFrame, out: str) -> DataFrame:
+    """Answer the ten questions for a stored article table and write them under ``out``."""
     g = _with_paper_edges(_stored_graph(gr.build_graph(articles)))
-    return write_literature_report(literature_answers(articles, g), fresh_dir(spark, "literature-report"))
+    return write_literature_report(literature_answers(articles, g), out)
 
 
 def sampled_literature_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten literature answers over the sampled subgraph, written as Parquet and a rounded CSV."""
     articles = _articles(spark, folder)
     out = fresh_dir(spark, "sampled-literature-report")
-    g, _ = export_citation_subgraph(articles, f"{out}/subgraph", SAMPLE_SIZE, SAMPLE_SEED)
+    g = export_subgraph(*lnk.citation_subgraph(articles, SAMPLE_SIZE, SAMPLE_SEED), f"{out}/subgraph")
     return write_literature_report(literature_answers(articles, _with_paper_edges(g)), f"{out}/report")
 
 

@@ -167,3 +167,11 @@ PUBMED_ARTICLE_SCHEMA = T.StructType(
         T.StructField(CORRUPT_COLUMN, S),
     ]
 )
+
+# A record of an update file: an article, or the pmids that a deletion record lists.
+UPDATE_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("PMID", T.ArrayType(T.StructType([T.StructField("_VALUE", S)]))),
+        *PUBMED_ARTICLE_SCHEMA.fields,
+    ]
+)
