@@ -30,7 +30,7 @@ def citation_scores(g: Graph, damping: float = 0.85, tolerance: float = 5e-4) ->
     out = g.edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     links = reliable_checkpoint(g.edges.join(out, "src"))
     arrived = g.vertices.select("vertex", F.lit(1.0).alias("units"))
-    units = arrived
+    units, total = arrived, float(arrived.count())
     while True:
         passed = arrived.withColumnRenamed("vertex", "src").join(links, "src")
         arrived = reliable_checkpoint(
@@ -38,11 +38,10 @@ def citation_scores(g: Graph, damping: float = 0.85, tolerance: float = 5e-4) ->
         )
         units = units.unionByName(arrived)
         left = arrived.agg(F.sum("units")).first()[0] or 0.0
+        total += left
         if left * damping / (1 - damping) < tolerance:
             break
-    summed = reliable_checkpoint(units.groupBy("vertex").agg(F.sum("units").alias("units")))
-    total = summed.agg(F.sum("units").alias("total"))
-    return summed.crossJoin(F.broadcast(total)).select("vertex", (F.col("units") / F.col("total")).alias("score"))
+    return units.groupBy("vertex").agg((F.sum("units") / F.lit(total)).alias("score"))
 
 
 def co_cited_papers(edges: DataFrame, k: int = 10) -> DataFrame:
