@@ -8,6 +8,10 @@ people stay distinct; nothing about the corpus has to be collected. Where a
 permuted value would leave its kind (a card number with a valid check digit, a
 first name of a known gender), it is permuted again until it is back, which
 keeps the mapping one-to-one.
+
+A person is found by a title and then followed through the whole text: each
+word of a name has its own surrogate, so a full name, a surname alone and a
+first name alone still point to the same person.
 """
 
 from __future__ import annotations
@@ -39,19 +43,31 @@ HEX = ("0123456789abcdef",)
 FEMALE = ("Alice", "Anna", "Clara", "Emma", "Julia", "Laura", "Maria", "Sarah")
 MALE = ("Daniel", "David", "James", "John", "Michael", "Paul", "Peter", "Thomas")
 
+#: Names begin with a capital (Latin, Greek or Cyrillic); particles before a surname do not.
+CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+NAME_WORD = re.compile(rf"[{CAPITALS}][^\W\d_]*")
+_PARTICLE = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|zum|zur)[ \u00a0])"
+_NAME = rf"{_PARTICLE}*[{CAPITALS}][^\W\d_]*(?:['’-][{CAPITALS}][^\W\d_]*)*"
+#: Only after a single letter does a full stop not end the name.
+_INITIAL = r"(?:(?<![^\W\d_]{2})\.)?"
+_TITLE = r"(?:Mrs?|Ms|Dr|Herr|Frau|Mme|Sra?)\b\.?\s"
+
 #: An e-mail address is found from its @ sign, a person from a title.
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 LOCAL = re.compile(r"[\w.+-]+\Z")
-PERSON = re.compile(r"(?:Mrs?|Ms|Dr|Herr|Frau|Mme|Sra?)\b\.? ((?:[^\W\d_]+ )?[^\W\d_]{2,})")
+PERSON = re.compile(rf"{_TITLE}(?:{_TITLE})*({_NAME}(?:{_INITIAL}[ \u00a0]{_NAME}){{0,3}})")
 
 #: Everything else holds digits, and is looked for only near them.
+#: A phone number abroad has its country code and 8 to 15 digits in groups of any size.
 DIGIT = re.compile("[0-9]+")
+_ABROAD = r"(?:\+|(?<![\w.,+-])00)(?:[17](?:[ .()/-]{0,3}\d){10}|[2-689]\d(?:[ .()/-]{0,3}\d){6,13})(?!\d)"
+COUNTRY = re.compile(r"(?:\+|00)(?:\d{1,3}(?=[ .(/-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|")
 NEAR = 130
 NUMBERS = {
     "secret": re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"),
     "address": re.compile(r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)", re.ASCII),
     "card": re.compile(r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\.?\d)", re.ASCII),
-    "phone": re.compile(r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", re.ASCII),
+    "phone": re.compile(_ABROAD + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", re.ASCII),
     "national": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", re.ASCII),
 }
 
@@ -121,23 +137,24 @@ class Surrogates:
         return _until(passes_checksum, lambda x: permute(x, self.secret["number"]), value)
 
     def _phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
+        country = COUNTRY.match(value)[0]
         return country + permute(value[len(country) :], self.secret["number"])
 
     def _national(self, value: str) -> str:
         return permute(value, self.secret["number"])
 
     def _person(self, value: str) -> str:
-        *first, last = value.split(" ")
-        return " ".join([*map(self._first_name, first), permute(last, self.secret["name"])])
+        return NAME_WORD.sub(lambda m: self.of("name", m[0]), value)
 
-    def _first_name(self, name: str) -> str:
+    def _name(self, word: str) -> str:
         for pool in (FEMALE, MALE):
-            if name in pool:
-                return pool[_steps([pool.index(name)], [len(pool)], self.secret["name"])[0]]
+            if word.capitalize() in pool:
+                name = pool[_steps([pool.index(word.capitalize())], [len(pool)], self.secret["name"])[0]]
+                return name.upper() if word.isupper() else name
         # The last letter stays: in many languages it carries the gender.
+        stem = len(word) - (len(word) > 1)
         pooled = {*FEMALE, *MALE}
-        return _until(pooled.__contains__, lambda x: permute(x[:-1], self.secret["name"]) + x[-1], name)
+        return _until(lambda x: x.capitalize() in pooled, lambda x: permute(x[:stem], self.secret["name"]) + x[stem:], word)
 
 
 def _near_digits(text: str) -> Iterator[tuple[int, int]]:
@@ -152,6 +169,34 @@ def _near_digits(text: str) -> Iterator[tuple[int, int]]:
         yield max(0, first - NEAR), last + NEAR
 
 
+def people(text: str) -> Iterator[tuple[int, int]]:
+    """Every mention of the people that the text names with a title, wherever it stands and with or without one.
+
+    Words of a name that follow each other are one mention. A genitive s is
+    not part of it.
+    """
+    titled = [m.span(1) for m in PERSON.finditer(text) if not text[max(m.start() - 1, 0) : m.start()].isalnum()]
+    if not titled:
+        return
+    names = {w.lower() for a, b in titled for w in NAME_WORD.findall(text, a, b) if len(w) > 1}
+    yield from titled
+    first = last = None
+    for m in NAME_WORD.finditer(text):
+        word, (start, end) = m[0].lower(), m.span()
+        if word not in names:
+            if word[-1] != "s" or word[:-1] not in names:
+                continue
+            end -= 1
+        if text[max(start - 1, 0) : start].isalnum():
+            continue
+        if last is not None and text[last:start] not in (" ", "\u00a0", "-"):
+            yield first, last
+            first = None
+        first, last = start if first is None else first, end
+    if last is not None:
+        yield first, last
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the personal data in a text, in order and without overlaps."""
     found = []
@@ -162,9 +207,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
                 found.append((local.start(), m.end(), "email"))
     for start, end in _near_digits(text):
         found += [(*m.span(), kind) for kind, pattern in NUMBERS.items() for m in pattern.finditer(text, start, end)]
-    for m in PERSON.finditer(text):
-        if m[1].split(" ")[-1][0].isupper() and not text[max(m.start() - 1, 0) : m.start()].isalnum():
-            found.append((*m.span(1), "person"))
+    found += [(start, end, "person") for start, end in people(text)]
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if (not out or start >= out[-1][1]) and (kind != "address" or max(map(int, text[start:end].split("."))) < 256):

@@ -56,6 +56,42 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert replace_personal_data(docs, "other").filter("doc_id = 2").first().text != got[2].text
 
 
+def test_people_are_followed_through_a_text():
+    # Made-up people.
+    text = (
+        "Lindholm wrote. Mrs Maria Lindholm said so; Maria Lindholm left, LINDHOLM's car and Lindholms Haus stayed. "
+        "Mr Smith said no, Dr. Jones was late. Herr Dr. Jean-Luc von Falkenau met Falkenau and Smith. A smith and the Joneses."
+    )
+    people = Surrogates("key")
+    lindholm, maria, smith, falkenau = (people.of("person", n) for n in ("Lindholm", "Maria", "Smith", "Falkenau"))
+    found = [(text[a:b], kind) for a, b, kind in entities(text)]
+    assert [name for name, _ in found] == [
+        *("Lindholm", "Maria Lindholm", "Maria Lindholm", "LINDHOLM", "Lindholm", "Smith", "Jones"),
+        *("Jean-Luc von Falkenau", "Falkenau", "Smith"),
+    ]
+    assert people.of("person", "Maria Lindholm") == f"{maria} {lindholm}"
+    assert people.of("person", "LINDHOLM") == lindholm.upper()
+    assert people.of("person", "Jean-Luc von Falkenau").endswith(f" von {falkenau}")
+    assert len({lindholm, maria, smith, falkenau, "Lindholm", "Maria", "Smith", "Falkenau"}) == 8
+
+
+# Made-up numbers.
+@pytest.mark.parametrize(
+    "country, rest",
+    [
+        *(("+49", " 30 1234567"), ("+33", " 1 23 45 67 89"), ("+34", " 612 345 678"), ("+49", "30123456")),
+        *(("0049", " 30/123456"), ("+44", " (0)20 7946 0958"), ("+1", "5555550142")),
+    ],
+)
+def test_phone_numbers_of_other_countries(country, rest):
+    number = country + rest
+    text = f"Call {number}, or write."
+    assert [(text[a:b], kind) for a, b, kind in entities(text)] == [(number, "phone")]
+    other = Surrogates("key").of("phone", number)
+    assert other != number and other.startswith(country)
+    assert [kind for *_, kind in entities(f"Call {other}, or write.")] == ["phone"]
+
+
 def test_surrogates_never_meet():
     people = Surrogates("key")
     for kind, values in {
