@@ -1,9 +1,9 @@
 """The corpus pipeline: from raw documents to a mix ready for training.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is
-stored and read again as the next stage's ``docs``. All but the last return
-the columns they were given. ``doc_id`` names a document: rows that repeat one
-stay or go together.
+stored and read again as the next stage's ``docs``. All return the columns they
+were given; the last adds how often each text is to be used. ``doc_id`` names a
+document: until the mix, rows that repeat one stay or go together.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.llm.decontamination import find_leaks
-from papertrail.llm.mixing import mix_sources
+from papertrail.llm.mixing import mixed_documents
 from papertrail.llm.quality import judge_quality
 from papertrail.llm.simhash import near_duplicate_groups
 from papertrail.llm.surrogates import replace_personal_data
@@ -42,17 +42,21 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _matching(docs, find_leaks(docs, load_table(spark, sf_dir, "benchmark")), "left_anti")
 
 
-def replace_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents with personal data replaced and ``n_chars``, where given, counted again."""
-    replaced = replace_personal_data(docs, "papertrail")
+def _counted_again(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, where given, set to the length of the text."""
     if "n_chars" not in docs.columns:
-        return replaced
-    return replaced.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        return docs
+    return docs.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+
+
+def replace_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents with personal data replaced."""
+    return _counted_again(replace_personal_data(docs, "papertrail"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The words that the final mix takes from each document; documents that give none are left out."""
-    return mix_sources(docs).filter("taken > 0")
+    """The texts of the final mix, each to be used ``epochs`` times; documents that give no words are left out."""
+    return _counted_again(mixed_documents(docs))
 
 
 STAGES = [

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from papertrail.llm.words import word_count
+from papertrail.llm.words import first_words, word_count
 from papertrail.runtime import reliable_checkpoint
 from papertrail.tables import load_table
 
@@ -47,24 +47,15 @@ def source_targets(sources: DataFrame, weights: Sequence[int], max_epochs: int)
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 17
-) -> DataFrame:
-    """How many words of each document the mix takes, one row per row of ``docs``.
-
-    Reads ``doc_id``, ``source`` and ``text``; other columns are ignored.
-    Returns ``doc_id, source, size, source_size, target, taken``. ``taken``
-    counts repeats: a document taken in two whole epochs counts twice, and the
-    one document on a source's cut gives only its first words, so a source's
-    sum is its target rounded to a word. Null or blank texts have size 0 and
-    give nothing, a null source is a source of its own, and an empty table
-    gives no rows. The order depends on ``doc_id`` and ``seed`` alone, so
-    reruns agree; rows that repeat a ``doc_id`` are ordered by size.
-    """
+def _sized(docs: DataFrame, seed: int, *others: Column) -> DataFrame:
+    """``doc_id, source, size`` and the random key of each document, with its key range."""
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = reliable_checkpoint(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"))
-    ).withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"), *others)
+    return sized.withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
+
+
+def _plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> DataFrame:
+    """For each source its target, its whole epochs, and where in its order the rest of the budget ends."""
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
     sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     budget = F.round("target").cast("long")
@@ -81,28 +72,75 @@ def mix_sources(
         .filter((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
         .select(F.col("source").alias("cut_source"), F.col("range").alias("cut"), "before")
     )
-    plan = reliable_checkpoint(
+    return reliable_checkpoint(
         plan.join(cuts, F.col("planned").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
     )
+
+
+def _spend(sized: DataFrame, plan: DataFrame, *order: str) -> DataFrame:
+    """Add the plan of its source to each document, and ``last``, the words it gives after the whole epochs."""
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
     on_cut = F.col("range").eqNullSafe(F.col("cut"))
-    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    room = F.col("rest") - F.col("before") - F.sum("size").over(in_order) + F.col("size")
+    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size", *order)
+    summed = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    room = F.col("rest") - F.col("before") - summed + F.col("size")
     at_cut = rows.filter(on_cut).withColumn("last", F.greatest(F.lit(0), F.least("size", room)))
     past = F.when(F.col("range") < F.col("cut"), F.col("size")).otherwise(0)
-    return (
-        rows.filter(~on_cut)
-        .withColumn("last", past)
-        .unionByName(at_cut)
-        .select(
-            "doc_id",
-            "source",
-            "size",
-            "source_size",
-            "target",
-            (F.col("epochs") * F.col("size") + F.col("last")).cast("long").alias("taken"),
-        )
+    return rows.filter(~on_cut).withColumn("last", past).unionByName(at_cut)
+
+
+def mix_sources(
+    docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 17
+) -> DataFrame:
+    """How many words of each document the mix takes, one row per row of ``docs``.
+
+    Reads ``doc_id``, ``source`` and ``text``; other columns are ignored.
+    Returns ``doc_id, source, size, source_size, target, taken``. ``taken``
+    counts repeats: a document taken in two whole epochs counts twice, and the
+    one document on a source's cut gives only its first words, so a source's
+    sum is its target rounded to a word. Null or blank texts have size 0 and
+    give nothing, a null source is a source of its own, and an empty table
+    gives no rows. The order depends on ``doc_id`` and ``seed`` alone, so
+    reruns agree; rows that repeat a ``doc_id`` are ordered by size.
+    """
+    sized = reliable_checkpoint(_sized(docs, seed))
+    taken = (F.col("epochs") * F.col("size") + F.col("last")).cast("long").alias("taken")
+    return _spend(sized, _plan(sized, weights, max_epochs)).select(
+        "doc_id", "source", "size", "source_size", "target", taken
+    )
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3, seed: int = 17
+) -> DataFrame:
+    """The mix itself: the documents that ``mix_sources`` takes words from, with the text to train on.
+
+    Each row's ``text`` is to be used ``epochs`` times. The document on a
+    source's cut has a row with its first words, used once, and another one
+    with the whole text if whole epochs take it too. The columns of ``docs``
+    come first, then ``epochs, size, source_size, target, taken`` as in
+    ``mix_sources``, where ``taken`` is the row's own share; they replace
+    columns of these names.
+    """
+    plan = _plan(reliable_checkpoint(_sized(docs, seed)), weights, max_epochs)
+    rows = _spend(_sized(docs, seed, F.struct("*").alias("doc"), F.col("text")), plan, "text")
+    whole = F.col("epochs") + F.when(F.col("last") == F.col("size"), 1).otherwise(0)
+    part = F.when(F.col("last") < F.col("size"), F.col("last")).otherwise(0)
+    uses = F.array(
+        F.struct(whole.cast("long").alias("epochs"), F.col("size").alias("words")),
+        F.struct(F.lit(1).cast("long").alias("epochs"), part.cast("long").alias("words")),
     )
+    used = rows.withColumn("use", F.explode(F.filter(uses, lambda use: use["epochs"] * use["words"] > 0)))
+    text = F.when(F.col("use.words") < F.col("size"), first_words(F.col("text"), F.col("use.words"))).otherwise(F.col("text"))
+    added = {
+        "epochs": F.col("use.epochs"),
+        "size": F.col("size"),
+        "source_size": F.col("source_size"),
+        "target": F.col("target"),
+        "taken": F.col("use.epochs") * F.col("use.words"),
+    }
+    given = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c not in added]
+    return used.select(*given, *[column.alias(name) for name, column in added.items()])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its first ``count`` words, white space included."""
+    words = F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
+
+
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it.
 

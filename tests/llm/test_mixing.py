@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from papertrail.llm.mixing import mix_sources
+from papertrail.llm.mixing import mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, source string, text string, size string, taken int"
 
@@ -52,3 +52,27 @@ def test_small_tables(spark, rows):
     got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.taken for r in got] == [r["size"] for r in got]
     assert len(got) == len(rows)
+
+
+def test_the_mix_holds_the_texts(spark):
+    shape = {"a": (60, 9), "b": (3, 50), "c": (1, 40), None: (7, 11)}
+    rows = []
+    for source, (count, words) in shape.items():
+        rows += [(i, source, " ".join(f" {i}w{k}\n" for k in range(words)), "x", i) for i in range(len(rows), len(rows) + count)]
+    rows += [(900, "a", None, None, 1), (901, "a", " ", None, 1), *[(902, "b", "same text " * 9, "x", 1)] * 3]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("size", "lang")
+    taken, given = defaultdict(int), {r[0]: r for r in rows}
+    mixed = mixed_documents(docs)
+    assert mixed.columns == ["doc_id", "source", "text", "lang", "epochs", "size", "source_size", "target", "taken"]
+    cut = 0
+    for r in mixed.collect():
+        _, source, text, lang, _ = given[r.doc_id]
+        assert (r.source, r.lang, r["size"]) == (source, lang, len(text.split()))
+        assert text.startswith(r.text) and r.taken == r.epochs * len(r.text.split()) > 0
+        cut += r.text != text
+        taken[r.doc_id] += r.taken
+    expected = defaultdict(int)
+    for r in mix_sources(docs).filter("taken > 0").collect():
+        expected[r.doc_id] += r.taken
+    assert taken == expected
+    assert cut

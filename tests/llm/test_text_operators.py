@@ -139,6 +139,8 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
     spark.createDataFrame([(1, words[4])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for given in (rows, []):
         spark.createDataFrame(given, schema).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
-        kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+        mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        assert all(r.text and r.n_chars == len(r.text) and r.epochs > 0 for r in mix)
+        kept = {r.doc_id for r in mix}
         assert kept <= {0, 1, 2, 3, 5, None}
         assert bool(kept) == bool(given)
