@@ -34,9 +34,12 @@ BATCH_BYTES = 8 << 20
 #: Batches for each key range: how much of the corpus one answering task holds keys of.
 BATCHES_A_RANGE = 3
 LAST_ID = (1 << 63) - 1
+#: Part of a question that nobody else takes part in; ``ask`` gives each batch a number of its own for it, above all ranges.
+ALONE = -1
+_ABOVE_RANGES = 1 << 31
 
 _BATCH = "ids binary, sizes binary, blob binary"
-_ASKED = "part int, batch long, a binary, b binary, c binary"
+_ASKED = "part long, batch long, a binary, b binary, c binary"
 
 
 @dataclass(frozen=True)
@@ -141,9 +144,9 @@ def answered_bits(keys: np.ndarray, parts: int, answers: list[bytes]) -> np.ndar
     return np.concatenate([np.zeros(0, np.uint8), *bits]) > 0
 
 
-def keep_answers(parts: int, answers: list[bytes]) -> Question:
+def keep_answers(answers: list[bytes]) -> Question:
     """A question that only brings earlier answers back, after all others; ``kept_answers`` reads them."""
-    return parts, b"", b"", b"".join(len(x).to_bytes(8, "little") + x for x in answers)
+    return ALONE, b"", b"", b"".join(len(x).to_bytes(8, "little") + x for x in answers)
 
 
 def kept_answers(answers: list[bytes]) -> tuple[list[bytes], list[bytes]]:
@@ -164,7 +167,8 @@ def ask(batches: DataFrame, questions: Callable[[Batch, list[bytes]], Iterator[Q
         for rows in arrow:
             for row in rows.to_pylist():
                 for part, *values in questions(Batch.read(row["ids"], row["sizes"], row["blob"]), row.get("answers") or []):
-                    arrays = [pa.array([part], pa.int32()), pa.array([row["batch"]], pa.int64())]
+                    part = _ABOVE_RANGES + row["batch"] if part == ALONE else part
+                    arrays = [pa.array([part], pa.int64()), pa.array([row["batch"]], pa.int64())]
                     yield pa.RecordBatch.from_arrays(arrays + [pa.array([v], pa.binary()) for v in values], ["part", "batch", "a", "b", "c"])
 
     return batches.select("batch", "ids", "sizes", "blob", *["answers"] * answered).mapInArrow(run, _ASKED)
@@ -177,7 +181,7 @@ def answer(asked: DataFrame, reply: Callable[[list[bytes], list[bytes], list[byt
         replies = reply(*(table.column(name).to_pylist() for name in "abc"))
         return pa.table({"batch": table.column("batch"), "part": table.column("part"), "answer": pa.array(replies, pa.binary())})
 
-    return asked.groupBy("part").applyInArrow(run, "batch long, part int, answer binary")
+    return asked.groupBy("part").applyInArrow(run, "batch long, part long, answer binary")
 
 
 def deliver(batches: DataFrame, answers: DataFrame) -> DataFrame:

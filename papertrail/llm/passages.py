@@ -110,7 +110,7 @@ class Passages:
         """Distinct candidate windows with the first document of the batch that has each."""
         _, _, keys, _, holder = self._candidates(batch, answers)
         cuts = range_cuts(keys, self.parts)
-        yield keep_answers(self.parts, answers)
+        yield keep_answers(answers)
         for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:
                 yield part, keys[a:b].tobytes(), holder[a:b].astype(np.uint32).tobytes(), batch.ids.tobytes()

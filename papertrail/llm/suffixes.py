@@ -174,7 +174,7 @@ class Substrings:
 
     def ask_segments(self, batch: Batch, answers: list[bytes]) -> Iterator[Question]:
         _, _, _, keys, columns, left, right, holder = self._segments(batch, answers)
-        yield keep_answers(self.parts, answers)
+        yield keep_answers(answers)
         cuts, packer = range_cuts(keys, self.parts), zstandard.ZstdCompressor(level=3)
         for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:

@@ -11,9 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from papertrail.llm.passages import repeated_passages
+from papertrail.llm.exchange import answer, answer_shared, ask, deliver, store_batches
+from papertrail.llm.passages import Passages, repeated_passages
 from papertrail.llm.scoring import score_texts
-from papertrail.llm.suffixes import column_wise_matches, repeated_strings
+from papertrail.llm.suffixes import Substrings, column_wise_matches, repeated_strings
 from papertrail.llm.trie import EliasFano
 
 SCHEMA = "doc_id long, text string, n_words string, score int"
@@ -72,6 +73,15 @@ def test_strings(spark, documents):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("how", [Passages(50, 4), Substrings(50, 20, 4)])
+def test_earlier_answers_of_different_batches_never_meet(spark, documents, how):
+    first, second = (how.ask_anchors, how.ask_windows) if isinstance(how, Passages) else (how.ask_minimizers, how.ask_segments)
+    batches = store_batches(spark.createDataFrame(documents, SCHEMA), 5_000)
+    asked = ask(deliver(batches, answer(ask(batches, first), answer_shared)), second).select("part", "batch").collect()
+    kept = [r.part for r in asked if r.part >= how.parts]
+    assert len(kept) == len(set(kept)) == batches.count() > 1
+
+
 def test_scores(spark, documents):
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t, *_ in documents}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
