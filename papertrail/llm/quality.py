@@ -134,8 +134,8 @@ def _counts(rows: DataFrame, by: list[str]) -> list:
 def _best_threshold(rows: DataFrame, bins: dict[str, list[float]]) -> tuple[Threshold | None, float]:
     """The threshold whose side holds the most bad rows for its precision (Laplace-corrected).
 
-    It is set halfway to the next value seen, so that texts just past the
-    values of good documents are not rejected.
+    It is set halfway between the values seen on its two sides, so that texts
+    just past the values of good documents are not rejected.
     """
     pairs = [F.struct(F.lit(name).alias("name"), _bin(name, cuts).alias("bin")) for name, cuts in bins.items()]
     binned = rows.select("bad", F.explode(F.array(*pairs)).alias("f"))
@@ -151,9 +151,10 @@ def _best_threshold(rows: DataFrame, bins: dict[str, list[float]]) -> tuple[Thre
                 if score > best_score:
                     best, best_score = Threshold(name, above, cut), score
     if best is not None:
-        following = rows.agg(F.min(F.when(F.col(best.feature) > best.value, F.col(best.feature)))).first()[0]
-        if following is not None:
-            best = Threshold(best.feature, best.above, (best.value + following) / 2)
+        value, over = F.col(best.feature), F.col(best.feature) > best.value
+        below, following = rows.agg(F.max(F.when(~over, value)), F.min(F.when(over, value))).first()
+        if below is not None and following is not None:
+            best = Threshold(best.feature, best.above, (below + following) / 2)
     return best, best_score
 
 
@@ -162,23 +163,37 @@ def _precision(rows: DataFrame, rule: Rule) -> tuple[float, int]:
     return row[0] / max(row[1], 1), row[0]
 
 
+def _cuts(rows: DataFrame, cuts: int) -> dict[str, list[float]]:
+    """Values of each feature to try as thresholds: quantiles of all rows, and those of the bad rows with a place just below each.
+
+    A rare kind of bad document lies between two quantiles of all rows, but not of the bad ones.
+    """
+    steps = [i / cuts for i in range(cuts + 1)]
+    bad = {f"{name} bad": F.when(F.col("bad") == 1, F.col(name)) for name in FEATURES}
+    columns = {name: F.col(name) for name in FEATURES} | bad
+    marks = rows.agg(*[F.percentile_approx(c, steps, 10_000).alias(name) for name, c in columns.items()]).first()
+    out = {}
+    for name in FEATURES:
+        of_bad = marks[f"{name} bad"] or []
+        out[name] = sorted({*(marks[name] or []), *of_bad, *(x - abs(x) * 1e-9 for x in of_bad)})
+    return out
+
+
 def learn_rules(
-    labelled: DataFrame, max_rules: int = 8, max_thresholds: int = 3, min_precision: float = 0.9, cuts: int = 40
+    labelled: DataFrame, max_thresholds: int = 3, min_precision: float = 0.9, cuts: int = 40
 ) -> list[Rule]:
     """Rules that pick out bad documents, in the order they are to be tried.
 
     ``labelled`` has the counts of ``text_statistics`` and ``bad`` (1 or 0).
-    Thresholds are taken from ``cuts`` quantiles of each feature. Without
-    labelled rows, or without bad ones, the list is empty.
+    Thresholds are taken from ``cuts`` quantiles of each feature, computed anew
+    on the rows that no rule covers yet, and rules are added until one is not
+    confirmed. Without labelled rows, or without bad ones, the list is empty.
     """
     features = [F.expr(f"coalesce({how}, 0D)").alias(name) for name, how in FEATURES.items()]
     part = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     rows = reliable_checkpoint(labelled.select("bad", part.alias("prune"), *features))
-    steps = [i / cuts for i in range(cuts)]
-    marks = rows.agg(*[F.percentile_approx(name, steps, 10_000).alias(name) for name in FEATURES]).first()
-    bins = {name: sorted(set(marks[name] or [])) for name in FEATURES}
     rules: list[Rule] = []
-    while len(rules) < max_rules and all(bins.values()):
+    while all((bins := _cuts(rows, cuts)).values()):
         grow, prune = rows.filter(~F.col("prune")), rows.filter("prune")
         rule: Rule = ()
         score = 0.0

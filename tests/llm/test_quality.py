@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from papertrail.llm.quality import judge_quality, text_statistics
+from papertrail.llm.quality import COUNTS, judge_quality, learn_rules, text_statistics, verdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,6 +49,18 @@ def test_rules_hold_on_unlabelled_documents(spark):
     assert all(r.base_failed and not r.kept for r in got if r.doc_id >= 1000)
 
 
+def test_rare_junk_is_told_from_varied_good_documents(spark):
+    # Made-up counts: one document in a hundred has more symbols than any good one.
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        bad = int(i % 100 == 0)
+        rows.append((i, bad, 100, 1000, rng.randrange(400, 600) if bad else rng.randrange(300), 0, 0, 1, 0, rng.randrange(50)))
+    labelled = spark.createDataFrame(rows, ", ".join(f"{name} long" for name in ("doc_id", "bad", *COUNTS)))
+    judged = labelled.withColumn("rule", verdict(learn_rules(labelled)))
+    assert judged.filter("(bad = 1) != (rule is not null)").count() == 0
+
+
 def test_without_labels_only_the_base_rules_decide(spark):
     docs = spark.createDataFrame([(1, " ".join(map(str, range(60)))), (2, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
