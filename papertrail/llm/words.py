@@ -1,7 +1,9 @@
-"""What counts as a word everywhere in this package: a run of characters other than ASCII white space."""
+"""What counts as a word in this package: a run of characters other than ASCII white space, unless stated otherwise."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+_LETTERS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of letters and digits of a UTF-8 text, A to Z in lower case. All characters beyond ASCII count as letters."""
+    return _LETTERS.findall((text or b"").lower())
+
 
 def word_count(text: Column) -> Column:
     """Number of words as a long; a null text has none."""
