@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAF_ROWS = 64
+#: How often the two halves of a ball are drawn anew, each time by which half's mean a row is nearer to.
+HALVING_ROUNDS = 5
 #: More than the share that rounding can take from a sum of up to a million products of doubles.
 ROUNDING = 1e-9
 
@@ -86,10 +88,8 @@ class BallTree:
                 self.balls.append((first, end, 0))
                 continue
             self.balls.append((first, end, len(waiting)))
-            far = self._from_row(inside, squares, int(away.argmax()))
-            nearer = far - self._from_row(inside, squares, int(far.argmax()))
             middle = (first + end) // 2
-            order[first:end] = order[first:end][np.argpartition(nearer, middle - first)]
+            order[first:end] = order[first:end][self._halved(inside, int(away.argmax()), middle - first)]
             waiting += [(first, middle), (middle, end)]
         self.centres, self.radii = np.array(centres).T.copy(), np.array(radii)
         self.ids, self.rows = ids[order], rows.take(order)
@@ -98,8 +98,14 @@ class BallTree:
         """Squared distances from a point, rounded up."""
         return np.maximum(squares + square - 2 * rows.dot(point), 0) + ROUNDING * (squares + square)
 
-    def _from_row(self, rows: SparseRows, squares: np.ndarray, row: int) -> np.ndarray:
-        return self._distances(rows, squares, rows.take(np.array([row])).total(self.width), float(squares[row]))
+    def _halved(self, rows: SparseRows, far: int, middle: int) -> np.ndarray:
+        """Row numbers, the first ``middle`` of them more alike than a random half; ``far`` is an outlying row to start from."""
+        towards = rows.take(np.array([far])).total(self.width)
+        for _ in range(HALVING_ROUNDS):
+            split = np.argpartition(-rows.dot(towards), middle)
+            near, other = (rows.take(half).total(self.width) / len(half) for half in (split[:middle], split[middle:]))
+            towards = near - other
+        return split
 
     def search(self, query: np.ndarray, best: BestRows) -> None:
         """Add to ``best`` the rows with the largest sums over the columns that ``query`` lists, most promising ball first."""
