@@ -64,8 +64,9 @@ def serve(requests: DataFrame, counts: DataFrame) -> DataFrame:
 def served_links(requests: DataFrame, links: DataFrame) -> DataFrame:
     """``(request_id, seed_pmid, rank, target_pmid)``: each request's first n links by position.
 
-    The per-seed group limit is the largest n among the requests given (one
-    micro-batch), read as a single value.
+    Only links of the requested seeds are ranked. The per-seed group limit is
+    the largest n among the requests given (one micro-batch), read as a single
+    value.
     """
     reqs = requests.select(
         "request_id",
@@ -73,7 +74,7 @@ def served_links(requests: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce(F.col("max_links"), F.lit(DEFAULT_LINKS)).alias("n"),
     )
     largest = reqs.agg(F.max("n")).first()[0] or 0
-    top = ranked_links(links, largest)
+    top = ranked_links(links.join(reqs, "seed_pmid", "left_semi"), largest)
     return reqs.join(top, "seed_pmid").filter(F.col("rank") <= F.col("n")).select(
         "request_id", "seed_pmid", F.col("rank").cast("int"), "target_pmid"
     )

@@ -57,9 +57,9 @@ def test_fetched_documents_are_written_one_per_id(spark):
     docs = link_jobs.fetch_documents(spark, data_dir("sf0.01"))
     root = spark.conf.get("spark.checkpoint.dir")
     folders = sorted(glob.glob(os.path.join(root, "documents-*")), key=os.path.getmtime)
-    written = spark.read.text(folders[-1], wholetext=True)
-    got = {r.pmid: r.value.rstrip("\n") for r in written.select(F.col("pmid").cast("string"), "value").collect()}
-    assert got == {r.pmid: r.xml for r in docs.collect()}
+    written = spark.read.json(folders[-1])
+    assert {r.pmid: r.xml for r in written.collect()} == {r.pmid: r.xml for r in docs.collect()}
+    assert written.filter(F.col("folder") != link_jobs.document_folder(F.col("pmid"))).count() == 0
 
 
 def test_graph_build_files_are_consistent(spark, scratch_dir):
