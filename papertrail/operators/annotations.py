@@ -20,8 +20,6 @@ from papertrail.functions.text import WORD_SEPARATORS, words
 
 ACC = "interpro_annot_accession"
 DESC = "interpro_annot_description"
-#: What the ten answers of the annotation report read of a cleaned line.
-ANSWER_COLUMNS = ("protein_accession", "sequence_length", ACC, DESC, "go_terms", "length_feature")
 
 
 def clean_annotations(raw: DataFrame) -> DataFrame:

@@ -9,25 +9,25 @@ Nothing here collects an author's papers into one task to loop over them:
 
 * collaborator circles are ``(author, member)`` rows, and an edge is flagged
   by joining the cited paper's names to those rows on ``(author, member)``;
-* repeat collaboration collapses papers with the same co-author set into
-  weighted sets, pairs sets only through a shared co-author, splits hot
-  ``(author, co-author)`` groups, and counts each pair once at its smallest
-  shared co-author, so no pair list is de-duplicated;
+* repeat collaboration marks an author's papers in one bitmap a co-author and
+  counts the marks that each paper's co-authors have together, so no pair of
+  papers is ever listed;
 * h-indices come from per-author histograms of in-degree, whose size is
   bounded by the number of distinct degrees, not by the number of papers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
-from papertrail.functions.skew import DEFAULT_TARGET_ROWS, self_pairs
+from papertrail.functions.skew import hot_key_splits
 from papertrail.operators.graph import GRAPH_CTES, Graph, citation_tiers, with_tiers
+from papertrail.runtime import reliable_checkpoint
 
 
 def _clean(arr: Column) -> Column:
@@ -140,42 +140,68 @@ def blank_author_effect(rates: dict[str, DataFrame]) -> DataFrame:
 
 # ---- Repeat collaboration ----
 
-def repeat_collaboration(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Per first author with 2+ papers: pairs of papers sharing a co-author, as a share of all pairs.
+#: Papers of an author up to which one 64-bit word a co-author and 64 papers is the smaller bitmap.
+FEW_PAPERS = 1 << 12
+
+
+def _numbered_papers(g: Graph, few_papers: int) -> DataFrame:
+    """``(author, at, large, cos)``: every paper with a number among its first author's papers.
 
-    Papers of one author with the same set of co-authors are first collapsed
-    into one weighted set, so a team that publishes together many times is
-    one row, not many. Two papers of one set share a co-author whenever the
-    set is non-empty (``w * (w - 1) / 2`` pairs). Distinct sets are paired
-    only through a shared co-author (hot ``(author, co-author)`` groups split
-    across tasks), and a pair of sets is counted once, at its smallest shared
-    co-author, with weight ``w1 * w2``.
+    The papers of an author with very many are numbered in several parts, so
+    no task has to sort them all.
     """
-    papers = g.papers().select(
-        "author", F.array_sort(F.array_distinct(_clean(F.col("co_authors")))).alias("cos")
-    )
-    counts = papers.groupBy("author").agg(F.count(F.lit(1)).alias("papers")).filter(F.col("papers") >= 2)
-    sets = papers.groupBy("author", "cos").agg(F.count(F.lit(1)).alias("w")).withColumn(
-        "set_id", F.to_json(F.col("cos"))
-    )
-    within = sets.filter(F.size("cos") > 0).select("author", (F.col("w") * (F.col("w") - 1) / 2).alias("pairs"))
-    by_co = sets.select("author", "set_id", "cos", "w", F.explode("cos").alias("co"))
-    pairs = self_pairs(by_co, ["author", "co"], "set_id", ["cos", "w"], target_rows=target_rows)
-    first_shared = F.array_min(F.array_intersect(F.col("a_cos"), F.col("b_cos")))
-    across = pairs.filter(first_shared == F.col("co")).select(
-        "author", (F.col("a_w") * F.col("b_w")).alias("pairs")
+    cos = F.array_sort(F.array_distinct(_clean(F.col("co_authors"))))
+    papers = reliable_checkpoint(g.papers().select("author", "vertex", cos.alias("cos")))
+    parts = hot_key_splits(papers, ["author"], few_papers)
+    split = papers.join(parts, "author", "left").withColumn(
+        "part", F.pmod(F.xxhash64("vertex"), F.coalesce("__splits", F.lit(1))).cast("long")
     )
-    sharing = within.unionByName(across).groupBy("author").agg(
-        F.sum("pairs").cast("long").alias("sharing_pairs")
+    within = F.row_number().over(Window.partitionBy("author", "part").orderBy("vertex")) - 1
+    at = F.shiftleft("part", 32) + within
+    return split.select("author", at.alias("at"), F.col("__splits").isNotNull().alias("large"), "cos")
+
+
+def _sharing_papers(papers: DataFrame, block: Column, build: Column, merge: Callable, size: Callable) -> DataFrame:
+    """``(author, sharing)``: papers that share a co-author, summed over the author's papers; pairs count twice.
+
+    For each co-author a bitmap marks the author's papers with that name. The
+    bitmaps of a paper's co-authors together mark the papers that it shares
+    one with. Papers with the same co-authors are looked up once.
+    """
+    named = papers.select("author", "at", F.explode("cos").alias("co"))
+    held = named.groupBy("author", "co", block.alias("block")).agg(build.alias("bits"))
+    teams = papers.filter(F.size("cos") > 0).groupBy("author", "cos").agg(
+        F.min("at").alias("team"), F.count(F.lit(1)).alias("papers")
     )
+    asked = teams.select("author", "team", "papers", F.explode("cos").alias("co"))
+    met = asked.join(held, ["author", "co"]).groupBy("author", "team", "papers", "block").agg(merge("bits").alias("bits"))
+    # Every paper is marked itself, too; that is taken off once a team.
+    marked = met.groupBy("author").agg(F.sum(F.col("papers") * size("bits")).alias("marked"))
+    own = teams.groupBy("author").agg(F.sum("papers").alias("own"))
+    return marked.join(own, "author").select("author", (F.col("marked") - F.col("own")).alias("sharing"))
+
+
+def repeat_collaboration(g: Graph, few_papers: int = FEW_PAPERS) -> DataFrame:
+    """Per first author with 2+ papers: pairs of papers sharing a co-author, as a share of all pairs.
+
+    Pairs are counted in bitmaps and never listed, so the work grows with
+    papers times co-authors. Authors with more than ``few_papers`` papers use
+    Spark's bitmaps of 32,768 papers each, all others words of 64.
+    """
+    papers = reliable_checkpoint(_numbered_papers(g, few_papers))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").bitwiseAND(63).cast("int"))
+    sharing = _sharing_papers(papers.filter("not large"), F.shiftright("at", 6), F.bit_or(bit), F.bit_or, F.bit_count)
+    large = papers.filter("large")
+    if not large.isEmpty():
+        marks = F.bitmap_construct_agg(F.bitmap_bit_position("at"))
+        found = _sharing_papers(large, F.bitmap_bucket_number("at"), marks, F.bitmap_or_agg, F.bitmap_count)
+        sharing = sharing.unionByName(found)
     n = F.col("papers")
+    counts = papers.groupBy("author").agg(F.count(F.lit(1)).alias("papers")).filter(n >= 2)
+    pairs = F.coalesce(F.col("sharing") / 2, F.lit(0)).cast("long")
     return (
         counts.join(sharing, "author", "left")
-        .select(
-            "author",
-            "papers",
-            F.coalesce(F.col("sharing_pairs"), F.lit(0)).cast("long").alias("sharing_pairs"),
-        )
+        .select("author", "papers", pairs.alias("sharing_pairs"))
         .withColumn("pct", F.lit(100.0) * F.col("sharing_pairs") / (n * (n - 1) / F.lit(2.0)))
     )
 

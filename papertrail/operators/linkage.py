@@ -60,16 +60,19 @@ def match_keys(articles: DataFrame) -> DataFrame:
 
 
 def resolve_references(articles: DataFrame) -> DataFrame:
-    """Per free-text reference: the pmid of the matching stored article, or ``""``."""
+    """Per free-text reference: the pmid of the matching stored article, or ``""``.
+
+    References without an author or a title match nothing. There may be very
+    many of them, so they are left out of the join, where they would all meet
+    in one task, and added afterwards.
+    """
+    position = ("source_file", "file_row", "pmid", "ref_pos")
     refs = reference_positions(articles).withColumn("norm_title", normalise_title(F.col("ref_title")))
+    usable = F.coalesce((F.col("ref_author") != "") & F.col("norm_title").isNotNull(), F.lit(False))
     keys = match_keys(articles).withColumnRenamed("author", "ref_author")
-    return refs.join(keys, ["ref_author", "norm_title"], "left").select(
-        "source_file",
-        "file_row",
-        "pmid",
-        "ref_pos",
-        F.coalesce(F.col("match"), F.lit("")).alias("resolved_pmid"),
-    )
+    matched = refs.filter(usable).join(keys, ["ref_author", "norm_title"], "left")
+    found = matched.select(*position, F.coalesce(F.col("match"), F.lit("")).alias("resolved_pmid"))
+    return found.union(refs.filter(~usable).select(*position, F.lit("").alias("resolved_pmid")))
 
 
 def with_resolved_ids(articles: DataFrame, resolved: DataFrame) -> DataFrame:

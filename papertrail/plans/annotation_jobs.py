@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertrail.operators import annotations as ops
+from papertrail.operators.annotation_report import annotation_answers, summarise_lines
 from papertrail.operators.domains import domain_architecture
 from papertrail.plans.explain import plan_text
-from papertrail.runtime import fresh_dir
+from papertrail.runtime import fresh_dir, reliable_checkpoint
 from papertrail.tables import load_table
 
 
@@ -114,68 +116,28 @@ def protein_domain_architecture(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- The ten-question report ----
 
-def _scalar(question: int, df: DataFrame, col: str) -> DataFrame:
-    return df.select(
-        F.lit(question).alias("question"),
-        F.lit(1).alias("rank"),
-        F.lit("").alias("item"),
-        F.col(col).cast("double").alias("value"),
-    )
-
-
-def _ranked(question: int, df: DataFrame, item: str, value: str) -> DataFrame:
-    return df.select(
-        F.lit(question).alias("question"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col(item).alias("item"),
-        F.col(value).cast("double").alias("value"),
-    )
-
-
-def annotation_answers(ann: DataFrame) -> list[DataFrame]:
-    """The ten answers as frames with columns (question, rank, item, value)."""
-    return [
-        _scalar(1, ops.distinct_annotations(ann), "n"),
-        _scalar(2, ops.annotations_per_protein(ann), "mean_annotations"),
-        _ranked(3, ops.top_go_terms(ann, k=1), "term", "weighted_count"),
-        _scalar(4, ops.mean_feature_size(ann), "mean_of_means"),
-        _ranked(5, ops.top_features(ann, k=10), "accession", "count"),
-        _ranked(6, ops.top_large_features(ann, k=10), "accession", "count"),
-        _ranked(7, ops.top_words(ann, k=10), "word", "count"),
-        _ranked(8, ops.rarest_words(ann, k=10), "word", "count"),
-        _ranked(9, ops.top_large_feature_words(ann, k=10), "word", "count"),
-        _scalar(10, ops.length_count_correlation(ann), "r"),
-    ]
-
-
 def write_annotation_report(ann: DataFrame, out: str) -> str:
-    """Compute the ten answers once, write them as Parquet and as CSV with each plan.
+    """Write the ten answers as Parquet, and as CSV with each question's plan. Returns the Parquet path.
 
-    The columns that the answers need are persisted for the ten passes. Returns the Parquet path.
+    A plan has two parts: the answer's own, and the pass over all lines that it shares with the others.
     """
     spark = ann.sparkSession
-    ann = ann.select(*ops.ANSWER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        answers = annotation_answers(ann)
-        plans = [plan_text(a) for a in answers]
-        report = answers[0]
-        for a in answers[1:]:
-            report = report.unionByName(a)
-        report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/table")
-        typed = spark.read.parquet(f"{out}/table")
-        plan_rows = spark.createDataFrame(
-            [(i + 1, p) for i, p in enumerate(plans)], "question int, plan string"
-        )
-        (
-            typed.join(F.broadcast(plan_rows), "question", "left")
-            .orderBy("question", "rank")
-            .coalesce(1)
-            .write.option("header", "true")
-            .option("escape", '"')
-            .csv(f"{out}/csv")
-        )
-    finally:
-        ann.unpersist()
+    counted = summarise_lines(ann)
+    answers = annotation_answers(reliable_checkpoint(counted))
+    shared = plan_text(counted)
+    reduce(DataFrame.unionByName, answers).coalesce(1).write.mode("errorifexists").parquet(f"{out}/table")
+    typed = spark.read.parquet(f"{out}/table")
+    plan_rows = spark.createDataFrame(
+        [(i, f"{plan_text(answer)}\n{shared}") for i, answer in enumerate(answers, 1)], "question int, plan string"
+    )
+    (
+        typed.join(F.broadcast(plan_rows), "question", "left")
+        .orderBy("question", "rank")
+        .coalesce(1)
+        .write.option("header", "true")
+        .option("escape", '"')
+        .csv(f"{out}/csv")
+    )
     return f"{out}/table"
 
 

@@ -166,7 +166,7 @@ def test_repeat_collaboration_split_matches_unsplit(spark):
         rows.append(_article(str(i + 1), "W", co, [], "eng", 2000, [], "no-ref"))
     g = gr.build_graph(spark.createDataFrame(rows, STORED_ARTICLE_SCHEMA))
     plain = bib.repeat_collaboration(g).collect()
-    split = bib.repeat_collaboration(g, target_rows=3).collect()
+    split = bib.repeat_collaboration(g, few_papers=3).collect()
     assert plain == split
     papers = [set(r[4]) for r in rows]
     sharing = sum(1 for a in range(40) for b in range(a + 1, 40) if papers[a] & papers[b])

@@ -45,8 +45,8 @@ def test_hot_author_and_hot_paper_stay_exact(spark):
 
     hot = [set(r[4]) for r in rows if r[2] == "Hot"]
     sharing = sum(1 for a, b in itertools.combinations(hot, 2) if a & b)
-    for target_rows in (40, 20_000):
-        got = {r.author: r for r in bib.repeat_collaboration(g, target_rows=target_rows).collect()}
+    for few_papers in (40, 20_000):
+        got = {r.author: r for r in bib.repeat_collaboration(g, few_papers=few_papers).collect()}
         assert (got["Hot"].papers, got["Hot"].sharing_pairs) == (len(hot), sharing)
 
     circle = {"Hot"} | set().union(*hot)
