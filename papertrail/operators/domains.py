@@ -1,11 +1,15 @@
-"""Domain architecture of proteins: overlapping matches merged, then read along the sequence."""
+"""Domains of proteins: overlapping matches merged and read along the sequence, and domains that occur together."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.operators.annotations import ACC
+from papertrail.runtime import reliable_checkpoint
 
 
 def protein_domains(ann: DataFrame) -> DataFrame:
@@ -57,3 +61,31 @@ def domain_architecture(ann: DataFrame) -> DataFrame:
         .withColumn("coverage", F.when(F.col("length") != 0, F.col("covered") / F.col("length")))
         .drop("length")
     )
+
+
+def common_combinations(ann: DataFrame, min_share: float = 0.001, min_proteins: int = 3) -> DataFrame:
+    """``(accessions, proteins, share, lift)``: sets of two or more accessions that many proteins contain.
+
+    ``ann`` is a cleaned annotation table. A set is common if at least
+    ``min_share`` of all proteins, and at least ``min_proteins``, contain it.
+    Sets to which an accession can be added without losing a protein are left
+    out. ``lift`` is how much more often the set occurs than by chance.
+    """
+    proteins = reliable_checkpoint(ann.groupBy("protein_accession").agg(F.collect_set(ACC).alias("accessions")))
+    total = proteins.count()
+    least = max(min_proteins, math.ceil(min_share * total - 1e-9))
+    # Half a protein less, so that rounding in the share cannot raise the limit.
+    mined = FPGrowth(itemsCol="accessions", minSupport=min((least - 0.5) / max(total, 1), 1.0)).fit(proteins)
+    sets = reliable_checkpoint(mined.freqItemsets.select(F.array_sort("items").alias("accessions"), F.col("freq").alias("proteins")))
+    smaller = F.transform("accessions", lambda a: F.array_remove("accessions", a))
+    covered = sets.select(F.explode(smaller).alias("accessions"), "proteins").distinct()
+    whole = sets.filter(F.size("accessions") > 1).join(covered, ["accessions", "proteins"], "left_anti")
+    single = sets.filter(F.size("accessions") == 1).select(F.col("accessions")[0].alias("accession"), F.col("proteins").alias("own"))
+    chance = (
+        whole.select("accessions", "proteins", F.explode("accessions").alias("accession"))
+        .join(single, "accession")
+        .groupBy("accessions", "proteins")
+        .agg(F.product(F.col("own") / F.lit(total)).alias("chance"))
+    )
+    share = F.col("proteins") / F.lit(total)
+    return chance.select("accessions", "proteins", share.alias("share"), (share / F.col("chance")).alias("lift"))

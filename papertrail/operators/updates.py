@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from papertrail.functions.text import strip_white_space
 from papertrail.operators import medline as md
+from papertrail.runtime import reliable_checkpoint
 from papertrail.schemas import UPDATE_RECORD_SCHEMA
 
 DELETE_ROOT = "DeleteCitation"
@@ -48,3 +49,22 @@ def replay_updates(parsed: DataFrame) -> DataFrame:
             F.coalesce(F.col("removed") > F.col("last"), F.lit(False)).alias("deleted"),
         )
     )
+
+
+def citations_of_deleted(parsed: DataFrame) -> DataFrame:
+    """``(pmid, cited_pmid, record_id, deleted_by)``: current articles whose last record cites a deleted id.
+
+    ``parsed`` comes from ``parsed_updates``. ``deleted_by`` is the deletion
+    that took effect: the first one after the id's last article record, or the
+    first of all for an id without any.
+    """
+    place = F.struct("file_name", "record_pos", "record_id")
+    records = parsed.filter(F.col("is_article") & (F.col("pmid") != ""))
+    last = records.groupBy("pmid").agg(F.max(place).alias("last"), F.max_by("ref_ids", place).alias("ref_ids"))
+    removals = parsed.select(F.explode("deleted_pmids").alias("pmid"), place.alias("removed"))
+    in_force = removals.join(last.select("pmid", "last"), "pmid", "left").filter("last is null or removed > last")
+    deleted = reliable_checkpoint(in_force.groupBy("pmid").agg(F.min("removed").alias("removed")))
+    current = last.join(deleted, "pmid", "left_anti")
+    cited = current.select("pmid", "last.record_id", F.explode(F.array_distinct("ref_ids")).alias("cited_pmid"))
+    by = deleted.select(F.col("pmid").alias("cited_pmid"), F.col("removed.record_id").alias("deleted_by"))
+    return cited.join(by, "cited_pmid").select("pmid", "cited_pmid", "record_id", "deleted_by")

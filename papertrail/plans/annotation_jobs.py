@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from papertrail.operators import annotations as ops
 from papertrail.operators.annotation_report import annotation_answers, summarise_lines
-from papertrail.operators.domains import domain_architecture
+from papertrail.operators.domains import common_combinations, domain_architecture
 from papertrail.plans.explain import plan_text
 from papertrail.runtime import fresh_dir, reliable_checkpoint
 from papertrail.tables import load_table
@@ -114,6 +114,11 @@ def protein_domain_architecture(spark: SparkSession, folder: str) -> DataFrame:
     return domain_architecture(_clean(spark, folder))
 
 
+def common_domain_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of domains that often occur together in one protein."""
+    return common_combinations(_clean(spark, folder))
+
+
 # ---- The ten-question report ----
 
 def write_annotation_report(ann: DataFrame, out: str) -> str:

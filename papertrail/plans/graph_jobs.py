@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from papertrail.operators import articles as art
 from papertrail.operators import graph as gr
-from papertrail.operators import influence
+from papertrail.operators import influence, structure, trends
 from papertrail.runtime import fresh_dir, reliable_checkpoint
 from papertrail.sources import graph_files
 from papertrail.tables import load_table
@@ -148,6 +148,26 @@ def adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def citation_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep inside the citation graph each paper lies."""
+    return structure.citation_core(_stored_graph(spark, folder))
+
+
+def citation_main_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of all citation paths through time that use each citation."""
+    return structure.main_paths(_articles(spark, folder))
+
+
+def keyword_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The years in which each keyword was unusually frequent."""
+    return trends.keyword_bursts(_articles(spark, folder))
+
+
+def journal_impact_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every journal's two-year impact factor for each year."""
+    return trends.journal_impact_factors(_articles(spark, folder))
+
+
 def flagship(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most cited papers of the stored article table."""
     return gr.most_cited_papers(_graph(spark, folder), k=10).orderBy("rank")

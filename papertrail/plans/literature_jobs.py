@@ -16,6 +16,7 @@ from papertrail.operators import articles as art
 from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
 from papertrail.operators import linkage as lnk
+from papertrail.operators.fuzzy_references import resolve_similar_references
 from papertrail.operators.reports import literature_answers
 from papertrail.runtime import fresh_dir, reliable_checkpoint
 from papertrail.sources import article_files, graph_files
@@ -91,6 +92,15 @@ def resolve_text_references(spark: SparkSession, folder: str) -> DataFrame:
     return resolved
 
 
+def fuzzy_reference_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text references resolved exactly or by a similar title; also writes the article table with resolved id lists."""
+    articles = _articles(spark, folder)
+    resolved = reliable_checkpoint(resolve_similar_references(articles))
+    out = fresh_dir(spark, "resolved-articles")
+    article_files.write_articles(lnk.with_resolved_ids(articles, resolved), out, "parquet")
+    return resolved
+
+
 def sample_seed_articles(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible sample of 2000 ``pmid``-type articles by seeded hash order."""
     return lnk.sample_seeds(_articles(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)

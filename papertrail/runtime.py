@@ -57,3 +57,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "stored")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Rounds:
+    """Stores the state of an iteration round by round, and deletes each round's table once the next one is stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._last = spark, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = fresh_dir(self._spark, "round")
+        df.write.parquet(path)
+        if self._last is not None:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._last)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._last = path
+        return self._spark.read.parquet(path)
