@@ -1,13 +1,14 @@
-"""Benchmark decontamination: documents that hold a benchmark item, word for word or slightly edited.
+"""Benchmark decontamination: documents that hold a benchmark item, word for word or edited.
 
-Each item, and the item-sized window at every word of every document, is
-embedded by a random walk over its words (the CGK embedding): at each step the
-walk emits the current word and a random bit of that word says whether to move
-on. Two texts a few edits apart fall back into step, so edit distance becomes
-Hamming distance. Bit-sampling LSH then compares a few sampled steps of the
-walk; it is repeated with other walks until an item at the edit limit is found
-with the wanted recall. Every hit is checked by exact edit distance over
-characters, so the result has no false matches.
+Texts are compared as plain letters: lower case, words with one space between
+them. From each word of an item, and of every document, a random walk (the CGK
+embedding) reads on: at each step it emits the current character, and a random
+bit of that character and step says whether to move on. Two texts a few edits
+apart fall back into step, so edit distance becomes Hamming distance.
+Bit-sampling LSH then compares a few sampled steps, again and again with other
+walks. Where several walks of an item agree with a document, as far apart there
+as in the item, an item-sized window is checked by exact edit distance, so the
+result has no false matches.
 
 The benchmark is the query set: it goes to the tasks in blocks of bounded
 size, each compared with all documents, and no document is shuffled.
@@ -17,45 +18,101 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm.hashing import WordHasher, Words, mix
+from papertrail.llm.hashing import mix
 from papertrail.tables import load_table
 
 _U = np.uint64
 
 #: Characters of benchmark text sent to the tasks at once.
 BLOCK_CHARS = 8 << 20
-#: Items with fewer words are left out: any text would hold them.
-MIN_WORDS = 5
-#: Steps of a walk by the words an item must have, longest first, and how many of the steps are compared.
-WALKS = ((12, 8), (MIN_WORDS, 4))
-SAMPLED = 4
 
 
-def walk_keys(hashes: np.ndarray, steps: int, repeat: int) -> tuple[np.ndarray, np.ndarray]:
-    """One LSH key for the walk from every word, and the words that each walk compares, one row a sample.
+@dataclass(frozen=True)
+class Walks:
+    """How items with at least ``least`` words are looked up.
 
-    A walk that has to compare every step moves on at every step. Walks that
-    start near a text's end run on into the next text; no item has their keys.
+    A walk has ``steps`` steps, of which a key compares ``sampled``. A match
+    needs one agreeing walk for every ``for_one`` of the item's, and two at
+    least. With the given ``repeats`` that finds over nine in ten copies with
+    a fifth of their characters edited.
     """
-    rng = np.random.default_rng([steps, repeat])
-    compared = {0, *rng.choice(np.arange(1, steps), min(SAMPLED, steps) - 1, replace=False).tolist()}
-    coins = mix(hashes ^ _U(int(rng.integers(1 << 63)))) if steps > SAMPLED else np.full(len(hashes), ~_U(0))
-    padded, at = np.append(hashes, np.zeros(steps, _U)), np.arange(len(hashes), dtype=np.int32)
-    key, seen, moves = np.zeros(len(hashes), _U), [], np.zeros(len(padded), np.int32)
-    for step in range(max(compared) + 1):
+
+    least: int
+    steps: int
+    sampled: int
+    for_one: int
+    repeats: int
+
+
+#: Longest items first. Items with too few words for any are compared with every place of every text.
+WALKS = (Walks(14, 12, 7, 8, 5), Walks(8, 10, 6, 5, 8))
+#: Characters of the runs that tell most unlike texts apart without working out their distance.
+RUN = 4
+#: Bytes by which edits may move two walks of one item against each other.
+NEAR = 16
+#: Bytes of text that are worked on at once; a longer text is one piece.
+_CHUNK = 1 << 20
+_SPACE = 0x20
+
+
+def _plain_bytes() -> np.ndarray:
+    """For each byte what it counts as: letters in lower case, digits and bytes beyond ASCII as they are, others as space."""
+    return np.array([b if b >= 128 or chr(b).isalnum() else _SPACE for b in bytes(range(256)).lower()], np.uint8)
+
+
+_PLAIN = _plain_bytes()
+
+
+@dataclass(frozen=True)
+class PlainTexts:
+    """Texts as plain letters, one after the other: text ``i`` is ``data[first[i] : first[i + 1]]`` and ends with a space."""
+
+    data: np.ndarray
+    first: np.ndarray
+
+    @staticmethod
+    def of(texts: list[bytes]) -> PlainTexts:
+        data = _PLAIN[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        keep = data != _SPACE
+        # The space after a word stays, and the last one of each text.
+        keep[1:] |= keep[:-1].copy()
+        keep[ends - 1] = True
+        return PlainTexts(data[keep], np.concatenate(([0], np.cumsum(keep)[ends - 1])))
+
+    def starts(self) -> np.ndarray:
+        """Where words start. Scripts without spaces have one at every character."""
+        opens = np.ones(len(self.data), bool)
+        opens[1:] = self.data[:-1] == _SPACE
+        return np.flatnonzero((opens | (self.data >= 0xE3)) & (self.data != _SPACE))
+
+    def text(self, first: int, end: int) -> str:
+        return self.data[max(first, 0) : end].tobytes().decode("utf-8", "ignore").strip()
+
+
+def walk_keys(data: np.ndarray, starts: np.ndarray, walks: Walks, repeat: int) -> np.ndarray:
+    """One LSH key for the walk from every start. Past the end of the data there is only space."""
+    rng, last = np.random.default_rng(repeat), walks.steps - 1
+    compared = {0, last, *rng.choice(np.arange(1, last), walks.sampled - 2, replace=False).tolist()}
+    coins = rng.integers(0, 2, (walks.steps, 256), np.int32)
+    padded, at = np.append(data, np.full(walks.steps, _SPACE, np.uint8)), starts.astype(np.int32)
+    key = np.zeros(len(starts), _U)
+    for step in range(walks.steps):
+        seen = padded[at]
         if step in compared:
-            key = key * _U(0x9E3779B97F4A7C15) + padded[at]
-            seen.append(at)
-        moves[: len(hashes)] = (coins >> _U(step)) & _U(1)
-        at = at + moves[at]
-    return mix(key), np.array(seen)
+            key = key * _U(257) + seen
+            # No character is compared twice.
+            at = at + 1
+        else:
+            at = at + coins[step][seen]
+    return mix(key)
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -76,85 +133,117 @@ def edit_distance_within(item: str, text: str) -> int:
     return best
 
 
-@dataclass
+def runs_of(text: str) -> list[str]:
+    """All runs of ``RUN`` characters."""
+    return [text[i : i + RUN] for i in range(len(text) - RUN + 1)]
+
+
 class ItemIndex:
-    """The LSH keys of a block of benchmark items."""
+    """The LSH keys of a block of benchmark items, and what is needed to check a match."""
 
-    items: list[tuple[int, str]]
-    max_edit_share: float
-    repeats: int
-    texts: dict[int, str] = field(default_factory=dict)
-    sizes: dict[int, int] = field(default_factory=dict)
-    keys: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.hasher = WordHasher(fold_case=True, letters_only=True)
-        for words in self.hasher.words(pa.array([text for _, text in self.items], pa.string())):
-            for steps in {s for _, s in WALKS}:
-                for repeat in range(self.repeats):
-                    keys, seen = walk_keys(words.hashes, steps, repeat)
-                    # Walks that compare one word twice would match wherever a few common words stand.
-                    varied = (np.diff(seen, axis=0) > 0).all(axis=0)
-                    self._add(words, keys.tolist(), varied, steps, repeat)
-        self.sorted = {k: np.array(sorted(v), _U) for k, v in self.keys.items()}
-        self.low = {k: np.bincount((v & _U(0xFFFFF)).astype(np.int64), minlength=1 << 20) > 0 for k, v in self.sorted.items()}
-
-    def _add(self, words: Words, keys: list[int], varied: np.ndarray, steps: int, repeat: int) -> None:
-        for i, row in enumerate(words.rows):
-            first, end = int(words.first[i]), int(words.first[i + 1])
-            if next((s for least, s in WALKS if end - first >= least), None) != steps:
-                continue
-            number = row
-            self.texts[number], self.sizes[number] = normal_text(words, first, end), end - first
-            for at in range(first, end - steps + 1):
-                if varied[at]:
-                    self.keys.setdefault((steps, repeat), {}).setdefault(keys[at], []).append((number, at - first))
-
-    def matches(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """``(row, item, edits, characters of the item)`` for every text of the column that holds an item."""
-        for words in self.hasher.words(column):
-            near: set[tuple[int, int, int]] = set()
-            for (steps, repeat), known in self.sorted.items():
-                keys, _ = walk_keys(words.hashes, steps, repeat)
-                maybe = np.flatnonzero(self.low[steps, repeat][(keys & _U(0xFFFFF)).astype(np.int64)])
-                for at in maybe[np.isin(keys[maybe], known)].tolist():
-                    row = int(np.searchsorted(words.first, at, "right")) - 1
-                    near |= {(row, n, (at - o) // 8) for n, o in self.keys[steps, repeat][int(keys[at])]}
-            yield from self._verified(words, near)
-
-    def _verified(self, words: Words, near: set[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    def __init__(self, items: list[tuple[int | None, str]], max_edit_share: float) -> None:
+        self.ids = [i for i, _ in items]
+        plain = PlainTexts.of([text.encode() for _, text in items])
+        self.texts = [plain.text(*span) for span in zip(plain.first[:-1], plain.first[1:], strict=True)]
+        self.sizes, self.runs = np.diff(plain.first), [runs_of(t) for t in self.texts]
+        self.allowed = [int(max_edit_share * len(t)) for t in self.texts]
+        starts = plain.starts()
+        owner = np.searchsorted(plain.first, starts, "right") - 1
+        words = np.bincount(owner, minlength=len(items))
+        self.short = [n for n, t in enumerate(self.texts) if t and words[n] < WALKS[-1].least]
+        self.agreeing, self.tables, above = np.full(len(items), 2), [], np.inf
+        for walks in WALKS:
+            chosen = (words >= walks.least) & (words < above)
+            self.agreeing[chosen] = np.maximum(2, words[chosen] // walks.for_one)
+            self.tables += [self._table(plain, starts[chosen[owner]], walks, r) for r in range(walks.repeats) if chosen.any()]
+            above = walks.least
+
+    def _table(self, plain: PlainTexts, starts: np.ndarray, walks: Walks, repeat: int) -> tuple:
+        """Sorted keys, the item and the place in it of each, and which values their low bits have."""
+        keys = walk_keys(plain.data, starts, walks, repeat)
+        owner, order = np.searchsorted(plain.first, starts, "right") - 1, np.argsort(keys, kind="stable")
+        low = np.zeros(1 << 20, bool)
+        low[(keys & _U(0xFFFFF)).astype(np.int64)] = True
+        return walks, repeat, keys[order], owner[order], (starts - plain.first[owner])[order], low
+
+    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, edits)`` for every text that holds an item."""
+        plain = PlainTexts.of(texts)
+        near = self._near(plain) if self.tables else []
         best: dict[tuple[int, int], int] = {}
-        for row, number, about in sorted(near):
-            item, size = self.texts[number], self.sizes[number]
-            allowed, slack = int(self.max_edit_share * len(item)), size // 2 + 8
-            if best.get((row, number), allowed + 1) == 0:
+        checked: dict[tuple[int, int], int] = {}
+        for row, item, place in near:
+            # Places come in order; one that the last window took in needs no window of its own.
+            if best.get((row, item)) == 0 or place <= checked.get((row, item), -1):
                 continue
-            first = max(int(words.first[row]), about * 8 - slack)
-            end = min(int(words.first[row + 1]), about * 8 + 8 + size + slack)
-            edits = edit_distance_within(item, normal_text(words, first, end))
-            if edits <= allowed:
-                best[row, number] = min(edits, best.get((row, number), edits))
-        for (row, number), edits in best.items():
-            yield words.rows[row], self.items[number][0], edits, len(self.texts[number])
+            slack = self.allowed[item] + NEAR
+            checked[row, item] = place + NEAR // 2
+            first, end = max(place - slack, plain.first[row]), min(place + self.sizes[item] + slack, plain.first[row + 1])
+            self._check(best, row, item, plain.text(first, end))
+        for row in range(len(texts)) if self.short else ():
+            text = plain.text(*plain.first[row : row + 2])
+            for item in self.short:
+                self._check(best, row, item, text)
+        yield from ((row, item, edits) for (row, item), edits in best.items())
+
+    def _check(self, best: dict[tuple[int, int], int], row: int, item: int, text: str) -> None:
+        # Each edit spoils at most RUN runs of the item; the others must be in the text.
+        runs, there = self.runs[item], set(runs_of(text))
+        if sum(map(there.__contains__, runs)) < len(runs) - RUN * self.allowed[item]:
+            return
+        edits = edit_distance_within(self.texts[item], text)
+        if edits <= self.allowed[item]:
+            best[row, item] = min(edits, best.get((row, item), edits))
+
+    def _near(self, plain: PlainTexts) -> list[tuple[int, int, int]]:
+        """``(text, item, where the item would start)`` for all places where enough walks agree with the item's."""
+        starts, hits = plain.starts(), []
+        for walks, repeat, known, owner, offset, low in self.tables:
+            keys = walk_keys(plain.data, starts, walks, repeat)
+            maybe = np.flatnonzero(low[(keys & _U(0xFFFFF)).astype(np.int64)])
+            first, end = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
+            count = end - first
+            which = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            at = np.repeat(starts[maybe], count)
+            hits.append(np.stack([np.searchsorted(plain.first, at, "right") - 1, owner[which], at - offset[which], at]))
+        # A walk that agrees in several repeats counts once.
+        row, item, place, at = found = np.concatenate(hits, axis=1)
+        row, item, place, at = found[:, np.lexsort((at, place, item, row))]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (place[1:] != place[:-1]) | (at[1:] != at[:-1])
+        row, item, place = row[new], item[new], place[new]
+        here = np.arange(len(row))
+        last = here + self.agreeing[item] - 1
+        here, last = here[last < len(row)], last[last < len(row)]
+        near = here[(row[last] == row[here]) & (item[last] == item[here]) & (place[last] - place[here] <= NEAR)]
+        return list(zip(row[near].tolist(), item[near].tolist(), place[near].tolist(), strict=True))
 
 
-def normal_text(words: Words, first: int, end: int) -> str:
-    """Words in lower case, joined by single spaces."""
-    data = words.data
-    parts = [data[a:b].tobytes() for a, b in zip(words.starts[first:end].tolist(), words.ends[first:end].tolist(), strict=True)]
-    return b" ".join(parts).lower().decode("utf-8", "replace")
+def _chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a column in pieces of about a megabyte, each with the number of its first row. Nulls are empty."""
+    first, texts, held = 0, [], 0
+    for row, text in enumerate(column.cast(pa.binary())):
+        texts.append(text.as_py() or b"")
+        held += len(texts[-1])
+        if held >= _CHUNK:
+            yield first, texts
+            first, texts, held = row + 1, [], 0
+    if texts:
+        yield first, texts
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2, repeats: int = 4) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2) -> DataFrame:
     """``(doc_id, item_id, edits, item_chars)``: the documents that hold a benchmark item.
 
     An item is held if at most ``max_edit_share`` of its characters must be
     edited to turn it into some part of the document; case, punctuation and
-    white space do not count. ``repeats`` walks per window size give the
-    recall: each misses an edited copy independently. Null texts hold nothing;
-    null items and items under ``MIN_WORDS`` words are held by nothing. Rows
-    that repeat a ``doc_id`` are searched each; the result has one row per
-    document and item.
+    white space do not count. Items of eight words or more are looked up by
+    random walks (see ``Walks`` for what these find). Shorter ones are searched
+    for without loss, which takes much longer; an item of a word or two is in
+    most texts, so leave such items out of a benchmark. Null texts hold
+    nothing; items that are null or have no letters are held by nothing. A null
+    ``item_id`` or ``doc_id`` stays null. Rows that repeat a ``doc_id`` are
+    searched each; the result has one row per document and item.
     """
     spark = docs.sparkSession
     texts = benchmark.filter("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
@@ -164,13 +253,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = texts.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(sorted((r.item_id if r.item_id is not None else -1, r.text) for r in rows))
+        shared = spark.sparkContext.broadcast([(r.item_id, r.text) for r in rows])
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value, max_edit_share, repeats)
+            index = ItemIndex(shared.value, max_edit_share)
             for batch in batches:
-                ids = batch.column(0).to_pylist()
-                hits = [(ids[row], item, edits, size) for row, item, edits, size in index.matches(batch.column(1))]
+                ids, hits = batch.column(0).to_pylist(), []
+                for first, texts in _chunks(batch.column(1)):
+                    hits += [(ids[first + row], index.ids[n], edits, len(index.texts[n])) for row, n, edits in index.matches(texts)]
                 columns = list(zip(*hits, strict=True)) or [[]] * 4
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
                 arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]

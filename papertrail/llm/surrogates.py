@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -50,24 +51,46 @@ _PARTICLE = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|zu
 _NAME = rf"{_PARTICLE}*[{CAPITALS}][^\W\d_]*(?:['’-][{CAPITALS}][^\W\d_]*)*"
 #: Only after a single letter does a full stop not end the name.
 _INITIAL = r"(?:(?<![^\W\d_]{2})\.)?"
-_TITLE = r"(?:Mrs?|Ms|Dr|Herr|Frau|Mme|Sra?)\b\.?\s"
+#: English, German, French and Spanish titles.
+TITLES = (
+    *("Mr", "Mrs", "Ms", "Miss", "Mister", "Sir", "Lady", "Lord", "Dame", "Dr", "Doctor", "Prof", "Professor", "Rev", "Reverend"),
+    *("Herr", "Herrn", "Frau", "Doktor", "Professorin", "Mme", "Mlle", "Madame", "Mademoiselle", "Monsieur", "Docteur", "Professeur"),
+    *("Sr", "Sra", "Srta", "Señor", "Señora", "Señorita", "Doctora", "Profesor", "Profesora"),
+)
+_TITLE = rf"(?:{'|'.join(TITLES)})\b\.?\s"
+#: Common given names in the same languages. One with another name after it is a person without a title.
+GIVEN_NAMES = (
+    *("Alexander", "Alice", "Amelia", "Andrea", "Andrew", "Anna", "Anne", "Antonio", "Barbara", "Carlos", "Carmen", "Caroline"),
+    *("Catherine", "Charles", "Charlotte", "Christian", "Christina", "Clara", "Claire", "Daniel", "David", "Diego", "Elena", "Elizabeth"),
+    *("Emily", "Emma", "Eric", "Eva", "Felix", "Fernando", "Francisco", "Frank", "François", "Friedrich", "Gabriel", "George"),
+    *("Hannah", "Hans", "Heinrich", "Helen", "Henry", "Isabel", "Jack", "Jacques", "James", "Javier", "Jean", "Jennifer"),
+    *("Johann", "Johannes", "John", "Jonas", "José", "Joseph", "Juan", "Julia", "Karl", "Katharina", "Klaus", "Laura"),
+    *("Linda", "Louis", "Lucía", "Luis", "Lukas", "Manuel", "Margaret", "Maria", "María", "Marie", "Mark", "Martin"),
+    *("Mary", "Michael", "Miguel", "Monika", "Nicolas", "Olivia", "Pablo", "Patricia", "Paul", "Pedro", "Peter", "Philippe"),
+    *("Pierre", "Rachel", "Rafael", "Richard", "Robert", "Sabine", "Sarah", "Sofia", "Sophie", "Stefan", "Susan", "Thomas"),
+    *("Ursula", "Victoria", "William", "Wolfgang"),
+)
 
 #: An e-mail address is found from its @ sign, a person from a title.
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 LOCAL = re.compile(r"[\w.+-]+\Z")
 PERSON = re.compile(rf"{_TITLE}(?:{_TITLE})*({_NAME}(?:{_INITIAL}[ \u00a0]{_NAME}){{0,3}})")
 
+NAMED = re.compile(rf"\b(?=[{CAPITALS}])((?:{'|'.join(GIVEN_NAMES)})(?:{_INITIAL}[ \u00a0]{_NAME}){{1,3}})")
+
 #: Everything else holds digits, and is looked for only near them.
 #: A phone number abroad has its country code and 8 to 15 digits in groups of any size.
 DIGIT = re.compile("[0-9]+")
 _ABROAD = r"(?:\+|(?<![\w.,+-])00)(?:[17](?:[ .()/-]{0,3}\d){10}|[2-689]\d(?:[ .()/-]{0,3}\d){6,13})(?!\d)"
-COUNTRY = re.compile(r"(?:\+|00)(?:\d{1,3}(?=[ .(/-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|")
+#: At home it has an area code that begins with a zero.
+_AT_HOME = r"(?<![\w.,/+-])\(?0[1-9]\d{1,3}\)?[ /-]{1,2}\d{5,8}(?![\d.,/-]?\d)"
+COUNTRY = re.compile(r"(?:\+|00)(?:\d{1,3}(?=[ .(/-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|\(?0(?=[1-9])|")
 NEAR = 130
 NUMBERS = {
     "secret": re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"),
     "address": re.compile(r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)", re.ASCII),
     "card": re.compile(r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\.?\d)", re.ASCII),
-    "phone": re.compile(_ABROAD + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", re.ASCII),
+    "phone": re.compile(rf"{_ABROAD}|{_AT_HOME}" + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", re.ASCII),
     "national": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", re.ASCII),
 }
 
@@ -170,12 +193,13 @@ def _near_digits(text: str) -> Iterator[tuple[int, int]]:
 
 
 def people(text: str) -> Iterator[tuple[int, int]]:
-    """Every mention of the people that the text names with a title, wherever it stands and with or without one.
+    """Every mention of the people that the text names with a title or a common given name, however it mentions them.
 
     Words of a name that follow each other are one mention. A genitive s is
     not part of it.
     """
-    titled = [m.span(1) for m in PERSON.finditer(text) if not text[max(m.start() - 1, 0) : m.start()].isalnum()]
+    found = (m for pattern in (PERSON, NAMED) for m in pattern.finditer(text))
+    titled = [m.span(1) for m in found if not text[max(m.start() - 1, 0) : m.start()].isalnum()]
     if not titled:
         return
     names = {w.lower() for a, b in titled for w in NAME_WORD.findall(text, a, b) if len(w) > 1}
@@ -247,7 +271,12 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
     return docs.mapInArrow(run, schema)
 
 
-def surrogate_documents(spark: SparkSession, sf_dir: str, key: str = "papertrail") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's ``spark.papertrail.surrogateKey``; without one a new random key, so that nobody can undo the replacement."""
+    return spark.conf.get("spark.papertrail.surrogateKey", None) or secrets.token_hex(32)
+
+
+def surrogate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal data replaced: ``doc_id``, ``n_replaced`` and the new ``text``."""
     docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, key, "n_replaced").select(F.col("doc_id"), "n_replaced", "text")
+    return replace_personal_data(docs, surrogate_key(spark), "n_replaced").select(F.col("doc_id"), "n_replaced", "text")

@@ -75,12 +75,20 @@ def test_people_are_followed_through_a_text():
     assert len({lindholm, maria, smith, falkenau, "Lindholm", "Maria", "Smith", "Falkenau"}) == 8
 
 
+@pytest.mark.parametrize("name", ["Maria Lindholm", "Jones", "Smith", "Vega", "Hans von Falkenau"])
+def test_people_without_a_usual_title(name):
+    # Made-up people.
+    text = {"Jones": "Then Professor Jones", "Smith": "Ask Prof. Smith", "Vega": "La Señora Vega"}.get(name, name) + " wrote this."
+    assert [(text[a:b], kind) for a, b, kind in entities(text)] == [(name, "person")]
+
+
 # Made-up numbers.
 @pytest.mark.parametrize(
     "country, rest",
     [
         *(("+49", " 30 1234567"), ("+33", " 1 23 45 67 89"), ("+34", " 612 345 678"), ("+49", "30123456")),
         *(("0049", " 30/123456"), ("+44", " (0)20 7946 0958"), ("+1", "5555550142")),
+        *(("0", "30 1234567"), ("(0", "89) 123456")),
     ],
 )
 def test_phone_numbers_of_other_countries(country, rest):
@@ -105,24 +113,44 @@ def test_surrogates_never_meet():
             assert [passes_checksum(a) for a in found] == [passes_checksum(a) for a in values]
 
 
-def test_leaks_are_found_after_edits(spark):
-    rng = random.Random(6)
-    words = [f"{a}{b}{c}" for a in "bdfgkl" for b in "aeiou" for c in "mnrst"]
-    items = [" ".join(rng.choices(words, k=n)) for n in (5, 8, 14, 30, 60) for _ in range(8)]
-    docs, expected = [], set()
+def _edited(rng, text, count):
+    """``text`` with ``count`` letters changed, taken out or added to."""
+    letters = list(text)
+    for i in rng.sample([i for i, c in enumerate(letters) if c != " "], count):
+        letters[i] = rng.choice(["", letters[i] + "z", "z"])
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("words", [1, 2, 4, 7, 8, 11, 12, 25, 40])
+def test_edited_copies_are_found_at_the_limit(spark, words):
+    rng = random.Random(words)
+    vocabulary = ["".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(2, 9))) for _ in range(3000)]
+    items = [" ".join(rng.choices(vocabulary, k=words)) for _ in range(60)]
+    docs = []
     for number, item in enumerate(items):
-        around = " ".join(rng.choices(words, k=200))
-        edited = item.split()
-        if len(edited) > 12:
-            edited[len(edited) // 2] = "zzz"
-        docs += [(number, f"{around} {' '.join(edited).title()}! {around}", None, None, 0), (1000 + number, around, None, None, 0)]
-        expected.add((number, number))
-    benchmark = [(i, t) for i, t in enumerate(items)] + [(90, None), (91, "too short"), (3, items[3])]
-    got = find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
-    found = {(r.doc_id, r.item_id) for r in got}
-    assert expected <= found
-    texts = {d[0]: d[1].lower() for d in docs}
-    assert all(edit_distance_within(items[i], texts[d].replace("!", "")) <= 0.2 * len(items[i]) for d, i in found)
+        before, after = (" ".join(rng.choices(vocabulary, k=30)) for _ in range(2))
+        docs.append((number, f"{before} {_edited(rng, item, len(item) // 5).title()}! {after}", None, None, 0))
+        docs.append((100 + number, f"{before}, ({item.upper()}) {after}", None, None, 0))
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): r.edits for r in found.collect()}
+    assert all(found[100 + i, i] == 0 for i in range(60))
+    assert sum((i, i) in found for i in range(60)) >= 54
+
+
+def test_leaks_are_never_false(spark):
+    rng = random.Random(6)
+    words = [f"{a}{b}{c}" for a in "bdf" for b in "aei" for c in "mn"]
+    items = [(i, " ".join(rng.choices(words, k=n))) for i, n in enumerate((3, 8, 9, 14, 30, 60) * 3)]
+    items += [(3, items[3][1]), (None, items[5][1]), (90, None), (91, ""), (92, "?!"), (93, "日本語の文章がここにあります。")]
+    texts = [" ".join(rng.choices(words, k=120)) for _ in range(40)] + [items[5][1], None, "", "前の文。日本語の文章がここにあります。後の文。"]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(40, 5), (40, None), (43, 93)} <= found
+    known = {i: t for i, t in items if i not in (None, 93)}
+    assert all(edit_distance_within(known[i], texts[d]) <= 0.2 * len(known[i]) for d, i in found if i in known)
+    none = docs.limit(0)
+    assert find_leaks(none, spark.createDataFrame(items, "item_id long, text string")).count() == 0
+    assert find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
 @pytest.mark.parametrize("item, text, edits", [("abc", "xxabcxx", 0), ("abcd", "xabdx", 1), ("abc", "", 3), ("kitten", "a sitting cat", 2)])
