@@ -15,7 +15,7 @@ from papertrail.llm.decontamination import find_leaks
 from papertrail.llm.mixing import mixed_documents
 from papertrail.llm.quality import judge_quality
 from papertrail.llm.simhash import near_duplicate_groups
-from papertrail.llm.surrogates import replace_personal_data
+from papertrail.llm.surrogates import replace_personal_data, surrogate_key
 from papertrail.runtime import reliable_checkpoint
 from papertrail.tables import load_table
 
@@ -51,7 +51,7 @@ def _counted_again(docs: DataFrame) -> DataFrame:
 
 def replace_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with personal data replaced."""
-    return _counted_again(replace_personal_data(docs, "papertrail"))
+    return _counted_again(replace_personal_data(docs, surrogate_key(spark)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
