@@ -21,6 +21,9 @@ from papertrail.tables import load_table
 
 #: Bits of the random key that number a source's key ranges.
 RANGE_BITS = 16
+#: Leading bits of the random key that number a source's slices. Documents meet their source's plan by slice, so
+#: a source with most of the rows is spread over many tasks.
+SLICE_BITS = 8
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int], max_epochs: int) -> DataFrame:
@@ -72,14 +75,16 @@ def _plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> DataFram
         .filter((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
         .select(F.col("source").alias("cut_source"), F.col("range").alias("cut"), "before")
     )
-    return reliable_checkpoint(
-        plan.join(cuts, F.col("planned").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
-    )
+    half = 1 << (SLICE_BITS - 1)
+    slices = F.explode(F.sequence(F.lit(-half), F.lit(half - 1)))
+    cut = plan.join(cuts, F.col("planned").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
+    return reliable_checkpoint(cut).withColumn("planned_slice", slices)
 
 
 def _spend(sized: DataFrame, plan: DataFrame, *order: str) -> DataFrame:
     """Add the plan of its source to each document, and ``last``, the words it gives after the whole epochs."""
-    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
+    in_slice = F.shiftright("range", RANGE_BITS - SLICE_BITS) == F.col("planned_slice")
+    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("planned")) & in_slice).drop("planned", "planned_slice")
     on_cut = F.col("range").eqNullSafe(F.col("cut"))
     in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size", *order)
     summed = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))

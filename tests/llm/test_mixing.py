@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from papertrail.llm.mixing import mix_sources, mixed_documents
+from papertrail.llm.mixing import SLICE_BITS, _plan, _sized, _spend, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, source string, text string, size string, taken int"
 
@@ -47,6 +47,15 @@ def test_targets_and_budgets(spark):
     assert all(r.source_size == sizes[r.source] for r in got)
 
 
+def test_documents_of_one_source_meet_its_plan_in_many_tasks(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "if(id % 3 = 0, 'hot', concat('s', id % 50)) source", "'a b' text")
+    sized = _sized(docs, 17)
+    plan = _plan(sized, (1, 2, 3), 3)
+    assert _spend(sized, plan).count() == 4000
+    keys = plan.filter("planned = 'hot'").select("planned", "planned_slice").distinct()
+    assert keys.count() == 1 << SLICE_BITS
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)], [(1, "a", "x y", "", 0)] * 4])
 def test_small_tables(spark, rows):
     got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
