@@ -35,21 +35,26 @@ FEATURES = {
 }
 
 
-def repeated_window_words(words: Column) -> Column:
+def repeated_window_words(words: Column, hash_bits: int = 64) -> Column:
     """Words inside 3-word windows that a text holds twice or more, the first one included.
 
     Each window's hash and position share one long, so one sort of primitive
-    values brings equal windows together; the positions found are sorted again
-    and each adds the up to three words that the one before it has not.
+    values brings equal windows together. In texts of millions of words the
+    position leaves the hash too few bits, so windows found equal must be equal
+    under a second hash too; ``hash_bits`` limits what is left of each. The positions found are sorted again and each adds
+    the up to three words that the one before it has not.
     """
 
     def covered(words: Column) -> Column:
         last = F.size(words) - 3
-        bits = F.length(F.bin(F.size(words)))
+        bits = F.greatest(F.length(F.bin(F.size(words))), F.lit(64 - hash_bits))
 
-        def packed(i: Column) -> Column:
-            window = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-            return F.call_function("shiftleft", window, bits).bitwiseOR(i.cast("long"))
+        def packed(at: Column, seed: int) -> Column:
+            def one(i: Column) -> Column:
+                window = F.xxhash64(F.lit(seed), *[F.get(words, i.cast("int") + k) for k in range(3)])
+                return F.call_function("shiftleft", window, bits).bitwiseOR(i.cast("long"))
+
+            return F.sort_array(F.transform(at, one))
 
         def repeats(ordered: Column) -> Column:
             def hashed(x: Column) -> Column:
@@ -66,8 +71,9 @@ def repeated_window_words(words: Column) -> Column:
             gaps = F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3))))
             return F.aggregate(gaps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-        windows = F.transform(F.sequence(F.lit(0), last), packed)
-        return F.when(last < 1, F.lit(0).cast("long")).otherwise(bind(bind(F.sort_array(windows), repeats), total))
+        likely = bind(packed(F.sequence(F.lit(0), last), 1), repeats)
+        equal = bind(bind(likely, lambda at: packed(at, 2)), repeats)
+        return F.when(last < 1, F.lit(0).cast("long")).otherwise(bind(equal, total))
 
     return bind(words, covered)
 

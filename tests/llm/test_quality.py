@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from papertrail.llm.quality import COUNTS, judge_quality, learn_rules, text_statistics, verdict
+from pyspark.sql import functions as F
+
+from papertrail.llm.quality import COUNTS, judge_quality, learn_rules, repeated_window_words, text_statistics, verdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -32,6 +34,13 @@ def test_statistics_match_plain_python(spark):
     assert {r.doc_id: tuple(r)[1:6] for r in got} == {i: _slow(t) for i, t, _ in rows}
 
 
+def test_windows_whose_short_hashes_agree_by_chance_do_not_repeat(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: i.cast("string"))
+    again = F.concat(words, F.array(*[F.lit(str(i)) for i in (7, 8, 9, 10)]))
+    found = spark.range(1).select(repeated_window_words(words, 24), repeated_window_words(again, 24)).first()
+    assert tuple(found) == (0, 8)
+
+
 def _documents(rng, count):
     """Made-up prose; every fifth document is junk with symbols after its words."""
     for i in range(count):
