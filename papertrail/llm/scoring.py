@@ -41,6 +41,8 @@ _U = np.uint64
 #: Stands for the end of a text, and for the beginning as a context.
 END = _U(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
+#: Word pairs looked up in one search of a trie, whichever batches ask for them.
+_LOOKUPS = 1 << 21
 _HASHER: list[WordHasher] = []
 
 SCHEMA = (
@@ -129,9 +131,10 @@ class BigramModel:
             wide = np.zeros((len(data) // 5, 8), np.uint8)
             wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
             after.append(wide.view("<u8").ravel())
+        context, fan = (np.concatenate(x) for x in zip(*asked, strict=True))
+        before, after = np.repeat(context, fan), np.concatenate(after)
         seen = np.concatenate([np.frombuffer(c, np.uint32) for c in counts])
-        owner = np.concatenate([np.repeat(c, n) for c, n in asked])[seen > 0]
-        word, seen = np.concatenate(after)[seen > 0], seen[seen > 0]
+        owner, word, seen = before[seen > 0], after[seen > 0], seen[seen > 0]
         order = np.lexsort((word, owner))
         owner, word, seen = owner[order], word[order], seen[order]
         opens = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (word[1:] != word[:-1])))[: len(owner)])
@@ -140,15 +143,17 @@ class BigramModel:
         with tempfile.TemporaryDirectory() as folder:
             trie = BigramTrie(known, number, word[opens], seen, DISCOUNT, folder)
             head = np.array([seen.sum(), len(known)], ">i8").tobytes()
-            out = []
-            for (context, fan), follower in zip(asked, after, strict=True):
-                codes = trie.probability_codes(np.repeat(context, fan), follower)
-                out.append(head + _join(*trie.context_counts(context), codes))
-        return out
+            blocks = [slice(i, i + _LOOKUPS) for i in range(0, len(after), _LOOKUPS)]
+            codes = np.concatenate([trie.probability_codes(before[b], after[b]) for b in blocks])
+            totals, kinds = trie.context_counts(context)
+        contexts_to = np.cumsum([len(c) for c, _ in asked])[:-1]
+        pairs_to = np.cumsum([int(n.sum()) for _, n in asked])[:-1]
+        split = zip(np.split(totals, contexts_to), np.split(kinds, contexts_to), np.split(codes, pairs_to), strict=True)
+        return [head + _join(*answers) for answers in split]
 
     def finish(self, batch: Batch, answers: list[bytes]) -> pa.RecordBatch:
         found = Pairs.of(batch)
-        parts = [_split(a[16:], np.uint32, np.uint32, np.uint8) for a in answers]
+        parts = [_split(a[16:], np.uint64, np.uint32, np.uint8) for a in answers]
         total, kinds, codes = (np.concatenate(c) for c in zip(*parts, strict=True))
         single = (total + 1.0) / (self.tokens + self.vocabulary + 1.0)
         context, word = np.divmod(found.pairs, len(found.words))

@@ -82,7 +82,7 @@ class BigramTrie:
         starts = np.searchsorted(owner, np.arange(len(contexts) + 1)) + np.arange(len(contexts) + 1)
         self.pointers = EliasFano(starts.astype(_U), int(starts[-1]) + 1, folder, "pointers")
         totals = np.bincount(owner, counts, len(contexts))
-        self.totals = _mapped(folder, "totals", totals.astype(np.uint32))
+        self.totals = _mapped(folder, "totals", totals.astype(np.uint64))
         # Rounded down, so that a context's probabilities never add up to more than one.
         codes = 1 + np.ceil(-np.log2((counts - discount) / totals[owner]) * STEPS)
         self.codes = _mapped(folder, "codes", np.minimum(codes, 255).astype(np.uint8))
@@ -91,9 +91,9 @@ class BigramTrie:
         """How often each context was seen, and with how many different followers; 0 if never."""
         place, known = self.contexts.find(contexts)
         kinds = np.diff(self.pointers.values().astype(np.int64)) - 1
-        out = np.zeros((2, len(contexts)), np.uint32)
-        out[0, known], out[1, known] = self.totals[place[known]], kinds[place[known]]
-        return out[0], out[1]
+        totals, fans = np.zeros(len(contexts), np.uint64), np.zeros(len(contexts), np.uint32)
+        totals[known], fans[known] = self.totals[place[known]], kinds[place[known]]
+        return totals, fans
 
     def probability_codes(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The quantised probability of each word after its context; 0 if the pair was never seen."""
