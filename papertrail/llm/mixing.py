@@ -3,9 +3,9 @@
 Every document gets a hash-random key. Within a source the keys define a
 random order; the source's budget is spent along it: whole epochs first, then
 a prefix of the order that ends exactly on the budget. The prefix sum over a
-source is computed in two levels, so no task sorts a source: key ranges are
-summed with map-side combining, the running sum over the ranges finds the one
-range that holds the cut, and only that range is sorted.
+source is computed level by level, so no task sorts a source: key ranges and
+slices of ranges are summed with map-side combining, running sums find the
+slice and then the range that hold the cut, and only that range is sorted.
 """
 
 from __future__ import annotations
@@ -57,10 +57,22 @@ def _sized(docs: DataFrame, seed: int, *others: Column) -> DataFrame:
     return sized.withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
 
 
+def _slice_of(part: str) -> Column:
+    return F.shiftright(part, RANGE_BITS - SLICE_BITS)
+
+
+def _holding_cut(parts: DataFrame, number: str) -> DataFrame:
+    """Of each source's parts, the one in which the ``rest`` of its budget ends; ``before`` counts the words ahead of it."""
+    up_to = Window.partitionBy("source").orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parts.withColumn("before", F.col("before") + F.sum("words").over(up_to) - F.col("words"))
+    return summed.filter((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
+
+
 def _plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> DataFrame:
     """For each source its target, its whole epochs, and where in its order the rest of the budget ends."""
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
+    slices = ranges.groupBy("source", _slice_of("range").alias("slice")).agg(F.sum("words").alias("words"))
+    sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     budget = F.round("target").cast("long")
     plan = (
         source_targets(sources, weights, max_epochs)
@@ -68,12 +80,13 @@ def _plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> DataFram
         .withColumn("rest", budget - F.col("epochs") * F.col("source_size"))
         .withColumnRenamed("source", "planned")
     )
-    up_to = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranges.withColumn("before", F.sum("words").over(up_to) - F.col("words"))
-    cuts = (
-        summed.join(plan.select("planned", "rest"), F.col("source").eqNullSafe(F.col("planned")))
-        .filter((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
-        .select(F.col("source").alias("cut_source"), F.col("range").alias("cut"), "before")
+    budgets = plan.select("planned", "rest", F.lit(0).cast("long").alias("before"))
+    cut_slices = _holding_cut(slices.join(budgets, F.col("source").eqNullSafe(F.col("planned"))), "slice").select(
+        F.col("source").alias("cut_source"), F.col("slice").alias("cut_slice"), "rest", "before"
+    )
+    in_slice = F.col("source").eqNullSafe(F.col("cut_source")) & (_slice_of("range") == F.col("cut_slice"))
+    cuts = _holding_cut(ranges.join(cut_slices, in_slice).drop("cut_source"), "range").select(
+        F.col("source").alias("cut_source"), F.col("range").alias("cut"), "before"
     )
     half = 1 << (SLICE_BITS - 1)
     slices = F.explode(F.sequence(F.lit(-half), F.lit(half - 1)))
@@ -83,7 +96,7 @@ def _plan(sized: DataFrame, weights: Sequence[int], max_epochs: int) -> DataFram
 
 def _spend(sized: DataFrame, plan: DataFrame, *order: str) -> DataFrame:
     """Add the plan of its source to each document, and ``last``, the words it gives after the whole epochs."""
-    in_slice = F.shiftright("range", RANGE_BITS - SLICE_BITS) == F.col("planned_slice")
+    in_slice = _slice_of("range") == F.col("planned_slice")
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("planned")) & in_slice).drop("planned", "planned_slice")
     on_cut = F.col("range").eqNullSafe(F.col("cut"))
     in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size", *order)
