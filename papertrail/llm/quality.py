@@ -41,8 +41,9 @@ def repeated_window_words(words: Column, hash_bits: int = 64) -> Column:
     Each window's hash and position share one long, so one sort of primitive
     values brings equal windows together. In texts of millions of words the
     position leaves the hash too few bits, so windows found equal must be equal
-    under a second hash too; ``hash_bits`` limits what is left of each. The positions found are sorted again and each adds
-    the up to three words that the one before it has not.
+    under a second hash too; ``hash_bits`` limits what is left of each. The
+    positions found are sorted again and each adds the up to three words that
+    the one before it has not.
     """
 
     def covered(words: Column) -> Column:
