@@ -8,7 +8,7 @@ ends are papers, with the attributes of both ends attached by two equi-joins.
 Nothing here collects an author's papers into one task to loop over them:
 
 * collaborator circles are ``(author, member)`` rows, and an edge is flagged
-  by joining the cited paper's names to those rows on ``(author, member)``;
+  if one of the cited paper's names stands among the rows of the citing author;
 * repeat collaboration marks an author's papers in one bitmap a co-author and
   counts the marks that each paper's co-authors have together, so no pair of
   papers is ever listed;
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
-from papertrail.functions.skew import hot_key_splits
+from papertrail.functions.skew import DEFAULT_TARGET_ROWS, hot_key_splits
 from papertrail.operators.graph import GRAPH_CTES, Graph, citation_tiers, with_tiers
 from papertrail.runtime import reliable_checkpoint
 
@@ -70,7 +70,14 @@ def collaborator_circles(g: Graph) -> DataFrame:
     )
 
 
-def _collaborator_flags(g: Graph) -> DataFrame:
+def _collaborator_flags(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``(src, dst, s_author, flagged)`` for every citation between two papers.
+
+    A citation moves once, to the task that holds the citing author's circle,
+    and its names are listed and looked up only there. The citations of an
+    author with more than ``target_rows`` papers are dealt out to several
+    tasks, each with a copy of the circle.
+    """
     pe = paper_edges(g, ["author", "co_authors"])
     names = F.array_distinct(
         F.filter(
@@ -78,14 +85,27 @@ def _collaborator_flags(g: Graph) -> DataFrame:
             lambda x: x.isNotNull() & (x != F.lit("")),
         )
     )
-    exploded = pe.select("src", "dst", "s_author", F.explode_outer(names).alias("name"))
-    members = circle_members(g).select(
-        F.col("author").alias("s_author"), F.col("member").alias("name"), F.lit(True).alias("hit")
+    splits = F.broadcast(hot_key_splits(g.papers().select("author"), ["author"], target_rows).withColumnRenamed("author", "s_author"))
+    last = F.coalesce("__splits", F.lit(1)) - 1
+    cited = pe.select("src", "dst", "s_author", names.alias("names")).join(splits, "s_author", "left")
+    part = F.pmod(F.xxhash64("src", "dst"), last + 1).cast("int")
+    circles = circle_members(g).withColumnRenamed("author", "s_author").join(splits, "s_author", "left")
+    copies = circles.select("s_author", F.explode(F.sequence(F.lit(0), last)).alias("part"), F.array("member").alias("names"))
+    met = (
+        cited.select("src", "dst", "s_author", part.alias("part"), "names", F.lit(False).alias("in_circle"))
+        .unionByName(copies.withColumn("in_circle", F.lit(True)), allowMissingColumns=True)
+        .repartition("s_author", "part")
+        .select("src", "dst", "s_author", "part", "in_circle", F.explode_outer("names").alias("name"))
     )
+    # The circle's own row comes first among those with its name.
+    by_name = Window.partitionBy("s_author", "part", "name").orderBy(F.desc("in_circle"))
+    hit = F.first("in_circle").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) & F.col("name").isNotNull()
     return (
-        exploded.join(members, ["s_author", "name"], "left")
-        .groupBy("src", "dst", "s_author")
-        .agg(F.coalesce(F.bool_or("hit"), F.lit(False)).alias("flagged"))
+        met.withColumn("hit", hit & F.col("s_author").isNotNull())
+        .filter("not in_circle")
+        .groupBy("s_author", "part", "src", "dst")
+        .agg(F.bool_or("hit").alias("flagged"))
+        .select("src", "dst", "s_author", "flagged")
     )
 
 

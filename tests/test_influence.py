@@ -120,3 +120,22 @@ def test_collaborator_marks_and_blank_authors(spark):
         ("x", 3, 40.0, 2, 15.0),
         ("y", 1, 90.0, 0, None),
     ]
+
+
+@pytest.mark.parametrize("target_rows", [1, 20_000])
+def test_collaborator_flags_move_each_citation_once(spark, target_rows):
+    people = {
+        "1": ("A", ["B", None]), "2": ("A", ["C", ""]), "3": ("B", []), "4": ("D", ["C", "C"]), "5": ("D", []), "6": ("", ["E"]), "7": ("", []),
+    }
+    rows = [(p, {"author": a, "co_authors": c, "ref_ids": [*people, "old"]}) for p, (a, c) in people.items()]
+    flags = bib._collaborator_flags(gr.build_graph(_articles(spark, rows)), target_rows)
+    circles = {}
+    for author, co_authors in people.values():
+        circles.setdefault(author, {author}).update(co_authors)
+    expected = {
+        (s, d, a, bool(circles[a] & ({people[d][0], *people[d][1]} - {"", None}))) for s, (a, _) in people.items() for d in people
+    }
+    assert sorted(map(tuple, flags.collect())) == sorted(expected)
+    after_names = flags._jdf.queryExecution().executedPlan().toString().split("Generate explode(names")
+    assert len(after_names) > 1
+    assert "Exchange" not in after_names[0]
