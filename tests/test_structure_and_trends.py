@@ -37,6 +37,20 @@ def _corpus(spark, seed, papers=60):
     return _articles(spark, rows), dict(rows), edges
 
 
+def test_citation_core_settles_a_long_chain_at_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(structure.Rounds, "store", lambda self, df, store=structure.Rounds.store: stored.append(1) or store(self, df))
+    # Its ends are lowered first, and each change reaches only the next paper.
+    articles = _articles(spark, [(str(i), {"ref_ids": [str(i + 1)] if i < 60 else ["0", "58"]}) for i in range(61)])
+    chain = gr.build_graph(articles.filter("pmid <> '60'"))
+    found = structure.citation_core(chain)
+    assert {r.core for r in found.collect()} == {1}
+    assert len(stored) == 2
+    split = structure.citation_core(gr.build_graph(articles), 16)
+    assert _rows(split) == _rows(structure.citation_core(gr.build_graph(articles)))
+    assert {r.core for r in split.collect()} == {2}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_citation_core(spark, seed):
     articles, latest, edges = _corpus(spark, seed)
