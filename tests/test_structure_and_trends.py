@@ -15,7 +15,7 @@ import pytest
 from papertrail.operators import graph as gr
 from papertrail.operators import structure, trends, updates
 from papertrail.operators.domains import common_combinations
-from papertrail.operators.fuzzy_references import resolve_similar_references
+from papertrail.operators.fuzzy_references import resolve_similar_references, similar_titles
 
 from .test_influence import _articles, _rows
 
@@ -143,6 +143,20 @@ def test_misspelt_references(spark):
     assert found == {**{("9", i): e for i, e in enumerate(expected, 1)}, ("8", 1): none, ("8", 2): none}
 
 
+def test_similar_titles_of_an_author_with_very_many(spark):
+    rng = random.Random(11)
+    # Made-up titles: a few words and, for some, characters that only they have, so that rare runs share columns.
+    odd = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(12)) for _ in range(60)]
+    titles = [" ".join(rng.choices(["cell", "gene", "and", "novel", "mouse"], k=rng.randint(1, 5))) for _ in range(150)] + odd
+    sides = [{(a, t[: rng.randint(2, 30)]) for a in "AB" for t in rng.sample(titles, 120)} for _ in range(2)]
+    runs = lambda title: {title[i : i + 3] for i in range(len(title) - 2)}
+    share = lambda s, t: len(runs(s) & runs(t)) / (len(runs(s) | runs(t)) or 1)
+    expected = {(a, s, t): share(s, t) for a, s in sides[0] for b, t in sides[1] if a == b and share(s, t) >= 0.7}
+    wanted, known = (spark.createDataFrame(sorted(side), "author string, title string") for side in sides)
+    found = [((r.author, r.wanted, r.known), r.similarity) for r in similar_titles(wanted, known, block_titles=25).collect()]
+    assert len(found) == len(expected) > 50 and dict(found) == expected
+
+
 def test_common_domain_combinations(spark):
     rng = random.Random(7)
     proteins = {f"p{i}": {d for d in "abcdef" if rng.random() < 0.4} | ({"g", "h"} if i % 5 == 0 else set()) for i in range(80)}
