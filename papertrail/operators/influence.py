@@ -10,7 +10,7 @@ from papertrail.functions.skew import self_pairs
 from papertrail.functions.text import without_nulls
 from papertrail.operators.articles import latest_articles
 from papertrail.operators.graph import Graph
-from papertrail.runtime import reliable_checkpoint
+from papertrail.runtime import Rounds, reliable_checkpoint
 
 
 def citation_scores(g: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -20,28 +20,31 @@ def citation_scores(g: Graph, damping: float = 0.85, tolerance: float = 5e-4) ->
     share is the same for every paper, so it only scales the result: it is
     enough to give each paper one unit, pass units along citations, and divide
     by the total at the end. Each round passes on only what arrived in the
-    round before, so papers that nothing new reaches drop out.
-
-    The rounds stop when all that is still to come, at most
-    ``damping / (1 - damping)`` times what arrived last, is below
-    ``tolerance``; no paper has less than one unit, so that bounds every
-    score's relative error.
+    round before.
+
+    The rounds stop when no score can still change by more than ``tolerance``,
+    relative to itself. Where every paper got at most ``r`` times what it got
+    the round before, the same holds for all later rounds, so ``r / (1 - r)``
+    times its last units bound all that a paper still gets. Should ``r`` not fall
+    below 1, all papers together get at most ``damping / (1 - damping)`` times
+    what arrived last, and no paper has less than one unit.
     """
     out = g.edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     links = reliable_checkpoint(g.edges.join(out, "src"))
-    arrived = g.vertices.select("vertex", F.lit(1.0).alias("units"))
-    units, total = arrived, float(arrived.count())
+    one, none, rounds = F.lit(1.0), F.lit(0.0), Rounds(g.edges.sparkSession)
+    state = rounds.store(g.vertices.select("vertex", none.alias("before"), one.alias("arrived"), one.alias("units")))
+    left, growth, newest = F.sum("arrived"), F.max(F.col("arrived") / F.col("before")), F.max(F.col("arrived") / F.col("units"))
     while True:
-        passed = arrived.withColumnRenamed("vertex", "src").join(links, "src")
-        arrived = reliable_checkpoint(
-            passed.groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("units") * F.col("share")).alias("units"))
-        )
-        units = units.unionByName(arrived)
-        left = arrived.agg(F.sum("units")).first()[0] or 0.0
-        total += left
-        if left * damping / (1 - damping) < tolerance:
+        passed = state.filter("arrived > 0").select(F.col("vertex").alias("src"), "arrived").join(links, "src")
+        new = passed.select(F.col("dst").alias("vertex"), none.alias("before"), (F.col("arrived") * F.col("share")).alias("arrived"), none.alias("units"))
+        old = state.select("vertex", F.col("arrived").alias("before"), none.alias("arrived"), "units")
+        sums = new.unionByName(old).groupBy("vertex").agg(*[F.sum(c).alias(c) for c in ("before", "arrived", "units")])
+        state = rounds.store(sums.withColumn("units", F.col("units") + F.col("arrived")))
+        coming, r, share = state.filter("arrived > 0").agg(left, growth, newest).first()
+        if coming is None or coming * damping / (1 - damping) < tolerance or r < 1 and share * r / (1 - r) < tolerance:
             break
-    return units.groupBy("vertex").agg((F.sum("units") / F.lit(total)).alias("score"))
+    total = state.agg(F.sum("units")).first()[0]
+    return state.select("vertex", (F.col("units") / F.lit(total)).alias("score"))
 
 
 def co_cited_papers(edges: DataFrame, k: int = 10) -> DataFrame:

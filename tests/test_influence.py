@@ -38,6 +38,17 @@ def _scores(papers, cites, rounds=400):
     return score
 
 
+def test_rounds_of_citation_scores_do_not_grow_with_the_papers(spark, monkeypatch):
+    stored, store = [], influence.Rounds.store
+    monkeypatch.setattr(influence.Rounds, "store", lambda self, df: stored.append(1) or store(self, df))
+    # Papers that cite each other in pairs, so that units never run out.
+    edges = spark.range(20_000).selectExpr("cast(id as string) as src", "cast(id ^ 1 as string) as dst")
+    scores = influence.citation_scores(gr.Graph(edges.selectExpr("src as vertex"), edges))
+    low, high, papers = scores.selectExpr("min(score)", "max(score)", "count(*)").first()
+    assert papers == 20_000 and low == pytest.approx(1 / 20_000) == high
+    assert 30 < len(stored) < 60
+
+
 @pytest.mark.parametrize(
     "refs",
     [
