@@ -10,9 +10,10 @@ other keys join as usual.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_ROWS = 20_000
@@ -30,6 +31,15 @@ def hot_key_splits(
     return hot.select(*keys, splits.alias("__splits"))
 
 
+def task_count(spark: SparkSession, rows: int, rows_a_task: int) -> int:
+    """Tasks for ``rows``, at most about ``rows_a_task`` each; never fewer than the session's shuffle partitions.
+
+    For steps that make many rows of each one they receive: Spark sizes its
+    tasks by what arrives, so such a task would outgrow its memory and spill.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / rows_a_task))
+
+
 def self_pairs(
     df: DataFrame,
     keys: Sequence[str],

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
+from papertrail.functions.skew import task_count
 from papertrail.functions.text import WORD_SEPARATORS, words
 
 ACC = "interpro_annot_accession"
@@ -187,15 +188,25 @@ def interpro_feature_summary(ann: DataFrame, pct: float = 90.0) -> DataFrame:
     )
 
 
-def protein_annotation_summary(raw: DataFrame) -> DataFrame:
-    """Per protein of the raw table: length, lines, annotated lines, accessions, analyses."""
+#: Annotation lines that one task groups in memory.
+LINES_A_TASK = 1_000_000
+
+
+def protein_annotation_summary(raw: DataFrame, lines_a_task: int = LINES_A_TASK) -> DataFrame:
+    """Per protein of the raw table: length, lines, annotated lines, accessions, analyses.
+
+    A protein's lines meet in one task before anything is grouped, so the
+    distinct values are kept for one task's proteins only.
+    """
     annotated = F.col(ACC).isNotNull() & (F.col(ACC) != "-")
-    return raw.groupBy("protein_accession").agg(
+    lines = raw.select("protein_accession", "sequence_length", ACC, "analysis")
+    met = lines.repartition(task_count(raw.sparkSession, raw.count(), lines_a_task), "protein_accession")
+    return met.groupBy("protein_accession").agg(
         F.max("sequence_length").alias("sequence_length"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(annotated).alias("annotated_lines"),
-        F.count_distinct(F.when(annotated, F.col(ACC))).alias("accessions"),
-        F.count_distinct("analysis").alias("analyses"),
+        F.size(F.collect_set(F.when(annotated, F.col(ACC)))).cast("long").alias("accessions"),
+        F.size(F.collect_set("analysis")).cast("long").alias("analyses"),
     )
 
 

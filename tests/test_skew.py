@@ -11,6 +11,7 @@ import datetime
 import itertools
 import random
 
+from papertrail.operators import annotations
 from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
 from papertrail.operators import links as lk
@@ -57,6 +58,22 @@ def test_hot_author_and_hot_paper_stay_exact(spark):
     assert (rate.edges, rate.flagged) == (len(hot_edges), flagged)
 
 
+
+def test_protein_lines_meet_before_they_are_grouped(spark):
+    lines = [(f"P{i % 7}", 100 + i % 3, ["IPR1", "IPR2", "-", None][i % 4], f"db{i % 5}") for i in range(200)]
+    raw = spark.createDataFrame(
+        lines, "protein_accession string, sequence_length int, interpro_annot_accession string, analysis string"
+    )
+    summary = annotations.protein_annotation_summary(raw, lines_a_task=10)
+    assert summary.rdd.getNumPartitions() == 20
+    expected = []
+    for p in {r[0] for r in lines}:
+        own = [r for r in lines if r[0] == p]
+        named = [r[2] for r in own if r[2] not in ("-", None)]
+        expected.append((p, max(r[1] for r in own), len(own), len(named), len(set(named)), len({r[3] for r in own})))
+    assert sorted(map(tuple, summary.collect())) == sorted(expected)
+
+
 def test_hot_seed_keeps_its_first_links(spark):
     rnd = random.Random(3)
     rows = [("hot", "pubmed_pmc_refs", p, f"t{p}") for p in rnd.sample(range(1, 20_000), 6000)]
