@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.functions.components import connected_components
-from papertrail.functions.skew import self_pairs
+from papertrail.functions.skew import DEFAULT_TARGET_ROWS, hot_key_splits, task_count
 from papertrail.functions.text import without_nulls
 from papertrail.operators.articles import latest_articles
 from papertrail.operators.graph import Graph
@@ -47,27 +47,51 @@ def citation_scores(g: Graph, damping: float = 0.85, tolerance: float = 5e-4) ->
     return state.select("vertex", (F.col("units") / F.lit(total)).alias("score"))
 
 
-def co_cited_papers(edges: DataFrame, k: int = 10) -> DataFrame:
+#: Pairs of references that one task counts in memory.
+PAIRS_A_TASK = 2_000_000
+
+
+def co_cited_papers(
+    edges: DataFrame, k: int = 10, target_rows: int = DEFAULT_TARGET_ROWS, pairs_a_task: int = PAIRS_A_TASK
+) -> DataFrame:
     """Per cited paper, the ``k`` papers most often cited together with it.
 
-    Returns ``vertex, rank, partner, together``. Pairs are made within one
-    paper's reference list and counted on the map side before the shuffle;
-    the rank keeps ``k`` rows per paper in each task before it moves any. Ties
-    go to the smaller partner id.
+    Returns ``vertex, rank, partner, together``. Every cited paper gets the
+    whole reference lists that it stands in, and pairs are made, counted and
+    ranked only where they have arrived. Lists of more than ``target_rows``
+    references are sent in chunks. A paper with more than ``target_rows``
+    citations is dealt out to several tasks by partner. Ties go to the
+    smaller partner id.
     """
-    pairs = self_pairs(edges, ["src"], "dst", [])
-    counts = pairs.groupBy("a_dst", "b_dst").agg(F.count(F.lit(1)).alias("together"))
-    sides = F.array(
-        F.struct(F.col("a_dst").alias("vertex"), F.col("b_dst").alias("partner")),
-        F.struct(F.col("b_dst").alias("vertex"), F.col("a_dst").alias("partner")),
+    pairs = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0]
+    tasks = task_count(edges.sparkSession, pairs or 0, pairs_a_task)
+    long = F.broadcast(hot_key_splits(edges, ["src"], target_rows).withColumnRenamed("__splits", "chunks"))
+    popular = F.broadcast(hot_key_splits(edges, ["dst"], target_rows).withColumnRenamed("__splits", "parts"))
+    chunks, parts = F.coalesce("chunks", F.lit(1)), F.coalesce("parts", F.lit(1))
+    cited = edges.join(long, "src", "left")
+    lists = cited.groupBy("src", F.pmod(F.xxhash64("dst"), chunks).cast("int").alias("chunk")).agg(
+        F.collect_list("dst").alias("partners")
+    )
+    asked = cited.join(popular, "dst", "left").select(
+        "src", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), F.col("dst").alias("vertex"), "parts"
+    )
+    sent = asked.join(lists, ["src", "chunk"]).select(
+        "vertex", "partners", "parts", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     )
-    both = counts.select(F.explode(sides).alias("p"), "together").select("p.vertex", "p.partner", "together")
-    order = Window.partitionBy("vertex").orderBy(F.desc("together"), "partner")
-    return (
-        both.withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= k)
-        .select("vertex", "rank", "partner", "together")
+    own = F.filter("partners", lambda x: F.pmod(F.xxhash64(x), F.col("parts")) == F.col("part"))
+    counts = (
+        sent.select("vertex", "part", F.when(F.col("parts").isNull(), F.col("partners")).otherwise(own).alias("partners"))
+        .repartition(tasks, "vertex", "part")
+        .select("vertex", "part", F.explode("partners").alias("partner"))
+        .filter(F.col("vertex") != F.col("partner"))
+        .groupBy("vertex", "part", "partner")
+        .agg(F.count(F.lit(1)).alias("together"))
     )
+    order = [F.desc("together"), F.col("partner")]
+    within = F.row_number().over(Window.partitionBy("vertex", "part").orderBy(*order))
+    best = counts.withColumn("rank", within).filter(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("vertex").orderBy(*order))
+    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("vertex", "rank", "partner", "together")
 
 
 def author_identities(articles: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +153,19 @@ def test_collaborator_flags_move_each_citation_once(spark, target_rows):
     after_names = flags._jdf.queryExecution().executedPlan().toString().split("Generate explode(names")
     assert len(after_names) > 1
     assert "Exchange" not in after_names[0]
+
+
+def test_co_cited_papers_with_long_lists_and_popular_papers(spark):
+    rnd = random.Random(5)
+    refs = {s: rnd.sample(range(30), rnd.randint(0, 12)) for s in range(60)}
+    edges = spark.createDataFrame([(f"s{s}", f"p{d}") for s, r in refs.items() for d in r], "src string, dst string")
+    together = Counter((f"p{a}", f"p{b}") for r in refs.values() for a in r for b in r if a != b)
+    expected = []
+    for v in {a for a, _ in together}:
+        best = sorted((-n, b) for (a, b), n in together.items() if a == v)[:3]
+        expected += [(v, rank, b, -n) for rank, (n, b) in enumerate(best, 1)]
+    got = influence.co_cited_papers(edges, k=3, target_rows=5, pairs_a_task=100)
+    assert _rows(got) == sorted(expected)
+    # Lists are sent whole: nothing is paired before the last exchange but the one of the few best partners.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(partners") < plan.index("REPARTITION_BY_NUM")
