@@ -54,7 +54,9 @@ def latest_by_pmid(articles: DataFrame) -> DataFrame:
 
 def _ingest_batch(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = md.parsed_with_status(batch).persist()
+        # A small file arrives as one task; its records are dealt to all cores before they are parsed.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        parsed = md.parsed_with_status(batch.repartition(cores, "record_id")).persist()
         articles = parsed.filter("is_article").select(*md.RECORD_COLUMNS, *md.ARTICLE_FIELDS)
         latest_by_pmid(articles).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
         parsed.filter(~F.col("well_formed")).select(*md.RECORD_COLUMNS, "root", "xml").write.mode(

@@ -45,6 +45,19 @@ def test_ingest_restart_keeps_latest_version(spark):
     assert [r.record_id for r in medline_ingest.quarantined(spark, f"{base}/out").collect()] == [4]
 
 
+def test_records_of_one_file_are_parsed_by_all_cores(spark, monkeypatch):
+    tasks, parse = [], medline_ingest.md.parsed_with_status
+    monkeypatch.setattr(
+        medline_ingest.md, "parsed_with_status", lambda df: tasks.append(df.rdd.getNumPartitions()) or parse(df)
+    )
+    base = tempfile.mkdtemp(prefix="ingest-")
+    records = spark.createDataFrame([_rec(i, "u.xml", i, str(i + 1), "t") for i in range(40)], medline_ingest.RECORD_SCHEMA)
+    records.coalesce(1).write.parquet(f"{base}/source")
+    medline_ingest.start_ingest(spark, f"{base}/source", f"{base}/out", f"{base}/ck").awaitTermination()
+    assert tasks == [spark.sparkContext.defaultParallelism]
+    assert medline_ingest.current_articles(spark, f"{base}/out").count() == 40
+
+
 def test_harvest_stream_serves_each_request_once(spark):
     base = tempfile.mkdtemp(prefix="harvest-")
     t = datetime.datetime(2026, 5, 1, 12, 0)
