@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.functions.ranking import top_k
-from papertrail.functions.skew import DEFAULT_TARGET_ROWS, hot_key_splits
+from papertrail.functions.skew import DEFAULT_TARGET_ROWS, hot_key_splits, task_count
 from papertrail.operators.graph import GRAPH_CTES, Graph, citation_tiers, with_tiers
 from papertrail.runtime import reliable_checkpoint
 
@@ -162,6 +162,10 @@ def blank_author_effect(rates: dict[str, DataFrame]) -> DataFrame:
 
 #: Papers of an author up to which one 64-bit word a co-author and 64 papers is the smaller bitmap.
 FEW_PAPERS = 1 << 12
+#: Papers dealt to one of Spark's bitmaps, which hold 32,768; dealing by hash fills some a little more.
+PAPERS_A_BITMAP = 30_000
+#: Bitmaps, of 4 KB each, that one task sorts in memory.
+BITMAPS_A_TASK = 20_000
 
 
 def _numbered_papers(g: Graph, few_papers: int) -> DataFrame:
@@ -173,28 +177,38 @@ def _numbered_papers(g: Graph, few_papers: int) -> DataFrame:
     cos = F.array_sort(F.array_distinct(_clean(F.col("co_authors"))))
     papers = reliable_checkpoint(g.papers().select("author", "vertex", cos.alias("cos")))
     parts = hot_key_splits(papers, ["author"], few_papers)
+    bitmaps = F.ceil(F.col("__splits") * F.lit(few_papers) / F.lit(PAPERS_A_BITMAP))
     split = papers.join(parts, "author", "left").withColumn(
-        "part", F.pmod(F.xxhash64("vertex"), F.coalesce("__splits", F.lit(1))).cast("long")
+        "part", F.pmod(F.xxhash64("vertex"), F.coalesce(bitmaps, F.lit(1))).cast("long")
     )
     within = F.row_number().over(Window.partitionBy("author", "part").orderBy("vertex")) - 1
     at = F.shiftleft("part", 32) + within
     return split.select("author", at.alias("at"), F.col("__splits").isNotNull().alias("large"), "cos")
 
 
-def _sharing_papers(papers: DataFrame, block: Column, build: Column, merge: Callable, size: Callable) -> DataFrame:
+def _sharing_papers(
+    papers: DataFrame, block: Column, build: Column, merge: Callable, size: Callable, tasks: int | None = None
+) -> DataFrame:
     """``(author, sharing)``: papers that share a co-author, summed over the author's papers; pairs count twice.
 
     For each co-author a bitmap marks the author's papers with that name. The
     bitmaps of a paper's co-authors together mark the papers that it shares
-    one with. Papers with the same co-authors are looked up once.
+    one with. Papers with the same co-authors are looked up once. Large
+    bitmaps need a number of ``tasks``: they take little room when compressed,
+    which is what Spark sizes tasks by.
     """
+
+    def dealt(df: DataFrame, *keys: str) -> DataFrame:
+        return df if tasks is None else df.repartition(tasks, *keys)
+
     named = papers.select("author", "at", F.explode("cos").alias("co"))
-    held = named.groupBy("author", "co", block.alias("block")).agg(build.alias("bits"))
+    held = dealt(named, "author", "co").groupBy("author", "co", block.alias("block")).agg(build.alias("bits"))
     teams = papers.filter(F.size("cos") > 0).groupBy("author", "cos").agg(
         F.min("at").alias("team"), F.count(F.lit(1)).alias("papers")
     )
     asked = teams.select("author", "team", "papers", F.explode("cos").alias("co"))
-    met = asked.join(held, ["author", "co"]).groupBy("author", "team", "papers", "block").agg(merge("bits").alias("bits"))
+    found = dealt(asked, "author", "co").join(held, ["author", "co"])
+    met = dealt(found, "author", "team").groupBy("author", "team", "papers", "block").agg(merge("bits").alias("bits"))
     # Every paper is marked itself, too; that is taken off once a team.
     marked = met.groupBy("author").agg(F.sum(F.col("papers") * size("bits")).alias("marked"))
     own = teams.groupBy("author").agg(F.sum("papers").alias("own"))
@@ -212,9 +226,12 @@ def repeat_collaboration(g: Graph, few_papers: int = FEW_PAPERS) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").bitwiseAND(63).cast("int"))
     sharing = _sharing_papers(papers.filter("not large"), F.shiftright("at", 6), F.bit_or(bit), F.bit_or, F.bit_count)
     large = papers.filter("large")
-    if not large.isEmpty():
+    names, parts = F.sum(F.size("cos")), F.count_distinct(F.shiftright("at", 32))
+    bitmaps = large.groupBy("author").agg((names * parts).alias("n")).agg(F.sum("n")).first()[0]
+    if bitmaps:
+        tasks = task_count(papers.sparkSession, bitmaps, BITMAPS_A_TASK)
         marks = F.bitmap_construct_agg(F.bitmap_bit_position("at"))
-        found = _sharing_papers(large, F.bitmap_bucket_number("at"), marks, F.bitmap_or_agg, F.bitmap_count)
+        found = _sharing_papers(large, F.bitmap_bucket_number("at"), marks, F.bitmap_or_agg, F.bitmap_count, tasks)
         sharing = sharing.unionByName(found)
     n = F.col("papers")
     counts = papers.groupBy("author").agg(F.count(F.lit(1)).alias("papers")).filter(n >= 2)

@@ -58,6 +58,19 @@ def test_hot_author_and_hot_paper_stay_exact(spark):
     assert (rate.edges, rate.flagged) == (len(hot_edges), flagged)
 
 
+def test_bitmaps_of_an_author_with_very_many_papers(spark, monkeypatch):
+    """Papers fill few bitmaps, and the tasks that look them up follow their number."""
+    rows = _rows()
+    g = gr.build_graph(spark.createDataFrame(rows, STORED_ARTICLE_SCHEMA))
+    hot = [set(r[4]) for r in rows if r[2] == "Hot"]
+    sharing = sum(1 for a, b in itertools.combinations(hot, 2) if a & b)
+    assert bib._numbered_papers(g, 40).filter("author = 'Hot' and at >= 4294967296").isEmpty()
+    monkeypatch.setattr(bib, "BITMAPS_A_TASK", 500)
+    for papers_a_bitmap in (30_000, 100):
+        monkeypatch.setattr(bib, "PAPERS_A_BITMAP", papers_a_bitmap)
+        got = {r.author: r.sharing_pairs for r in bib.repeat_collaboration(g, few_papers=40).collect()}
+        assert got["Hot"] == sharing
+
 
 def test_protein_lines_meet_before_they_are_grouped(spark):
     lines = [(f"P{i % 7}", 100 + i % 3, ["IPR1", "IPR2", "-", None][i % 4], f"db{i % 5}") for i in range(200)]
