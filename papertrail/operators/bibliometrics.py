@@ -70,14 +70,22 @@ def collaborator_circles(g: Graph) -> DataFrame:
     )
 
 
-def _collaborator_flags(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+#: Citations whose names one task lists and looks up in memory.
+CITATIONS_A_TASK = 250_000
+
+
+def _collaborator_flags(
+    g: Graph, target_rows: int = DEFAULT_TARGET_ROWS, citations_a_task: int = CITATIONS_A_TASK
+) -> DataFrame:
     """``(src, dst, s_author, flagged)`` for every citation between two papers.
 
     A citation moves once, to the task that holds the citing author's circle,
     and its names are listed and looked up only there. The citations of an
     author with more than ``target_rows`` papers are dealt out to several
-    tasks, each with a copy of the circle.
+    tasks, each with a copy of the circle. The number of tasks follows the
+    citations, so the listed names are sorted in memory.
     """
+    tasks = task_count(g.edges.sparkSession, g.edges.count(), citations_a_task)
     pe = paper_edges(g, ["author", "co_authors"])
     names = F.array_distinct(
         F.filter(
@@ -94,7 +102,7 @@ def _collaborator_flags(g: Graph, target_rows: int = DEFAULT_TARGET_ROWS) -> Dat
     met = (
         cited.select("src", "dst", "s_author", part.alias("part"), "names", F.lit(False).alias("in_circle"))
         .unionByName(copies.withColumn("in_circle", F.lit(True)), allowMissingColumns=True)
-        .repartition("s_author", "part")
+        .repartition(tasks, "s_author", "part")
         .select("src", "dst", "s_author", "part", "in_circle", F.explode_outer("names").alias("name"))
     )
     # The circle's own row comes first among those with its name.

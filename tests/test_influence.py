@@ -169,3 +169,12 @@ def test_co_cited_papers_with_long_lists_and_popular_papers(spark):
     # Lists are sent whole: nothing is paired before the last exchange but the one of the few best partners.
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.index("explode(partners") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_tasks_that_look_up_names_follow_the_citations(spark):
+    ids = [str(i) for i in range(10)]
+    g = gr.build_graph(_articles(spark, [(i, {"author": f"A{i}", "ref_ids": ids}) for i in ids]))
+    flags = bib._collaborator_flags(g, citations_a_task=2)
+    assert "REPARTITION_BY_NUM" in flags._jdf.queryExecution().executedPlan().toString()
+    assert flags.rdd.getNumPartitions() == 50
+    assert flags.filter("flagged").count() == 10  # everyone cites only their own paper's author
