@@ -395,17 +395,28 @@ def edge_flag_table(g: Graph, q: float = 0.995) -> DataFrame:
     def first_kw(c: str) -> Column:
         return F.coalesce(F.get(F.col(c), 0), F.lit("None"))
 
-    return pe.join(collab, ["src", "dst"], "left").select(
+    # Reduced to flags and first keywords before the join, so no keyword list moves again.
+    flags = pe.select(
         "src",
         "dst",
         _shared("s_key_words", "d_key_words").alias("shared_keyword"),
         _cross("s_language", "d_language").alias("cross_language"),
-        F.coalesce(F.col("flagged"), F.lit(False)).alias("collaborator"),
         F.col("s_tier").alias("src_tier"),
         F.col("d_tier").alias("dst_tier"),
         first_kw("s_key_words").alias("src_keyword"),
         first_kw("d_key_words").alias("dst_keyword"),
     )
+    return flags.join(collab, ["src", "dst"], "left").select(
+        "src",
+        "dst",
+        "shared_keyword",
+        "cross_language",
+        F.coalesce(F.col("flagged"), F.lit(False)).alias("collaborator"),
+        "src_tier",
+        "dst_tier",
+        "src_keyword",
+        "dst_keyword",
+    )
 
 
 # ---- Reference SQL (DuckDB) over the raw article_rows table ----

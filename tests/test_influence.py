@@ -178,3 +178,17 @@ def test_tasks_that_look_up_names_follow_the_citations(spark):
     assert "REPARTITION_BY_NUM" in flags._jdf.queryExecution().executedPlan().toString()
     assert flags.rdd.getNumPartitions() == 50
     assert flags.filter("flagged").count() == 10  # everyone cites only their own paper's author
+
+
+def test_edge_flags_are_made_before_they_meet_the_collaborator_flags(spark):
+    g = gr.build_graph(_articles(spark, [
+        ("1", {"author": "A", "key_words": ["x", "y"], "ref_ids": ["2", "3"]}),
+        ("2", {"author": "B", "co_authors": ["A"], "key_words": ["y"]}),
+        ("3", {"author": "C"}),
+    ]))
+    table = bib.edge_flag_table(g)
+    got = {(r.src, r.dst): (r.shared_keyword, r.collaborator, r.src_keyword, r.dst_keyword) for r in table.collect()}
+    assert got == {("1", "2"): (True, True, "x", "y"), ("1", "3"): (False, False, "x", "None")}
+    # Below the join in the plan: the keyword lists do not move to it.
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("arrays_overlap")
