@@ -34,21 +34,24 @@ def _clean(arr: Column) -> Column:
     return F.filter(F.coalesce(arr, F.array().cast("array<string>")), lambda x: x.isNotNull())
 
 
-PAPER_EDGE_COLUMNS = ("author", "co_authors", "key_words", "language")
+#: What the measures over citations read of the citing paper, and besides of the cited one.
+PAPER_EDGE_COLUMNS = ("author", "key_words", "language")
+CITED_PAPER_COLUMNS = ("co_authors",)
 
 
-def paper_edges(g: Graph, cols: Sequence[str]) -> DataFrame:
-    """Edges whose two ends are papers, with ``s_<c>`` and ``d_<c>`` for each column.
+def paper_edges(g: Graph, cols: Sequence[str], cited: Sequence[str] = ()) -> DataFrame:
+    """Edges whose two ends are papers, with ``s_<c>`` and ``d_<c>`` for each column, and ``d_<c>`` for each of ``cited``.
 
     Read from ``g.paper_edges`` when it holds the columns; otherwise the edges
-    are joined to the papers at both ends.
+    are joined to the papers at both ends. The citing paper's columns move
+    with every citation, so a column needed only of the cited one goes in ``cited``.
     """
-    both = [f"s_{c}" for c in cols] + [f"d_{c}" for c in cols]
+    both = [f"s_{c}" for c in cols] + [f"d_{c}" for c in (*cols, *cited)]
     if g.paper_edges is not None and set(both) <= set(g.paper_edges.columns):
         return g.paper_edges.select("src", "dst", *both)
     papers = g.papers()
     src = papers.select(F.col("vertex").alias("src"), *[F.col(c).alias(f"s_{c}") for c in cols])
-    dst = papers.select(F.col("vertex").alias("dst"), *[F.col(c).alias(f"d_{c}") for c in cols])
+    dst = papers.select(F.col("vertex").alias("dst"), *[F.col(c).alias(f"d_{c}") for c in (*cols, *cited)])
     return g.edges.join(src, "src").join(dst, "dst").select("src", "dst", *both)
 
 
@@ -86,7 +89,7 @@ def _collaborator_flags(
     citations, so the listed names are sorted in memory.
     """
     tasks = task_count(g.edges.sparkSession, g.edges.count(), citations_a_task)
-    pe = paper_edges(g, ["author", "co_authors"])
+    pe = paper_edges(g, ["author"], ["co_authors"])
     names = F.array_distinct(
         F.filter(
             F.concat(F.array(F.col("d_author")), _clean(F.col("d_co_authors"))),

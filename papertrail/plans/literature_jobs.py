@@ -43,7 +43,7 @@ def _with_paper_edges(g: gr.Graph) -> gr.Graph:
     language rates) each read their columns of this one table, so the edges
     are joined to their two ends once instead of once per measure.
     """
-    wide = reliable_checkpoint(bib.paper_edges(g, bib.PAPER_EDGE_COLUMNS))
+    wide = reliable_checkpoint(bib.paper_edges(g, bib.PAPER_EDGE_COLUMNS, bib.CITED_PAPER_COLUMNS))
     return gr.Graph(g.vertices, g.edges, wide)
 
 

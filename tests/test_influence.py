@@ -12,6 +12,7 @@ from papertrail.operators import bibliometrics as bib
 from papertrail.operators import graph as gr
 from papertrail.operators import influence, linkage, updates
 from papertrail.operators.domains import domain_architecture
+from papertrail.plans import literature_jobs
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
 
 
@@ -192,3 +193,15 @@ def test_edge_flags_are_made_before_they_meet_the_collaborator_flags(spark):
     # Below the join in the plan: the keyword lists do not move to it.
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftOuter") < plan.index("arrays_overlap")
+
+
+def test_stored_citations_hold_co_authors_of_the_cited_paper_only(spark):
+    g = gr.build_graph(_articles(spark, [
+        ("1", {"author": "A", "co_authors": ["B"], "ref_ids": ["2"]}),
+        ("2", {"author": "C", "co_authors": ["B"]}),
+    ]))
+    stored = literature_jobs._with_paper_edges(g)
+    assert "d_co_authors" in stored.paper_edges.columns and "s_co_authors" not in stored.paper_edges.columns
+    # The measures read the stored table, not the graph's own edges.
+    assert bib.paper_edges(stored, ["author"], ["co_authors"]).inputFiles() == stored.paper_edges.inputFiles()
+    assert [tuple(r) for r in bib.collaborator_edge_flags(stored).collect()] == [("1", "2", True)]
