@@ -74,7 +74,7 @@ def collaborator_circles(g: Graph) -> DataFrame:
 
 
 #: Citations whose names one task lists and looks up in memory.
-CITATIONS_A_TASK = 250_000
+CITATIONS_A_TASK = 100_000
 
 
 def _collaborator_flags(
