co_cited_papers: send and count fewer pairs of references in a task

Symptom: the tasks that send reference lists, and those that count pairs, ran out of memory and wrote to disk.
Evidence: a list is sent once for each of its references, but Spark sized the sending tasks by the lists they read; over 30 times the sf0.1 article rows, with 3 GB for 8 cores, they spilled 1,384 MB and the counting tasks 961.
Fix: the number of sending tasks follows the pairs, and a counting task gets one million pairs instead of two.
Effect: at 1 GB of input CPU 1867 -> 2045 s, shuffle 6.12 -> 6.37 GB, spill 3.89 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 1076 -> 538 MB; at 6 GB of input CPU 13354 -> 13289 s, shuffle 41.34 -> 43.71 GB, spill 32.53 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 82 -> 15 s, peak JVM execution memory of a task 1546 -> 605 MB; with hot keys, at 1 GB of input CPU 1948 -> 1868 s, shuffle 6.12 -> 6.37 GB, spill 3.89 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 1076 -> 538 MB.

@@ -48,7 +48,10 @@ def citation_scores(g: Graph, damping: float = 0.85, tolerance: float = 5e-4) ->
 
 
 #: Pairs of references that one task counts in memory.
-PAIRS_A_TASK = 2_000_000
+PAIRS_A_TASK = 1_000_000
+
+#: How many times as many pairs one task sends: on its way, a pair takes a fraction of the memory of a counted one.
+PAIRS_SENT = 4
 
 
 def co_cited_papers(
@@ -58,20 +61,21 @@ def co_cited_papers(
 
     Returns ``vertex, rank, partner, together``. Every cited paper gets the
     whole reference lists that it stands in, and pairs are made, counted and
-    ranked only where they have arrived. Lists of more than ``target_rows``
-    references are sent in chunks. A paper with more than ``target_rows``
-    citations is dealt out to several tasks by partner. Ties go to the
-    smaller partner id.
+    ranked only where they have arrived. A list is sent once for each of its
+    references, so the number of tasks that send them follows the pairs, too.
+    Lists of more than ``target_rows`` references are sent in chunks. A paper
+    with more than ``target_rows`` citations is dealt out to several tasks by
+    partner. Ties go to the smaller partner id.
     """
     pairs = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0]
     tasks = task_count(edges.sparkSession, pairs or 0, pairs_a_task)
+    senders = task_count(edges.sparkSession, pairs or 0, PAIRS_SENT * pairs_a_task)
     long = F.broadcast(hot_key_splits(edges, ["src"], target_rows).withColumnRenamed("__splits", "chunks"))
     popular = F.broadcast(hot_key_splits(edges, ["dst"], target_rows).withColumnRenamed("__splits", "parts"))
     chunks, parts = F.coalesce("chunks", F.lit(1)), F.coalesce("parts", F.lit(1))
     cited = edges.join(long, "src", "left")
-    lists = cited.groupBy("src", F.pmod(F.xxhash64("dst"), chunks).cast("int").alias("chunk")).agg(
-        F.collect_list("dst").alias("partners")
-    )
+    dealt = cited.select("src", F.pmod(F.xxhash64("dst"), chunks).cast("int").alias("chunk"), "dst")
+    lists = dealt.repartition(senders, "src", "chunk").groupBy("src", "chunk").agg(F.collect_list("dst").alias("partners"))
     asked = cited.join(popular, "dst", "left").select(
         "src", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), F.col("dst").alias("vertex"), "parts"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -172,6 +173,15 @@ def test_co_cited_papers_with_long_lists_and_popular_papers(spark):
     assert plan.index("explode(partners") < plan.index("REPARTITION_BY_NUM")
 
 
+def test_tasks_that_send_reference_lists_follow_the_pairs(spark):
+    edges = spark.createDataFrame([("s", f"p{i:02}") for i in range(40)] + [(None, "p00"), (None, "x")], "src string, dst string")
+    got = influence.co_cited_papers(edges, k=1, pairs_a_task=10)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \w+#\w+, (\d+)\), REPARTITION_BY_NUM", plan) == [("vertex", "161"), ("src", "41")]
+    # Citations without a citing paper pair nothing.
+    assert _rows(got) == [("p00", 1, "p01", 1)] + [(f"p{i:02}", 1, "p00", 1) for i in range(1, 40)]
+
+
 def test_tasks_that_look_up_names_follow_the_citations(spark):
     ids = [str(i) for i in range(10)]
     g = gr.build_graph(_articles(spark, [(i, {"author": f"A{i}", "ref_ids": ids}) for i in ids]))
