@@ -78,15 +78,19 @@ CITATIONS_A_TASK = 100_000
 
 
 def _collaborator_flags(
-    g: Graph, target_rows: int = DEFAULT_TARGET_ROWS, citations_a_task: int = CITATIONS_A_TASK
+    g: Graph,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    citations_a_task: int = CITATIONS_A_TASK,
+    ids: Sequence[str] = ("src", "dst"),
 ) -> DataFrame:
-    """``(src, dst, s_author, flagged)`` for every citation between two papers.
+    """``(*ids, s_author, flagged)`` for every citation between two papers.
 
     A citation moves once, to the task that holds the citing author's circle,
     and its names are listed and looked up only there. The citations of an
     author with more than ``target_rows`` papers are dealt out to several
     tasks, each with a copy of the circle. The number of tasks follows the
-    citations, so the listed names are sorted in memory.
+    citations, so the listed names are sorted in memory. Without ``ids``, a
+    citation is numbered where it arrives, and its papers' ids do not move.
     """
     tasks = task_count(g.edges.sparkSession, g.edges.count(), citations_a_task)
     pe = paper_edges(g, ["author"], ["co_authors"])
@@ -98,25 +102,28 @@ def _collaborator_flags(
     )
     splits = F.broadcast(hot_key_splits(g.papers().select("author"), ["author"], target_rows).withColumnRenamed("author", "s_author"))
     last = F.coalesce("__splits", F.lit(1)) - 1
-    cited = pe.select("src", "dst", "s_author", names.alias("names")).join(splits, "s_author", "left")
+    cited = pe.withColumn("names", names).join(splits, "s_author", "left")
     part = F.pmod(F.xxhash64("src", "dst"), last + 1).cast("int")
     circles = circle_members(g).withColumnRenamed("author", "s_author").join(splits, "s_author", "left")
     copies = circles.select("s_author", F.explode(F.sequence(F.lit(0), last)).alias("part"), F.array("member").alias("names"))
     met = (
-        cited.select("src", "dst", "s_author", part.alias("part"), "names", F.lit(False).alias("in_circle"))
+        cited.select(*ids, "s_author", part.alias("part"), "names", F.lit(False).alias("in_circle"))
         .unionByName(copies.withColumn("in_circle", F.lit(True)), allowMissingColumns=True)
         .repartition(tasks, "s_author", "part")
-        .select("src", "dst", "s_author", "part", "in_circle", F.explode_outer("names").alias("name"))
     )
+    citation = list(ids) or ["citation"]
+    if not ids:
+        met = met.withColumn("citation", F.monotonically_increasing_id())
+    met = met.select(*citation, "s_author", "part", "in_circle", F.explode_outer("names").alias("name"))
     # The circle's own row comes first among those with its name.
     by_name = Window.partitionBy("s_author", "part", "name").orderBy(F.desc("in_circle"))
     hit = F.first("in_circle").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) & F.col("name").isNotNull()
     return (
         met.withColumn("hit", hit & F.col("s_author").isNotNull())
         .filter("not in_circle")
-        .groupBy("s_author", "part", "src", "dst")
+        .groupBy("s_author", "part", *citation)
         .agg(F.bool_or("hit").alias("flagged"))
-        .select("src", "dst", "s_author", "flagged")
+        .select(*ids, "s_author", "flagged")
     )
 
 
@@ -128,7 +135,7 @@ def collaborator_edge_flags(g: Graph) -> DataFrame:
 def collaborator_citation_rate(g: Graph) -> DataFrame:
     """Per citing first author: edges, flagged edges and their percentage."""
     return (
-        _collaborator_flags(g)
+        _collaborator_flags(g, ids=())
         .groupBy(F.col("s_author").alias("author"))
         .agg(F.count(F.lit(1)).alias("edges"), F.count_if("flagged").alias("flagged"))
         .withColumn("pct", F.lit(100.0) * F.col("flagged") / F.col("edges"))

@@ -14,6 +14,7 @@ from papertrail.operators import graph as gr
 from papertrail.operators import influence, linkage, updates
 from papertrail.operators.domains import domain_architecture
 from papertrail.plans import literature_jobs
+from papertrail.plans.explain import plan_text
 from papertrail.schemas import STORED_ARTICLE_SCHEMA
 
 
@@ -191,6 +192,27 @@ def test_tasks_that_look_up_names_follow_the_citations(spark):
     assert flags.filter("flagged").count() == 10  # everyone cites only their own paper's author
 
 
+@pytest.mark.parametrize("target_rows", [2, 100])
+def test_author_rates_do_not_move_the_ids_of_papers(spark, target_rows):
+    refs = ["1", "2", "3", "4", "5", "6", "2", "x"]
+    g = gr.build_graph(_articles(spark, [
+        ("1", {"author": "A", "co_authors": ["B", None, ""], "ref_ids": refs}),
+        ("2", {"author": "A", "co_authors": ["C"], "ref_ids": refs}),
+        ("3", {"author": "A", "co_authors": None, "ref_ids": refs}),
+        ("4", {"author": "", "co_authors": ["B"], "ref_ids": refs}),
+        ("5", {"author": None, "co_authors": ["D"], "ref_ids": refs}),
+        ("6", {"author": "D", "ref_ids": refs}),
+        ("6", {"author": "D", "ref_ids": refs}),
+    ]))
+    by_paper = bib._collaborator_flags(g, target_rows).select("s_author", "flagged")
+    by_author = bib._collaborator_flags(g, target_rows, ids=())
+    assert by_author.columns == ["s_author", "flagged"]
+    assert Counter(map(tuple, by_author.collect())) == Counter(map(tuple, by_paper.collect()))
+    plan = plan_text(bib.collaborator_citation_rate(g))
+    moved = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*REPARTITION_BY_NUM", plan)
+    assert [re.sub(r"#\w+", "", m) for m in moved] == ["s_author, part, names, in_circle"]
+
+
 def test_edge_flags_are_made_before_they_meet_the_collaborator_flags(spark):
     g = gr.build_graph(_articles(spark, [
         ("1", {"author": "A", "key_words": ["x", "y"], "ref_ids": ["2", "3"]}),
