@@ -31,9 +31,9 @@ def _articles(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "article_rows")
 
 
-def _stored_graph(g: gr.Graph) -> gr.Graph:
-    """The graph with both tables written to the checkpoint folder (lineage cut)."""
-    return gr.Graph(reliable_checkpoint(g.vertices), reliable_checkpoint(g.edges))
+def _stored_graph(g: gr.Graph, edges_stored: bool = False) -> gr.Graph:
+    """The graph with both tables written to the checkpoint folder (lineage cut), unless its edges are stored already."""
+    return gr.Graph(reliable_checkpoint(g.vertices), g.edges if edges_stored else reliable_checkpoint(g.edges))
 
 
 def _with_paper_edges(g: gr.Graph) -> gr.Graph:
@@ -167,8 +167,13 @@ def literature_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_literature_report(articles: DataFrame, out: str) -> DataFrame:
-    """Answer the ten questions for a stored article table and write them under ``out``."""
-    g = _with_paper_edges(_stored_graph(gr.build_graph(articles)))
+    """Answer the ten questions for a stored article table and write them under ``out``.
+
+    The citations are stored first, so the vertices count their degrees in
+    the stored copy instead of collecting the distinct citations again.
+    """
+    edges = reliable_checkpoint(gr.citation_edges(articles))
+    g = _with_paper_edges(_stored_graph(gr.build_graph(articles, edges), edges_stored=True))
     return write_literature_report(literature_answers(articles, g), out)
 
 

@@ -237,3 +237,18 @@ def test_stored_citations_hold_co_authors_of_the_cited_paper_only(spark):
     # The measures read the stored table, not the graph's own edges.
     assert bib.paper_edges(stored, ["author"], ["co_authors"]).inputFiles() == stored.paper_edges.inputFiles()
     assert [tuple(r) for r in bib.collaborator_edge_flags(stored).collect()] == [("1", "2", True)]
+
+
+def test_the_report_collects_the_distinct_citations_once(spark, scratch_dir, monkeypatch):
+    articles = _articles(spark, [
+        ("1", {"author": "A", "ref_ids": ["2", "2", None, "x"]}),
+        ("1", {"author": "B", "ref_ids": ["2"]}),
+        ("2", {"author": "", "ref_ids": None}),
+    ])
+    graphs, build = [], gr.build_graph
+    monkeypatch.setattr(gr, "build_graph", lambda *args: graphs.append(build(*args)) or graphs[-1])
+    report = literature_jobs.export_literature_report(articles, f"{scratch_dir}/report-once")
+    assert _rows(report) == _rows(literature_jobs.literature_answers(articles, build(articles)))
+    # The vertices read their degrees off the stored citations.
+    assert graphs[0].edges.inputFiles()
+    assert set(graphs[0].edges.inputFiles()) <= set(graphs[0].vertices.inputFiles())
